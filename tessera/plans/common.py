@@ -31,3 +31,22 @@ def reference_sql(name: str) -> str:
 
 def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in (SQL_DIR / "sql").glob("*.sql"))
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a staging table and return it read back, cutting the lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def require_pass(report: DataFrame, what: str) -> None:
+    """Raise when a check report (check or rule, value, level) has a FAIL row."""
+    from pyspark.sql import functions as F
+
+    failed = report.where(F.col("level") == "FAIL").limit(5).collect()
+    if failed:
+        raise LoadCheckFailed(f"{what}: " + "; ".join(str(r.asDict()) for r in failed))
+
+
+class LoadCheckFailed(RuntimeError):
+    """A check on staged rows failed, so the target was not replaced."""

@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
-from tessera.plans import contract_analysis
+from tessera.plans import contract_analysis, member_marts, trade_marts
 
 JOBS = {
     "contract_pu_analysis": contract_analysis.contract_pu_analysis,
+    "order_summary": trade_marts.order_summary,
+    "trade_wide": trade_marts.trade_wide,
+    "after_sale_wide": trade_marts.after_sale_wide,
+    "campaign_new_user_rate": trade_marts.campaign_new_user_rate,
+    "product_center": member_marts.product_center,
+    "user_center": member_marts.user_center,
+    "user_profile": member_marts.user_profile,
+    "order_center": member_marts.order_center,
+    "user_behavior_union": member_marts.user_behavior_union,
 }
