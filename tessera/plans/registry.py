@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tessera.plans import contract_analysis, member_marts, trade_marts
+from tessera.plans import contract_analysis, member_marts, order_jobs, trade_marts
 
 JOBS = {
     "contract_pu_analysis": contract_analysis.contract_pu_analysis,
@@ -15,4 +15,16 @@ JOBS = {
     "user_profile": member_marts.user_profile,
     "order_center": member_marts.order_center,
     "user_behavior_union": member_marts.user_behavior_union,
+    "delete_flag_derivation": order_jobs.delete_flag_derivation,
+    "sequence_key": order_jobs.sequence_key,
+    "header_line_join": order_jobs.header_line_join,
+    "cast_key_join": order_jobs.cast_key_join,
+    "spend_tiering": order_jobs.spend_tiering,
+    "product_sales_rank": order_jobs.product_sales_rank,
+    "top_orders_nulls": order_jobs.top_orders_nulls,
+    "sample_key_values": order_jobs.sample_key_values,
+    "priority_union_dedup": order_jobs.priority_union_dedup,
+    "changed_order_keys": order_jobs.changed_order_keys,
+    "cast_to_target": order_jobs.cast_to_target,
+    "fit_length_precision": order_jobs.fit_length_precision,
 }
