@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tessera.plans import contract_analysis, member_marts, order_jobs, trade_marts
+from tessera.plans import action_jobs, contract_analysis, contract_jobs, member_marts, order_jobs, org_jobs, trade_marts
 
 JOBS = {
     "contract_pu_analysis": contract_analysis.contract_pu_analysis,
@@ -27,4 +27,13 @@ JOBS = {
     "changed_order_keys": order_jobs.changed_order_keys,
     "cast_to_target": order_jobs.cast_to_target,
     "fit_length_precision": order_jobs.fit_length_precision,
+    "contract_metrics_latest": contract_jobs.contract_metrics_latest,
+    "outer_join_compare": contract_jobs.outer_join_compare,
+    "pu_version_as_of": org_jobs.pu_version_as_of,
+    "pu_hierarchy_expand": org_jobs.pu_hierarchy_expand,
+    "pu_tree_rollup": org_jobs.pu_tree_rollup,
+    "ordered_concat": action_jobs.ordered_concat,
+    "member_sessions": action_jobs.member_sessions,
+    "approx_daily_active_members": action_jobs.approx_daily_active_members,
+    "approx_order_amount_quantiles": action_jobs.approx_order_amount_quantiles,
 }
