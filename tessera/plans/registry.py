@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tessera.plans import action_jobs, contract_analysis, contract_jobs, member_marts, order_jobs, org_jobs, trade_marts
+from tessera.plans import (
+    action_jobs, contract_analysis, contract_jobs, member_marts, order_jobs, org_jobs, quality_jobs, trade_marts,
+)
 
 JOBS = {
     "contract_pu_analysis": contract_analysis.contract_pu_analysis,
@@ -36,4 +38,22 @@ JOBS = {
     "member_sessions": action_jobs.member_sessions,
     "approx_daily_active_members": action_jobs.approx_daily_active_members,
     "approx_order_amount_quantiles": action_jobs.approx_order_amount_quantiles,
+    "dq_duplicate_keys": quality_jobs.dq_duplicate_keys,
+    "dq_not_null": quality_jobs.dq_not_null,
+    "dq_value_domain": quality_jobs.dq_value_domain,
+    "dq_row_consistency": quality_jobs.dq_row_consistency,
+    "dq_count_reconcile": quality_jobs.dq_count_reconcile,
+    "dq_content_reconcile": quality_jobs.dq_content_reconcile,
+    "dq_validity_chain": quality_jobs.dq_validity_chain,
+    "dq_join_fanout": quality_jobs.dq_join_fanout,
+    "dq_rule_set": quality_jobs.dq_rule_set,
+    "profile_key_uniqueness": quality_jobs.profile_key_uniqueness,
+    "profile_key_overlap": quality_jobs.profile_key_overlap,
+    "profile_match_rate": quality_jobs.profile_match_rate,
+    "profile_columns": quality_jobs.profile_columns,
+    "profile_dirty_values": quality_jobs.profile_dirty_values,
+    "profile_type_fit": quality_jobs.profile_type_fit,
+    "profile_join_key_cast": quality_jobs.profile_join_key_cast,
+    "profile_skew": quality_jobs.profile_skew,
+    "profile_row_survival": quality_jobs.profile_row_survival,
 }

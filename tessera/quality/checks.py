@@ -126,10 +126,10 @@ def row_violations(df: DataFrame, violation: Column) -> DataFrame:
 
 def count_reconcile(source: DataFrame, target: DataFrame, by: str) -> DataFrame:
     """Row counts per ``by`` on both sides, joined null-safely, with target/source as a ratio."""
-    s = source.groupBy(by).agg(F.count(F.lit(1)).alias("source_rows"))
-    t = target.groupBy(by).agg(F.count(F.lit(1)).alias("target_rows"))
-    j = s.join(t, s[by].eqNullSafe(t[by]), "full_outer").select(
-        F.coalesce(s[by], t[by]).alias(by),
+    s = source.groupBy(F.col(by).alias("_sk")).agg(F.count(F.lit(1)).alias("source_rows"))
+    t = target.groupBy(F.col(by).alias("_tk")).agg(F.count(F.lit(1)).alias("target_rows"))
+    j = s.join(t, F.col("_sk").eqNullSafe(F.col("_tk")), "full_outer").select(
+        F.coalesce(F.col("_sk"), F.col("_tk")).alias(by),
         F.coalesce(F.col("source_rows"), F.lit(0)).cast("bigint").alias("source_rows"),
         F.coalesce(F.col("target_rows"), F.lit(0)).cast("bigint").alias("target_rows"))
     return j.withColumn("ratio", F.when(F.col("source_rows") == 0, F.lit(None)).otherwise(
