@@ -5,6 +5,7 @@ from __future__ import annotations
 from tessera.plans import (
     action_jobs, contract_analysis, contract_jobs, member_marts, order_jobs, org_jobs, quality_jobs, trade_marts,
 )
+from tessera.plans import load_jobs
 
 JOBS = {
     "contract_pu_analysis": contract_analysis.contract_pu_analysis,
@@ -56,4 +57,13 @@ JOBS = {
     "profile_join_key_cast": quality_jobs.profile_join_key_cast,
     "profile_skew": quality_jobs.profile_skew,
     "profile_row_survival": quality_jobs.profile_row_survival,
+    "replace_partition": load_jobs.replace_partition,
+    "delete_insert_window": load_jobs.delete_insert_window,
+    "upsert_order_payments": load_jobs.upsert_order_payments,
+    "checked_scan": load_jobs.checked_scan_invoice_heads,
+    "align_by_name": load_jobs.align_members_by_name,
+    "distributed_layout": load_jobs.distributed_layout,
+    "publish_view": load_jobs.publish_order_summary_view,
+    "retention_purge_actions": load_jobs.retention_purge_actions,
+    "contract_metrics_quarantine_ingest": load_jobs.contract_metrics_quarantine_ingest,
 }
