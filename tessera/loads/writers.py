@@ -189,6 +189,16 @@ def load_upsert(spark: SparkSession, path: str, df: DataFrame, keys: Sequence[st
         _replace_via_stage(spark, nxt, path)
 
 
+def load_merge(spark: SparkSession, path: str, upserts: DataFrame, deletes: DataFrame | None,
+               keys: Sequence[str], preserve: Sequence[str] = ()) -> None:
+    """MERGE with a delete branch: keys in ``deletes`` leave the target, ``upserts`` are merged as in load_upsert."""
+    check_unique_keys(upserts, keys)
+    old = spark.read.parquet(path)
+    if deletes is not None:
+        old = old.join(deletes.select(*keys), list(keys), "left_anti")
+    _replace_via_stage(spark, merge_next_state(old, upserts, keys, preserve), path)
+
+
 def load_update_matched(spark: SparkSession, path: str, df: DataFrame, keys: Sequence[str]) -> None:
     """Update rows whose key is in ``df`` with its columns; insert nothing."""
     check_unique_keys(df, keys)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from tessera.plans import (
     action_jobs, contract_analysis, contract_jobs, member_marts, order_jobs, org_jobs, quality_jobs, trade_marts,
 )
-from tessera.plans import load_jobs
+from tessera.plans import evolve_jobs, incremental_jobs, load_jobs
 
 JOBS = {
     "contract_pu_analysis": contract_analysis.contract_pu_analysis,
@@ -66,4 +66,11 @@ JOBS = {
     "publish_view": load_jobs.publish_order_summary_view,
     "retention_purge_actions": load_jobs.retention_purge_actions,
     "contract_metrics_quarantine_ingest": load_jobs.contract_metrics_quarantine_ingest,
+    "contract_metrics_incremental": incremental_jobs.contract_metrics_incremental,
+    "order_activity_multi_driver": incremental_jobs.order_activity_multi_driver,
+    "order_totals_rebuild_affected": incremental_jobs.order_totals_rebuild_affected,
+    "trade_orders_initial_and_increment": incremental_jobs.trade_orders_initial_and_increment,
+    "add_column_frozen_check": evolve_jobs.add_column_frozen_check,
+    "backfill_column_span": evolve_jobs.backfill_column_span,
+    "frozen_column_diff": evolve_jobs.frozen_column_diff,
 }
