@@ -85,7 +85,7 @@ def load_replace_partition(df: DataFrame, path: str, spec: Mapping[str, object])
     partition's folder is written, so other partitions are never touched.
     """
     cols = [c for c in spec if c in df.columns]
-    if cols:
+    if cols and not df.isEmpty():
         bad = df.where(~F.coalesce(F.expr(" AND ".join(f"`{c}` <=> {_sql_lit(spec[c])}" for c in cols)),
                                    F.lit(False))).limit(1).count()
         if bad:

@@ -34,7 +34,7 @@ def contract_metrics_latest(spark: SparkSession, base: str) -> DataFrame:
     return latest_submissions(Sources(spark, base).contract_metrics)
 
 
-def metrics_for_contracts(metrics: DataFrame, contract_list: DataFrame, value_col: str = "contract_no") -> DataFrame:
+def metrics_for_contracts(metrics: DataFrame, contract_list: DataFrame, value_col: str = "value") -> DataFrame:
     """Metric rows whose contract number is on a list supplied as data; each row once."""
     return join_in_list(metrics, "contract_no", contract_list, value_col).select(
         "metric_id", "contract_no", "rpt_code", "rpt_value_usd")

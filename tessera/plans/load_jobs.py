@@ -178,3 +178,33 @@ def publish_month(stage: DataFrame, target: str, period: int) -> dict:
     """Publish a staged month of metrics as one partition if it has rows, a unique metric_id and no NULL key."""
     return publish_checked_partition(stage, target, {"period_id": period},
                                      [at_least_one_row(), unique_key("metric_id"), no_nulls("contrcat_key")])
+
+
+def update_members(spark: SparkSession, current: DataFrame, changes: DataFrame, target: str | None = None) -> DataFrame:
+    """Apply a change extract to a member table: matched members take its values, nothing is inserted."""
+    from tessera.loads import load_update_matched
+
+    target = target or workspace_path(spark, "members_current")
+    load_overwrite(current, target)
+    load_update_matched(spark, target, changes, ["user_id"])
+    return spark.read.parquet(target)
+
+
+def publish_months(spark: SparkSession, stages: list[tuple[str, DataFrame, int]], target: str | None = None):
+    """Try to publish each (name, stage, month) in turn into an empty period-partitioned target.
+
+    Returns the target and one report per stage; a refused stage is reported
+    with its failing checks and leaves the target as it was.
+    """
+    from tessera.loads.checked import StageRefused
+
+    target = target or workspace_path(spark, "metrics_published")
+    spark.createDataFrame([], METRIC_SCHEMA).write.mode("overwrite").partitionBy("period_id").parquet(target)
+    reports = []
+    for name, df, month in stages:
+        try:
+            reports.append({"stage": name, **publish_month(df, target, month)})
+        except StageRefused as refused:
+            reports.append({"stage": name, "partition": {"period_id": month}, "published": False,
+                            "failed": refused.failed})
+    return read_target(spark, target, METRIC_SCHEMA).select(*METRIC_COLUMNS), reports

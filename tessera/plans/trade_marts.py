@@ -133,3 +133,24 @@ def campaign_new_user_rate(spark: SparkSession, base: str) -> DataFrame:
     rate = F.when(F.col("order_count") == 0, F.lit(0)).otherwise(
         F.round(F.col("new_users").cast("decimal(20,0)") * 100 / F.col("order_count"), 2))
     return out.withColumn("new_user_rate", rate.cast("decimal(18,2)"))
+
+
+def order_totals_trial(spark: SparkSession, base: str, in_sample=None) -> DataFrame:
+    """Trial run of the order totals rule on a join-aware sample.
+
+    Live orders (main) and live lines (inner-joined) are sampled on order_id;
+    payments (left-joined) stay whole.  ``in_sample`` of None runs the rule on
+    all orders.
+    """
+    from tessera.sources.sampling import sample_join_aware
+
+    src = Sources(spark, base)
+    t = sample_join_aware(src.trade_orders, {"lines": src.order_lines}, {"payments": src.payments},
+                          "order_id", in_sample)
+    lines = (t["lines"].where(is_live()).groupBy("order_id")
+             .agg(F.sum(F.coalesce("line_amt", F.lit(0))).alias("line_amount")))
+    pays = (t["payments"].where(F.col("order_id").isNotNull()).groupBy("order_id")
+            .agg(F.sum(F.coalesce("pay_amount", F.lit(0))).alias("paid_amount")))
+    out = t["main"].where(is_live()).select("order_id").join(lines, "order_id").join(pays, "order_id", "left")
+    return out.select("order_id", F.col("line_amount").cast("decimal(28,2)"),
+                      F.coalesce("paid_amount", F.lit(0)).cast("decimal(28,2)").alias("paid_amount"))
