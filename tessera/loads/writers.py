@@ -32,7 +32,7 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -272,7 +272,7 @@ def retention_purge(spark: SparkSession, path: str, part_col: str, ts_col: str,
     boundary = f"{path.rstrip('/')}/{part_col}={cutoff_day.isoformat()}"
     rewritten = False
     if isinstance(cutoff, _dt.datetime) and cutoff != _dt.datetime.combine(cutoff_day, _dt.time()) \
-            and _exists(spark, boundary):
+            and path_exists(spark, boundary):
         part = spark.read.parquet(boundary)
         keep = part.where(F.col(ts_col) >= F.lit(cutoff))
         stage = _stage_path(boundary)
