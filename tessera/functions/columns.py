@@ -18,8 +18,11 @@ def col(c) -> Column:
 
 
 def is_live(flag="del_flag") -> Column:
-    """True only for a soft-delete flag that is exactly 'N'; NULL and variants are not live."""
-    return F.coalesce(col(flag) == F.lit("N"), F.lit(False))
+    """True only for a soft-delete flag that is exactly 'N'; NULL and variants are not live.
+
+    A null-safe equality is never NULL and is pushed down to the Parquet scan.
+    """
+    return col(flag).eqNullSafe(F.lit("N"))
 
 
 def filter_live_rows(df: DataFrame, where: Column | None = None, flag: str = "del_flag") -> DataFrame:

@@ -59,8 +59,7 @@ def join_latest(main: DataFrame, detail: DataFrame, keys: Sequence[str],
 def current_version(dim: DataFrame, keys: Sequence[str], as_of, end_col: str = "scd_active_end_date",
                     active_col: str = "scd_active_ind", tiebreak: str | None = None) -> DataFrame:
     """Live, active versions still open on ``as_of``; the latest end date wins per key."""
-    live = dim.where(F.coalesce(F.col("del_flag") == "N", F.lit(False))
-                     & (F.col(active_col) == 1) & (F.col(end_col) >= F.lit(as_of)))
+    live = dim.where(F.col("del_flag").eqNullSafe("N") & (F.col(active_col) == 1) & (F.col(end_col) >= F.lit(as_of)))
     order = [F.col(end_col).desc()] + ([F.col(tiebreak).desc()] if tiebreak else [])
     return latest_per_key(live, keys, order)
 

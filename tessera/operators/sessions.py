@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.runtime import ensure_checkpoint_dir
+
 
 def sessionize(events: DataFrame, key: str, ts: str, gap_minutes: int,
                measures: dict[str, Column]) -> DataFrame:
@@ -32,6 +34,9 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_minutes: int,
     frags = e.groupBy(key, "_bucket", "_frag").agg(
         F.min(ts).alias("_start"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_events"),
         *[F.sum(n).alias(n) for n in measures])
+    # Fragments feed both the per-bucket summary and the final numbering; materialise them once.
+    ensure_checkpoint_dir(events.sparkSession)
+    frags = frags.checkpoint(eager=True)
     buckets = frags.groupBy(key, "_bucket").agg(
         F.min("_start").alias("_b_first"), F.max("_last").alias("_b_last"), F.max("_frag").alias("_nfrag"))
     by_time = Window.partitionBy(key).orderBy("_bucket")
