@@ -55,7 +55,7 @@ def tier(amount, bounds: Sequence[tuple[str, object]], otherwise: str) -> Column
 def most_frequent(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Most frequent value per key, ties to the smaller value: count, then a top-1 aggregate."""
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(*keys).agg(F.max_by(value, F.struct(F.col("_n"), -F.col(value))).alias(out))
+    return counts.groupBy(*keys).agg(F.min_by(value, F.struct(-F.col("_n"), F.col(value))).alias(out))
 
 
 def trailing_sum(df: DataFrame, keys: Sequence[str], ts: str, as_of, days: int,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +61,38 @@ def approx_order_amount_quantiles(spark: SparkSession, base: str, accuracy: int
         F.percentile_approx("order_amount", [0.5, 0.95], accuracy).alias("_q"))
     return q.select("shop_id", "orders", F.col("_q")[0].cast("decimal(18,2)").alias("p50"),
                     F.col("_q")[1].cast("decimal(18,2)").alias("p95"))
+
+
+def favourite_action_type(spark: SparkSession, base: str) -> DataFrame:
+    """Each member's most frequent normalised action type, ties to the smaller type, with its count.
+
+    Counts per (member, type) are a partial aggregate, so a very active member
+    adds one row per type and map task; the choice is a max_by per member.
+    """
+    from tessera.operators.aggregates import most_frequent
+
+    acts = first_copies(Sources(spark, base).user_actions.select(
+        "action_id", "user_id", "ingest_time", F.lower(F.trim("action_type")).alias("action_type")))
+    fav = most_frequent(acts, ["user_id"], "action_type", "favourite_type")
+    counts = acts.groupBy("user_id", "action_type").agg(F.count(F.lit(1)).alias("actions"))
+    return fav.join(counts.withColumnRenamed("action_type", "favourite_type"), ["user_id", "favourite_type"]).select(
+        "user_id", "favourite_type", F.col("actions").cast("bigint"))
+
+
+def actions_in_window_by_partition(spark: SparkSession, base: str, start=dt.date(2024, 12, 1),
+                                   end=dt.date(2024, 12, 15)) -> DataFrame:
+    """Actions of days [start, end) read from a day-partitioned copy, touching only those day folders.
+
+    The copy is written once, partitioned by the day of action_time; the
+    window predicate is on the partition column, so the scan lists and reads
+    only the partitions inside it.
+    """
+    from tessera.runtime import workspace_path
+
+    path = workspace_path(spark, "user_actions_by_day")
+    acts = Sources(spark, base).user_actions
+    acts.withColumn("action_date", F.to_date("action_time")).write.partitionBy("action_date").parquet(path)
+    day = F.col("action_date")
+    return (spark.read.parquet(path).where((day >= F.lit(start)) & (day < F.lit(end)))
+            .select("action_id", "user_id", "action_type", "action_time", "ingest_time", "product_id", "amount",
+                    "session_id", "props"))

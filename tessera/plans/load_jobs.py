@@ -14,6 +14,7 @@ from tessera.loads import (
     align_by_name, load_delete_insert, load_overwrite, load_replace_partition, load_upsert, publish_view,
     read_target, retention_purge, write_bucketed,
 )
+from tessera.loads.writers import path_exists
 from tessera.loads.checked import at_least_one_row, no_nulls, publish_checked_partition, unique_key
 from tessera.operators.ranking import latest_per_key
 from tessera.plans.common import Sources
@@ -165,13 +166,14 @@ def contract_metrics_quarantine_ingest(spark: SparkSession, base: str) -> DataFr
     validate_declared(spark.read.parquet(path).schema, METRIC_SCHEMA)
     rows = quarantine_reasons(spark.read.schema(METRIC_SCHEMA).parquet(path))
     root = workspace_path(spark, "metrics_ingest")
-    rows.write.mode("overwrite").partitionBy("status").parquet(root + "/_split")
-    split = spark.read.parquet(root + "/_split")
-    load_overwrite(split.where(F.col("status") == "loaded").drop("status", "reasons"), root + "/loaded")
-    load_overwrite(split.where(F.col("status") == "quarantined").drop("status"), root + "/quarantined")
-    loaded = spark.read.parquet(root + "/loaded").withColumns({"status": F.lit("loaded"), "reasons": F.lit("")})
-    quarantined = spark.read.parquet(root + "/quarantined").withColumn("status", F.lit("quarantined"))
-    return loaded.unionByName(quarantined).select(*METRIC_COLUMNS, "status", "reasons")
+    # One write splits the input: status=loaded is the target table, status=quarantined the quarantine table.
+    rows.write.mode("overwrite").partitionBy("status").parquet(root)
+    schema = rows.drop("status").schema
+    loaded, quarantined = (read_target(spark, p, schema) if path_exists(spark, p) else spark.createDataFrame([], schema)
+                           for p in (f"{root}/status=loaded", f"{root}/status=quarantined"))
+    return (loaded.withColumn("status", F.lit("loaded"))
+            .unionByName(quarantined.withColumn("status", F.lit("quarantined")))
+            .select(*METRIC_COLUMNS, "status", "reasons"))
 
 
 def publish_month(stage: DataFrame, target: str, period: int) -> dict:

@@ -74,4 +74,6 @@ JOBS = {
     "backfill_column_span": evolve_jobs.backfill_column_span,
     "frozen_column_diff": evolve_jobs.frozen_column_diff,
     "load_run_log": runner.load_run_log,
+    "favourite_action_type": action_jobs.favourite_action_type,
+    "actions_in_window_by_partition": action_jobs.actions_in_window_by_partition,
 }

@@ -44,3 +44,8 @@ def test_bucketed_tables_join_without_exchange(spark, sf001):
     join_part = text[text.index("SortMergeJoin"):]
     assert "Exchange" not in join_part
     assert "Bucketed: true" in join_part
+
+
+def test_day_window_prunes_partitions(spark, sf001):
+    text = plan_text(action_jobs.actions_in_window_by_partition(spark, sf001))
+    assert "PartitionFilters: [isnotnull(action_date" in text
