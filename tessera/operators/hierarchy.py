@@ -1,52 +1,75 @@
-"""Trees stored as child-parent rows, walked level by level.
+"""Trees stored as child-parent rows, walked with pointer doubling.
 
-Each level is one distributed join of the current frontier with the
-child-to-parent edges; the loop runs once per tree level (bounded by the
-depth), never once per row.  Frontiers are checkpointed to the shared folder so
-the plan stays short however deep the tree is.
+Every node's ancestors are found by repeatedly following jump pointers of
+length 1, 2, 4, ...: each round is one distributed join and doubles the
+distance covered, so a tree of depth D takes about log2(D) rounds rather
+than D.  The ancestor table holds one row per (node, ancestor), which is the
+sum of the depths, and each round is checkpointed to the shared folder so the
+plan stays short.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.runtime import ensure_checkpoint_dir
 
 
+def ancestor_pairs(edges: DataFrame, node: str, parent: str, tops: DataFrame,
+                   max_depth: int | None = None) -> DataFrame:
+    """(node, anc, dist) for every node and each ancestor up to and including its top.
+
+    The walk upwards stops at a top (a node in ``tops``), and at ``max_depth``
+    levels when given.
+    """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    top_ids = tops.select(F.col(node).alias("_n")).distinct().withColumn("_top", F.lit(True))
+    nodes = edges.select(F.col(node).alias("_n"), F.col(parent).alias("_p"))
+    up = (nodes.join(top_ids, "_n", "left").where(F.col("_top").isNull() & F.col("_p").isNotNull())
+          .select("_n", F.col("_p").alias("_a")))
+    pairs = (nodes.select("_n", F.col("_n").alias("_a"), F.lit(0).alias("_d"))
+             .unionByName(up.withColumn("_d", F.lit(1)))).checkpoint(eager=True)
+    jump = up.checkpoint(eager=True)
+    step = 1
+    limit = max_depth if max_depth is not None else 2 * max(1, nodes.count())
+    rounds = 0
+    while step < limit and not jump.isEmpty():
+        further = (jump.withColumnRenamed("_a", "_j")
+                   .join(pairs.where((F.col("_d") >= 1) & (F.col("_d") <= step))
+                         .select(F.col("_n").alias("_j"), "_a", "_d"), "_j")
+                   .select("_n", "_a", (F.col("_d") + step).alias("_d")))
+        further = further.checkpoint(eager=True)
+        pairs = pairs.unionByName(further)
+        jump = further.where(F.col("_d") == 2 * step).select("_n", "_a")
+        step *= 2
+        rounds += 1
+        if rounds > 2 + math.log2(limit + 1):
+            break
+    return pairs.select(F.col("_n").alias(node), F.col("_a").alias("anc"), F.col("_d").alias("dist"))
+
+
 def walk_levels(edges: DataFrame, node: str, parent: str, tops: DataFrame,
                 max_depth: int | None = None) -> DataFrame:
-    """Walk a forest down from ``tops`` (a DataFrame of ``node`` ids at level 1).
+    """Nodes reached downwards from ``tops`` (level 1), with parent, level, root and ``ancestors``.
 
-    ``edges`` holds one row per node with its parent.  Returns node, parent,
-    level, root and ``ancestors`` (ids from the top down to the node).  Nodes
-    whose chain never reaches a top, and nodes deeper than ``max_depth``, are
-    absent.
+    ``ancestors`` lists ids from the top down to the node.  Nodes whose chain
+    never reaches a top, and nodes deeper than ``max_depth``, are absent.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(node).alias("_child"), F.col(parent).alias("_parent"))
-    frontier = (tops.select(F.col(node).alias("_node")).join(
-        edges.select(F.col(node).alias("_node"), F.col(parent).alias("_par")), "_node", "left")
-        .select(F.col("_node").alias(node), F.col("_par").alias(parent), F.lit(1).alias("level"),
-                F.col("_node").alias("root"), F.array(F.col("_node")).alias("ancestors")))
-    frontier = frontier.checkpoint(eager=True)
-    levels = [frontier]
-    depth = 1
-    while max_depth is None or depth < max_depth:
-        nxt = (frontier.select(F.col(node).alias("_parent"), "level", "root", "ancestors")
-               .join(e, "_parent")
-               .select(F.col("_child").alias(node), F.col("_parent").alias(parent),
-                       (F.col("level") + 1).alias("level"), "root",
-                       F.concat("ancestors", F.array(F.col("_child"))).alias("ancestors")))
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        frontier = nxt
-        depth += 1
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
+    pairs = ancestor_pairs(edges, node, parent, tops, max_depth)
+    per = pairs.groupBy(node).agg(
+        F.max_by("anc", "dist").alias("root"), F.max("dist").alias("_maxd"),
+        F.sort_array(F.collect_list(F.struct(-F.col("dist"), F.col("anc")))).alias("_chain"))
+    top_ids = tops.select(F.col(node).alias("root")).distinct()
+    reached = per.join(top_ids, "root", "left_semi")
+    if max_depth is not None:
+        reached = reached.where(F.col("_maxd") + 1 <= max_depth)
+    out = reached.join(edges.select(node, parent), node, "left").select(
+        node, parent, (F.col("_maxd") + 1).cast("int").alias("level"), "root",
+        F.transform("_chain", lambda s: s["anc"]).alias("ancestors"))
     return out
 
 

@@ -67,6 +67,25 @@ def sequence_key(df: DataFrame, order_by: Sequence[Column], start: int, name: st
     return numbered.withColumn(name, (F.col("_pos") + F.lit(start - 1)).cast("bigint")).drop("_pos")
 
 
+def row_number_per_group(df: DataFrame, groups: Sequence[str], order_by: Sequence[Column], name: str,
+                         num_partitions: int | None = None) -> DataFrame:
+    """Row number inside each group that stays parallel when a group is very large.
+
+    Rows are numbered once in the total order (groups first), and each group's
+    first position, a tiny per-group aggregate, is subtracted.  Unlike a window
+    partitioned by the group, no group has to fit in one task.
+    """
+    numbered = global_row_number(df, [*[F.col(g).asc() for g in groups], *order_by], "_gpos", num_partitions)
+    firsts = numbered.groupBy(*[F.col(g).alias(f"_g_{g}") for g in groups]).agg(F.min("_gpos").alias("_first"))
+    cond = None
+    for g in groups:
+        c = F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+        cond = c if cond is None else cond & c
+    return (numbered.join(firsts, cond, "inner")
+            .withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast("bigint"))
+            .drop("_gpos", "_first", *[f"_g_{g}" for g in groups]))
+
+
 def row_number_within(df: DataFrame, partition: Sequence[str], order_by: Sequence[Column],
                       name: str) -> DataFrame:
     """row_number inside each group; groups are independent so this scales with the key count."""

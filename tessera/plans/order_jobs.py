@@ -9,7 +9,7 @@ from tessera.functions.casts import cast_to_target as convert_columns
 from tessera.functions.casts import fit_length_precision as fit_columns
 from tessera.functions.columns import derive_delete_flag, digits_to_long, is_live
 from tessera.operators.aggregates import smallest_per_group, tier
-from tessera.operators.ranking import global_row_number, row_number_within, sequence_key as number_rows
+from tessera.operators.ranking import global_row_number, row_number_per_group, sequence_key as number_rows
 from tessera.operators.sets import changed_keys, union_priority
 from tessera.plans.common import Sources
 
@@ -80,8 +80,8 @@ def product_sales_rank(spark: SparkSession, base: str) -> DataFrame:
     cats = src.products.select("product_id", F.left("category_code", F.lit(3)).alias("_cat"))
     ranked = sales.join(cats, "product_id", "left").withColumn(
         "top_category", F.coalesce("_cat", F.lit("unknown"))).drop("_cat")
-    ranked = row_number_within(ranked, ["top_category"], [F.col("sales_amt").desc(), F.col("product_id").asc()],
-                               "category_rank")
+    ranked = row_number_per_group(ranked, ["top_category"], [F.col("sales_amt").desc(), F.col("product_id").asc()],
+                                  "category_rank")
     ranked = global_row_number(ranked, [F.col("sales_amt").desc(), F.col("product_id").asc()], "overall_rank")
     return ranked.select("product_id", "top_category", "sales_amt",
                          F.col("category_rank").cast("int").alias("category_rank"), "overall_rank")
