@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from tessera.plans.runner import RULES, RunRequest, run_rules
-from tessera.runtime import RunParams
+from tessera.runtime import RunParams, configure
 
 
 def main(argv=None) -> None:
@@ -28,7 +28,9 @@ def main(argv=None) -> None:
     r.add_argument("--mode", default="overwrite", choices=["overwrite", "upsert"])
     r.add_argument("--workspace", required=True, help="shared folder holding the targets and the run log")
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tessera-{a.rule}").getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"tessera-{a.rule}")).getOrCreate()
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(a.workspace.rstrip("/") + "/checkpoints")
     run = RunParams(cycle_id=a.cycle, start=a.start, end=a.end, initial=a.initial)
     run_rules(spark, a.source, [RunRequest(a.rule, run, a.mode)], a.workspace).show(truncate=False)
 

@@ -59,10 +59,11 @@ def load_metric_cycle(spark: SparkSession, base: str, target: str, run: RunParam
     extract = extract_window(Sources(spark, base).contract_metrics, "update_time", run.start, run.end)
     staged = stage(_with_cycles(extract.select(*METRIC_COLUMNS), run.cycle_id),
                    f"{target}__extract_{run.cycle_id}")
+    # The target is partitioned by reporting month, so an increment rewrites only the months it touches.
     if mode == "overwrite":
-        load_overwrite(staged, target)
+        load_overwrite(staged, target, partition_by=["period_id"])
     else:
-        load_upsert(spark, target, staged, ["metric_id"], preserve=["crt_cycle_id"])
+        load_upsert(spark, target, staged, ["metric_id"], preserve=["crt_cycle_id"], partition_by=["period_id"])
     report = {"cycle_id": run.cycle_id, "window_start": run.start, "window_end": run.end, "mode": mode,
               "rows_in": staged.count(), "rows_out": spark.read.parquet(target).count(), "status": "ok"}
     _log(spark, log_path, report)

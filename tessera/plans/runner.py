@@ -11,8 +11,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_live
+from tessera.loads.writers import path_exists
 from tessera.plans.common import Sources
 from tessera.plans.contract_analysis import contract_pu_analysis
 from tessera.plans.incremental_jobs import D, load_metric_cycle
@@ -57,7 +59,10 @@ def run_rules(spark: SparkSession, base: str, requests: Sequence[RunRequest], wo
     """Execute the requests in order against targets under ``workspace``; return the run log."""
     workspace = workspace or workspace_path(spark, "runs")
     log = workspace + "/run_log"
-    for no, req in enumerate(requests, start=1):
+    first = 1
+    if path_exists(spark, log):
+        first = (spark.read.parquet(log).agg(F.max("run_no")).first()[0] or 0) + 1
+    for no, req in enumerate(requests, start=first):
         row = {"run_no": no, "rule": req.rule, "cycle_id": req.run.cycle_id, "mode": req.mode,
                "rows_in": None, "rows_out": None, "status": "ok", "message": ""}
         try:
