@@ -39,7 +39,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created in the same run."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,7 +75,7 @@ def _replace_via_stage(spark: SparkSession, next_state: DataFrame, path: str,
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
-    _delete_own(spark, stage)
+    delete_own_folder(spark, stage)
 
 
 def load_replace_partition(df: DataFrame, path: str, spec: Mapping[str, object]) -> None:
@@ -278,6 +278,6 @@ def retention_purge(spark: SparkSession, path: str, part_col: str, ts_col: str,
         stage = _stage_path(boundary)
         keep.write.mode("overwrite").parquet(stage)
         spark.read.parquet(stage).write.mode("overwrite").parquet(boundary)
-        _delete_own(spark, stage)
+        delete_own_folder(spark, stage)
         rewritten = True
     return {"dropped_partitions": dropped, "boundary_rewritten": rewritten}

@@ -10,11 +10,13 @@ Counting members per hour is then an exact aggregate over that table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.loads.writers import path_exists
+from tessera.loads.writers import delete_own_folder, path_exists
 
 KEY = ["window_start", "action_type", "user_id"]
 
@@ -29,10 +31,11 @@ def upsert_counts(spark: SparkSession, batch: DataFrame, target: str) -> None:
         nxt = kept.unionByName(fresh)
     else:
         nxt = fresh
-    stage = f"{target}__batch_stage"
+    stage = f"{target}__stage_{uuid.uuid4().hex[:12]}"
     nxt.write.mode("overwrite").partitionBy("day").parquet(stage)
     (spark.read.schema(fresh.schema).parquet(stage).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
+    delete_own_folder(spark, stage)
 
 
 def stream_hourly_counts(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.loads.writers import path_exists
+from tessera.loads.writers import delete_own_folder, path_exists
 
 BUCKET = "_bucket"
 
@@ -41,10 +42,11 @@ def merge_newest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
         merged = newest_per_key(old.unionByName(fresh).drop(BUCKET), keys, order).withColumn(BUCKET, _bucket(keys, buckets))
     else:
         merged = fresh
-    stage = f"{target}__batch_stage"
+    stage = f"{target}__stage_{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
     (spark.read.schema(fresh.schema).parquet(stage).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
+    delete_own_folder(spark, stage)
 
 
 def stream_upsert(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
