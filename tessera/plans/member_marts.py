@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import (
     age_years, days_between, decode, digits_to_long, is_live, mask_email, mask_id_no, mask_phone,
 )
-from tessera.operators.aggregates import most_frequent, trailing_sum
+from tessera.operators.aggregates import most_frequent
 from tessera.operators.joins import broadcast_if_bounded
 from tessera.operators.ranking import global_row_number, latest_per_key, quintile_from_position
 from tessera.operators.sets import union_sources
 from tessera.plans.common import Sources, stage
+from tessera.plans.supply_marts import product_sales
 from tessera.runtime import RunParams, workspace_path
 
 # A code table up to this many rows is broadcast to the joins that decode with it.
@@ -42,10 +43,7 @@ def product_center(spark: SparkSession, base: str, run: RunParams = RunParams())
         .withColumnRenamed("code_name", "category_name")
     brands = code_labels(src.code_dict, "brand", True).withColumnRenamed("code", "brand_code") \
         .withColumnRenamed("code_name", "brand_name")
-    recent_orders = src.trade_orders.select("order_id", "create_time")
-    lines = src.order_lines.where(is_live()).join(recent_orders, "order_id")
-    sales = trailing_sum(lines, ["product_id"], "create_time", run.as_of, 30,
-                         {"sales_qty_30d": "qty", "sales_amt_30d": "line_amt"})
+    sales = product_sales(src, run.as_of, 30)
     out = (src.products.join(cats, "category_code", "left").join(brands, "brand_code", "left")
            .join(sales, "product_id", "left"))
     return out.select(
