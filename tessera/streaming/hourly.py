@@ -4,7 +4,8 @@ Built-in state does the streaming work: a watermark on action time bounds how
 late an action may arrive; duplicates of an action are dropped within it; and
 a windowed aggregation keeps per (hour, type, member) action counts until the
 watermark passes the hour.  Each micro-batch's updated counts are upserted
-into a stored table partitioned by day, rewriting only the days it touches.
+into a stored table partitioned by day, rewriting only the days it touches;
+a batch with no updates writes nothing.
 Counting members per hour is then an exact aggregate over that table.
 """
 
@@ -23,6 +24,8 @@ KEY = ["window_start", "action_type", "user_id"]
 
 def upsert_counts(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Replace the stored count of each (hour, type, member) the batch updated; untouched days keep their files."""
+    if batch.isEmpty():
+        return
     fresh = batch.withColumn("day", F.to_date("window_start"))
     if path_exists(spark, target):
         stored = spark.read.schema(fresh.schema).parquet(target)
@@ -32,6 +35,10 @@ def upsert_counts(spark: SparkSession, batch: DataFrame, target: str) -> None:
     else:
         nxt = fresh
     stage = f"{target}__stage_{uuid.uuid4().hex[:12]}"
+    # Range-partitioning by time gives each task a contiguous run of days, so
+    # a day is written as one or a few files instead of one per task, while a
+    # busy day is still split between tasks.
+    nxt = nxt.repartitionByRange("day", "window_start", "action_type", "user_id")
     nxt.write.mode("overwrite").partitionBy("day").parquet(stage)
     (spark.read.schema(fresh.schema).parquet(stage).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
@@ -57,7 +64,13 @@ def stream_hourly_counts(spark: SparkSession, source: str, schema: T.StructType,
               .drop("window"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_counts(batch.sparkSession, batch, target)
+        # The batch comes out of the stateful aggregation; keep it while the
+        # upsert reads it more than once instead of recomputing that step.
+        batch.persist()
+        try:
+            upsert_counts(batch.sparkSession, batch, target)
+        finally:
+            batch.unpersist()
 
     q = (counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
