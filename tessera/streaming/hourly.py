@@ -35,9 +35,10 @@ def upsert_counts(spark: SparkSession, batch: DataFrame, target: str) -> None:
     else:
         nxt = fresh
     stage = f"{target}__stage_{uuid.uuid4().hex[:12]}"
-    # Range-partitioning by time gives each task a contiguous run of days, so
-    # a day is written as one or a few files instead of one per task, while a
-    # busy day is still split between tasks.
+    # Range-partitioning by time gives each task a contiguous run of days, so a
+    # day is written as one or a few files instead of one per task, and a busy
+    # day is still split between tasks on the finer columns.  Its sampling pass
+    # re-reads the already shuffled stored rows and batch, not the table.
     nxt = nxt.repartitionByRange("day", "window_start", "action_type", "user_id")
     nxt.write.mode("overwrite").partitionBy("day").parquet(stage)
     (spark.read.schema(fresh.schema).parquet(stage).write.mode("overwrite")
