@@ -46,8 +46,22 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by target partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows
+    for (tasks x partitions files).  The rebalance hint shuffles by the
+    partition columns, and adaptive execution merges small shuffle partitions
+    and splits oversized ones, so a large partition is still written by
+    several tasks.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def load_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Replace every row of the target."""
+    if partition_by:
+        df = _clustered(df, partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -56,6 +70,8 @@ def load_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None
 
 def load_append(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Add rows; a rerun adds them again."""
+    if partition_by:
+        df = _clustered(df, partition_by)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
