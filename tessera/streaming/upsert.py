@@ -43,7 +43,9 @@ def merge_newest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
     else:
         merged = fresh
     stage = f"{target}__stage_{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+    # Rebalanced by bucket, each bucket is written as one or a few files
+    # instead of one per task; adaptive execution splits an oversized bucket.
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
     (spark.read.schema(fresh.schema).parquet(stage).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
     delete_own_folder(spark, stage)
