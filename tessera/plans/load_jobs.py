@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import is_live
 from tessera.loads import (
-    align_by_name, load_delete_insert, load_overwrite, load_replace_partition, load_upsert, publish_view,
+    align_by_name, load_append, load_delete_insert, load_overwrite, load_replace_partition, load_upsert, publish_view,
     read_target, retention_purge, write_bucketed,
 )
 from tessera.loads.writers import path_exists
@@ -52,6 +52,26 @@ def replace_partition(spark: SparkSession, base: str, target: str | None = None)
     return read_target(spark, target, METRIC_SCHEMA).select(*METRIC_COLUMNS)
 
 
+def append_action_days(spark: SparkSession, base: str, start=dt.date(2024, 12, 1), days: int = 7,
+                       rerun=dt.date(2024, 12, 3), target: str | None = None) -> DataFrame:
+    """Member actions appended one day per load into a day-partitioned target, with one day loaded twice.
+
+    Append never reads the target, so loading a day again stores its rows a
+    second time; that is the contract of the mode, and why a rerun of an
+    append load needs a replace of its partition instead.  Each load's day
+    filter reaches the scan.
+    """
+    target = target or workspace_path(spark, "user_actions_appended")
+    acts = Sources(spark, base).user_actions
+    for day in [start + dt.timedelta(days=i) for i in range(days)] + [rerun]:
+        lo = dt.datetime.combine(day, dt.time())
+        ts = F.col("action_time")
+        rows = acts.where((ts >= F.lit(lo).cast("timestamp_ntz"))
+                          & (ts < F.lit(lo + dt.timedelta(days=1)).cast("timestamp_ntz")))
+        load_append(rows.withColumn("action_date", F.lit(day)), target, partition_by=["action_date"])
+    return spark.read.parquet(target).select(*ACTION_COLUMNS)
+
+
 def delete_insert_window(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Restate one quarter of invoice metrics: delete the rows the predicate selects, insert the restated rows."""
     target = target or workspace_path(spark, "invoice_metrics")

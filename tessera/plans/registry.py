@@ -59,6 +59,7 @@ JOBS = {
     "profile_row_survival": quality_jobs.profile_row_survival,
     "replace_partition": load_jobs.replace_partition,
     "delete_insert_window": load_jobs.delete_insert_window,
+    "append_action_days": load_jobs.append_action_days,
     "upsert_order_payments": load_jobs.upsert_order_payments,
     "checked_scan": load_jobs.checked_scan_invoice_heads,
     "align_by_name": load_jobs.align_members_by_name,

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import audit_columns, is_live
+from tessera.functions.columns import audit_columns, is_live, map_fields, null_defaults
 from tessera.loads import load_overwrite
-from tessera.operators.joins import join_preaggregated
+from tessera.operators.joins import join_lookup, join_preaggregated
 from tessera.plans.common import Sources, require_pass, stage
 from tessera.quality.checks import after_load_report
 from tessera.runtime import RunParams, workspace_path
@@ -80,17 +80,21 @@ def trade_wide(spark: SparkSession, base: str) -> DataFrame:
         F.max_by(F.col("product_id"), F.when(F.col("product_id").isNotNull(),
                                               F.struct(F.col("line_amt"), -F.col("product_id")))).alias("top_product_id"))
     products = src.products.select(F.col("product_id").alias("top_product_id"), F.col("product_name").alias("top_product_name"))
-    out = (orders.join(pays, "order_id", "left").join(line_aggs, "order_id", "left")
-           .join(products, "top_product_id", "left"))
-    return out.select(
-        "order_id", "cust_id", "shop_id", "order_amount",
-        F.coalesce("paid_amount", F.lit(0)).cast("decimal(28,2)").alias("paid_amount"),
-        F.coalesce("refund_amount", F.lit(0)).cast("decimal(28,2)").alias("refund_amount"),
-        F.coalesce("pay_count", F.lit(0)).cast("bigint").alias("pay_count"),
-        "last_pay_time",
-        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
-        F.coalesce("shipped_lines", F.lit(0)).cast("bigint").alias("shipped_lines"),
-        "first_ship_time", "last_ship_time", "top_product_id", "top_product_name")
+    out = join_lookup(orders.join(pays, "order_id", "left").join(line_aggs, "order_id", "left"),
+                      products, ["top_product_id"])
+    # Measures of orders without payments or lines are 0; times and the product stay NULL.
+    out = null_defaults(out, {c: 0 for c in ("paid_amount", "refund_amount", "pay_count", "line_count",
+                                             "shipped_lines")})
+    return map_fields(out, {
+        "order_id": "order_id", "cust_id": "cust_id", "shop_id": "shop_id", "order_amount": "order_amount",
+        "paid_amount": F.col("paid_amount").cast("decimal(28,2)"),
+        "refund_amount": F.col("refund_amount").cast("decimal(28,2)"),
+        "pay_count": F.col("pay_count").cast("bigint"),
+        "last_pay_time": "last_pay_time",
+        "line_count": F.col("line_count").cast("bigint"),
+        "shipped_lines": F.col("shipped_lines").cast("bigint"),
+        "first_ship_time": "first_ship_time", "last_ship_time": "last_ship_time",
+        "top_product_id": "top_product_id", "top_product_name": "top_product_name"})
 
 
 def after_sale_wide(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.loads import (
-    DuplicateSourceKeys, LoadRefused, align_by_name, load_delete_insert, load_merge, load_overwrite,
+    DuplicateSourceKeys, LoadRefused, align_by_name, load_append, load_delete_insert, load_merge, load_overwrite,
     load_replace_partition, load_update_matched, load_upsert,
 )
 from tessera.loads.checked import StageRefused, at_least_one_row, publish_checked_partition, unique_key
@@ -123,3 +123,15 @@ def test_incremental_run_may_not_overwrite(spark, sf0001):
         load_metric_cycle(spark, sf0001, workspace_path(spark, "m"),
                           RunParams(cycle_id=5, start=dt.datetime(2024, 1, 1), end=dt.datetime(2024, 2, 1)),
                           "overwrite")
+
+
+def test_append_adds_rows_and_a_rerun_repeats_them(spark):
+    path = workspace_path(spark, "t")
+    day1 = spark.createDataFrame([(1, "a", 1), (None, "n", 1)], SCHEMA)
+    day2 = spark.createDataFrame([(2, "b", 2), (2, "b", 2)], SCHEMA)
+    empty = spark.createDataFrame([], SCHEMA)
+    for df in (day1, day2, empty, day1):
+        load_append(df, path, partition_by=["c"])
+    got = sorted(rows(spark.read.parquet(path).select("k", "v", "c")), key=str)
+    assert got == sorted([(1, "a", 1), (None, "n", 1), (2, "b", 2), (2, "b", 2), (1, "a", 1), (None, "n", 1)],
+                         key=str)

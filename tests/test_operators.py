@@ -105,3 +105,45 @@ def test_broadcast_only_under_a_counted_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_lookup_latest_defaults_and_mapping_keep_the_main_rows(spark):
+    from tessera.functions.columns import map_fields, null_defaults
+    from tessera.operators.joins import join_latest, join_lookup
+
+    rnd = random.Random(5)
+    main = [(k, f"m{k}") for k in range(1, 40)] + [(None, "null key")]
+    detail = [(rnd.choice([1, 2, 3, 5, 8, 13, None]), rnd.randint(0, 9), i, rnd.choice(["ok", "bad", None]))
+              for i in range(300)]
+    main_df = spark.createDataFrame(main, "k bigint, name string")
+    detail_df = spark.createDataFrame(detail, "k bigint, t int, id int, state string")
+
+    # The newest 'ok' detail row per key (ties to the larger id); the filter runs before ranking.
+    latest = join_latest(main_df, detail_df.where(F.col("state").isNotNull()), ["k"],
+                         [F.col("t").desc(), F.col("id").desc()], where=F.col("state") == "ok")
+    best = {}
+    for k, t, i, st in detail:
+        if k is not None and st == "ok" and (k not in best or (t, i) > best[k]):
+            best[k] = (t, i)
+    got = {(r.k, r.name): (r.t, r.id) for r in latest.collect()}
+    assert got == {(k, n): best.get(k, (None, None)) for k, n in main}
+
+    # A dimension filter belongs to the join: main rows without a match survive with NULLs.
+    dim = spark.createDataFrame([(1, "x", "1"), (2, "y", "0"), (3, "z", "1")], "k bigint, label string, valid string")
+    looked = join_lookup(main_df, dim, ["k"], dim_filter=F.col("valid") == "1")
+    assert looked.count() == len(main)
+    labels = {r.k: r.label for r in looked.collect()}
+    assert (labels[1], labels[2], labels[3], labels[4]) == ("x", None, "z", None)
+
+    # Opt-in defaults fill only the named columns; mapping copies, derives and sets constants.
+    counted = join_lookup(main_df, detail_df.groupBy("k").agg(F.count(F.lit(1)).alias("n")), ["k"])
+    filled = null_defaults(counted, {"n": 0})
+    mapped = map_fields(filled, {"key": "k", "rows": F.col("n") + 1, "source": F.lit("test")})
+    assert mapped.columns == ["key", "rows", "source"]
+    counts = {}
+    for k, *_ in detail:
+        if k is not None:
+            counts[k] = counts.get(k, 0) + 1
+    got = {r.key: r.rows for r in mapped.collect()}
+    assert got == {k: counts.get(k, 0) + 1 for k, _ in main}
+    assert {r.source for r in mapped.collect()} == {"test"}
