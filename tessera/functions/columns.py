@@ -26,6 +26,7 @@ def is_live(flag="del_flag") -> Column:
 
 
 def filter_live_rows(df: DataFrame, where: Column | None = None, flag: str = "del_flag") -> DataFrame:
+    """Live rows that pass the rule's filter; a NULL flag or a NULL filter result drops the row."""
     cond = is_live(flag)
     if where is not None:
         cond = cond & F.coalesce(where, F.lit(False))

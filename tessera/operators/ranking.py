@@ -24,11 +24,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def first_by(value, order_struct: Column):
-    """The value at the maximum of ``order_struct``: a top-1 as an aggregate, no sort needed."""
-    return F.max_by(value, order_struct)
-
-
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_no",
                       num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in a total order across the whole cluster.
@@ -84,10 +79,3 @@ def row_number_per_group(df: DataFrame, groups: Sequence[str], order_by: Sequenc
     return (numbered.join(firsts, cond, "inner")
             .withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast("bigint"))
             .drop("_gpos", "_first", *[f"_g_{g}" for g in groups]))
-
-
-def row_number_within(df: DataFrame, partition: Sequence[str], order_by: Sequence[Column],
-                      name: str) -> DataFrame:
-    """row_number inside each group; groups are independent so this scales with the key count."""
-    w = Window.partitionBy(*partition).orderBy(*_cols(order_by))
-    return df.withColumn(name, F.row_number().over(w))

@@ -9,6 +9,7 @@ from tessera.functions.casts import cast_to_target as convert_columns
 from tessera.functions.casts import fit_length_precision as fit_columns
 from tessera.functions.columns import derive_delete_flag, digits_to_long, is_live
 from tessera.operators.aggregates import smallest_per_group, tier
+from tessera.operators.joins import join_cast_key
 from tessera.operators.ranking import global_row_number, row_number_per_group, sequence_key as number_rows
 from tessera.operators.sets import changed_keys, union_priority
 from tessera.plans.common import Sources
@@ -54,10 +55,9 @@ def header_line_join(spark: SparkSession, base: str) -> DataFrame:
 def cast_key_join(spark: SparkSession, base: str) -> DataFrame:
     """Orders joined to members through the declared cast of the text customer id."""
     src = Sources(spark, base)
-    members = src.members.select(F.col("user_id").alias("cust_key"), "user_name",
-                                 F.lit(True).alias("matched"))
-    orders = src.trade_orders.select("order_id", "cust_id", digits_to_long("cust_id").alias("cust_key"))
-    out = orders.join(members, "cust_key", "left")
+    members = src.members.select("user_id", "user_name", F.lit(True).alias("matched"))
+    orders = src.trade_orders.select("order_id", "cust_id")
+    out = join_cast_key(orders, members, digits_to_long("cust_id"), "user_id", key_name="cust_key")
     return out.select("order_id", "cust_id", "cust_key",
                       F.coalesce("matched", F.lit(False)).alias("matched"), "user_name")
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import audit_columns, is_live, map_fields, null_defaults
+from tessera.functions.columns import (
+    audit_columns, filter_live_rows, is_live, map_fields, null_defaults, safe_ratio,
+)
 from tessera.loads import load_overwrite
 from tessera.operators.joins import join_lookup, join_preaggregated
 from tessera.plans.common import Sources, require_pass, stage
@@ -40,9 +42,9 @@ def order_summary(spark: SparkSession, base: str, run: RunParams = RunParams(),
     """
     target = target or workspace_path(spark, "order_summary")
     src = Sources(spark, base)
-    live_orders = stage(src.trade_orders.where(is_live()).select("order_id", "cust_id", "del_flag"),
+    live_orders = stage(filter_live_rows(src.trade_orders).select("order_id", "cust_id", "del_flag"),
                         target + "__stage_orders")
-    live_lines = stage(src.order_lines.where(is_live()).select("order_id", "line_amt", "del_flag"),
+    live_lines = stage(filter_live_rows(src.order_lines).select("order_id", "line_amt", "del_flag"),
                        target + "__stage_lines")
     load_overwrite(build_order_summary(live_orders, live_lines, run), target)
     result = spark.read.parquet(target)
@@ -111,9 +113,7 @@ def after_sale_wide(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("paid_amount", F.lit(0)).cast("decimal(28,2)").alias("paid_amount"),
         F.coalesce("refund_amount", F.lit(0)).cast("decimal(28,2)").alias("refund_amount"),
         "last_refund_time")
-    ratio = F.when(F.col("paid_amount") == 0, F.lit(None)).otherwise(
-        F.round(F.col("refund_amount").cast("decimal(38,10)") / F.col("paid_amount"), 4))
-    return out.withColumn("refund_ratio", ratio.cast("decimal(18,4)"))
+    return out.withColumn("refund_ratio", safe_ratio("refund_amount", "paid_amount", 4).cast("decimal(18,4)"))
 
 
 def campaign_new_user_rate(spark: SparkSession, base: str) -> DataFrame:

@@ -147,3 +147,23 @@ def test_lookup_latest_defaults_and_mapping_keep_the_main_rows(spark):
     got = {r.key: r.rows for r in mapped.collect()}
     assert got == {k: counts.get(k, 0) + 1 for k, _ in main}
     assert {r.source for r in mapped.collect()} == {"test"}
+
+
+def test_hash_sample_is_repeatable_and_keeps_inner_partners(spark):
+    from tessera.sources.sampling import hash_sample, sample_join_aware
+
+    orders = spark.range(20000).select(F.col("id").alias("order_id"))
+    lines = spark.range(60000).select((F.col("id") % 20000).alias("order_id"), F.col("id").alias("line_id"))
+    pays = spark.range(5000).select((F.col("id") * 4).alias("order_id"))
+    picked = sample_join_aware(orders, {"lines": lines}, {"pays": pays}, "order_id", hash_sample(10))
+    again = sample_join_aware(orders, {"lines": lines}, {"pays": pays}, "order_id", hash_sample(10))
+    got = {r.order_id for r in picked["main"].collect()}
+    assert got == {r.order_id for r in again["main"].collect()}
+    assert 1600 < len(got) < 2400
+    # every sampled line finds its sampled order, every line of a sampled order is kept, outer sides stay whole
+    sampled_lines = picked["lines"].collect()
+    assert {r.order_id for r in sampled_lines} <= got
+    assert len(sampled_lines) == 3 * len(got)
+    assert picked["pays"].count() == 5000
+    off = sample_join_aware(orders, {"lines": lines}, {"pays": pays}, "order_id", None)
+    assert off["main"].count() == 20000 and off["lines"].count() == 60000
