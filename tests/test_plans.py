@@ -49,3 +49,28 @@ def test_bucketed_tables_join_without_exchange(spark, sf001):
 def test_day_window_prunes_partitions(spark, sf001):
     text = plan_text(action_jobs.actions_in_window_by_partition(spark, sf001))
     assert "PartitionFilters: [isnotnull(action_date" in text
+
+
+def test_year_comparison_scans_and_shuffles_once(spark, sf001):
+    df = contract_jobs.outer_join_compare(spark, sf001)
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+    assert final.count("ReusedExchange") == 3
+
+
+def test_partitioned_writes_give_each_partition_few_files(spark):
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from tessera.loads import load_overwrite
+    from tessera.runtime import workspace_path
+
+    path = workspace_path(spark, "layout")
+    df = spark.range(4000).repartition(8).select("id", (F.col("id") % 4).alias("p"))
+    load_overwrite(df, path, partition_by=["p"])
+    folders = sorted(Path(path).glob("p=*"))
+    assert len(folders) == 4
+    assert all(len(list(f.glob("*.parquet"))) <= 2 for f in folders)
+    assert spark.read.parquet(path).count() == 4000
