@@ -46,6 +46,9 @@ def backfill_column(spark: SparkSession, table: str, path: str, span: Column,
     filled.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(filled.schema).parquet(stage)
     require_frozen(part, staged, frozen, keys[0])
+    # insertInto on a catalog table does not honour the writer's
+    # partitionOverwriteMode option (it replaces every partition), so the
+    # session setting is switched for this one write and restored.
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
