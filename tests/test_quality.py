@@ -100,3 +100,57 @@ def test_count_reconcile_matches_null_groups(spark):
     tgt = spark.createDataFrame([(1,), (None,), (3,)], "m int")
     got = {r.m: (r.source_rows, r.target_rows) for r in count_reconcile(src, tgt, "m").collect()}
     assert got == {1: (2, 1), None: (1, 1), 2: (1, 0), 3: (0, 1)}
+
+
+def test_key_profiles_on_planted_repeats_and_overlaps(spark):
+    from tessera.quality.profile import key_overlap, key_uniqueness, match_rate
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "b")], "k bigint, s string")
+    row = key_uniqueness(df, ["k"], "k").collect()[0]
+    assert (row.total_rows, row.distinct_keys, row.duplicate_rows, row.verdict) == (5, 3, 2, "not_unique")
+    assert key_uniqueness(df, ["k", "s"], "k,s").collect()[0].verdict == "unique"
+
+    left = spark.createDataFrame([(" 1",), ("2",), ("3",), (None,), ("2",)], "c string")
+    right = spark.createDataFrame([(1,), (2,), (9,)], "c bigint")
+    row = key_overlap(left, "c", right, "c", "pair").collect()[0]
+    # trimmed distinct keys: {1, 2, 3} against {1, 2, 9}
+    assert (row.left_distinct, row.right_distinct, row.common, row.verdict) == (3, 3, 2, "PASS")
+    none = spark.createDataFrame([("x",)], "c string")
+    assert key_overlap(none, "c", right, "c", "pair").collect()[0].verdict == "FAIL"
+
+    dims = {"d": (spark.createDataFrame([(1,), (1,), (2,)], "id bigint"), "c", "id")}
+    fact = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "c bigint")
+    row = match_rate(fact, dims).collect()[0]
+    # a fact row counts once however often its key repeats in the dimension
+    assert (row.fact_rows, row.matched_rows) == (5, 3)
+
+
+def test_dirty_values_and_key_casts_report_only_real_failures(spark):
+    from tessera.quality.profile import dirty_values, join_key_cast
+
+    # made-up typed text: padded numbers, thousands separators, placeholders and impossible dates
+    df = spark.createDataFrame([("12.5", "20240101"), ("1,000", "2024/13/99"), ("N/A", "unknown"), (None, None),
+                                ("-3", "2024-02-29"), ("7\n", "x2024-01-01")], "amount string, day string")
+    got = {r.column_name: (r.dirty_count, r.samples) for r in dirty_values(df, {"amount": "number", "day": "date"}).collect()}
+    assert got == {"amount": (3, "1,000 | 7\n | N/A"), "day": (2, "unknown | x2024-01-01")}
+    clean = spark.createDataFrame([("1",), ("2.50",)], "amount string")
+    assert dirty_values(clean, {"amount": "number"}).count() == 0
+
+    orders = spark.createDataFrame([("10",), ("011",), ("U12",), (" 13",), (None,), ("99",)], "cust string")
+    members = spark.createDataFrame([(10,), (11,), (13,)], "id bigint")
+    row = join_key_cast(orders, "cust", members, "id").collect()[0]
+    assert (row.total, row.castable, row.matched, row.bad_samples) == (5, 3, 2, " 13 | U12")
+
+
+def test_skew_and_row_survival(spark):
+    from tessera.quality.profile import row_survival, skew
+
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, key string")
+    got = {r.candidate: (r.distinct_values, r.heaviest_value, r.verdict) for r in skew(df, ["id", "key"]).collect()}
+    assert got == {"id": (300, "0", "ok"), "key": (201, "hot", "skewed")}
+
+    base = spark.range(10)
+    steps = [("all", base), ("filtered", base.where("id < 4")), ("joined", base.where("id < 4").crossJoin(spark.range(3)))]
+    got = [(r.step, r.name, r.rows, r.dropped) for r in row_survival(steps).collect()]
+    assert got == [(1, "all", 10, 0), (2, "filtered", 4, 6), (3, "joined", 12, -8)]
