@@ -87,11 +87,12 @@ def actions_in_window_by_partition(spark: SparkSession, base: str, start=dt.date
     window predicate is on the partition column, so the scan lists and reads
     only the partitions inside it.
     """
+    from tessera.loads import load_overwrite
     from tessera.runtime import workspace_path
 
     path = workspace_path(spark, "user_actions_by_day")
     acts = Sources(spark, base).user_actions
-    acts.withColumn("action_date", F.to_date("action_time")).write.partitionBy("action_date").parquet(path)
+    load_overwrite(acts.withColumn("action_date", F.to_date("action_time")), path, partition_by=["action_date"])
     day = F.col("action_date")
     return (spark.read.parquet(path).where((day >= F.lit(start)) & (day < F.lit(end)))
             .select("action_id", "user_id", "action_type", "action_time", "ingest_time", "product_id", "amount",
