@@ -187,7 +187,7 @@ def contract_metrics_quarantine_ingest(spark: SparkSession, base: str) -> DataFr
     rows = quarantine_reasons(spark.read.schema(METRIC_SCHEMA).parquet(path))
     root = workspace_path(spark, "metrics_ingest")
     # One write splits the input: status=loaded is the target table, status=quarantined the quarantine table.
-    rows.write.mode("overwrite").partitionBy("status").parquet(root)
+    load_overwrite(rows, root, partition_by=["status"])
     schema = rows.drop("status").schema
     loaded, quarantined = (read_target(spark, p, schema) if path_exists(spark, p) else spark.createDataFrame([], schema)
                            for p in (f"{root}/status=loaded", f"{root}/status=quarantined"))
