@@ -13,6 +13,24 @@ from tessera.runtime import RunParams
 AUDIT_COLUMNS = ["del_flag", "crt_cycle_id", "last_upd_cycle_id", "dw_last_update_date"]
 
 
+def ntz(value) -> Column:
+    """A zoneless timestamp literal that keeps its wall-clock value under any session time zone.
+
+    A Python datetime becomes a zoned timestamp in Spark, and casting that to
+    timestamp_ntz shifts it by the session's offset; a literal built from text
+    does not move.  Dates give midnight, None gives NULL; text and columns are cast as they are.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -51,7 +69,7 @@ def audit_columns(df: DataFrame, run: RunParams, del_flag: Column | None = None)
         "del_flag": del_flag if del_flag is not None else F.lit("N"),
         "crt_cycle_id": F.lit(run.cycle_id).cast("bigint"),
         "last_upd_cycle_id": F.lit(run.cycle_id).cast("bigint"),
-        "dw_last_update_date": F.lit(ts).cast("timestamp_ntz"),
+        "dw_last_update_date": ntz(ts),
     })
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.columns import ntz
+
 
 class LoadRefused(RuntimeError):
     """A load was not applied; the target is unchanged."""
@@ -266,34 +269,15 @@ def publish_view(spark: SparkSession, view: str, source: str, columns: Sequence[
     return spark.table(view)
 
 
-def retention_purge(spark: SparkSession, path: str, part_col: str, ts_col: str, cutoff) -> dict:
-    """Remove rows with ``ts_col`` before ``cutoff`` from a table partitioned by the date of ``ts_col``.
+def retention_purge(spark: SparkSession, path: str, part_col: str, ts_col: str, cutoff) -> None:
+    """Keep only rows with ``ts_col`` at or after ``cutoff`` in a table partitioned by the date of ``ts_col``.
 
-    Whole partitions older than the cutoff date are deleted as folders; only the
-    partition holding the cutoff itself is rewritten, through a stage.
+    The partition filter prunes expired days at the scan, so only the retained
+    days are read; they are staged and the table is rewritten from the stage,
+    so Spark's overwrite leaves no expired partition behind.  The cost follows
+    the retained data, not the history, and no folder is deleted by hand.
     """
-    import datetime as _dt
-    cutoff_day = cutoff.date() if isinstance(cutoff, _dt.datetime) else cutoff
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    dropped = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{part_col}="):
-            day = _dt.date.fromisoformat(name.split("=", 1)[1])
-            if day < cutoff_day:
-                fs.delete(st.getPath(), True)
-                dropped.append(str(day))
-    boundary = f"{path.rstrip('/')}/{part_col}={cutoff_day.isoformat()}"
-    rewritten = False
-    if isinstance(cutoff, _dt.datetime) and cutoff != _dt.datetime.combine(cutoff_day, _dt.time()) \
-            and path_exists(spark, boundary):
-        part = spark.read.parquet(boundary)
-        keep = part.where(F.col(ts_col) >= F.lit(cutoff))
-        stage = _stage_path(boundary)
-        keep.write.mode("overwrite").parquet(stage)
-        spark.read.parquet(stage).write.mode("overwrite").parquet(boundary)
-        delete_own_folder(spark, stage)
-        rewritten = True
-    return {"dropped_partitions": dropped, "boundary_rewritten": rewritten}
+    cutoff_day = cutoff.date() if isinstance(cutoff, dt.datetime) else cutoff
+    old = spark.read.parquet(path)
+    kept = old.where((F.col(part_col) >= F.lit(cutoff_day)) & (F.col(ts_col) >= ntz(cutoff)))
+    _replace_via_stage(spark, kept.select(*old.columns), path, [part_col])

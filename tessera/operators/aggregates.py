@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tessera.functions.columns import ntz
 
 
 def pivot_sum(code_col: str, code: str, measure: str, dtype: str | None = None) -> Column:
@@ -62,7 +63,7 @@ def trailing_sum(df: DataFrame, keys: Sequence[str], ts: str, as_of, days: int,
                  measures: Mapping[str, str]) -> DataFrame:
     """Totals over [as_of - days, as_of), NULL measures as 0."""
     start = F.date_sub(F.lit(as_of), days)
-    win = df.where((F.col(ts) >= start.cast("timestamp_ntz")) & (F.col(ts) < F.lit(as_of).cast("timestamp_ntz")))
+    win = df.where((F.col(ts) >= start.cast("timestamp_ntz")) & (F.col(ts) < ntz(as_of)))
     return win.groupBy(*keys).agg(*[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(n) for n, m in measures.items()])
 
 

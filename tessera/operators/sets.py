@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import ntz
+
 
 def union_sources(sources: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
     """Stack sources with different columns; gaps are NULL and each row records its source."""
@@ -41,7 +43,7 @@ def changed_keys(drivers: Mapping[str, DataFrame], key: str, ts: str, start, end
     """
     parts = []
     for name, df in drivers.items():
-        parts.append(df.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)) & F.col(key).isNotNull())
+        parts.append(df.where((F.col(ts) >= ntz(start)) & (F.col(ts) < ntz(end)) & F.col(key).isNotNull())
                      .select(key).distinct().withColumn("_driver", F.lit(name)))
     u = parts[0]
     for p in parts[1:]:

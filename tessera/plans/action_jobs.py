@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import is_live
+from tessera.functions.columns import is_live, ntz
 from tessera.operators.aggregates import ordered_concat as concat_distinct
 from tessera.operators.sessions import sessionize
 from tessera.plans.common import Sources
@@ -21,7 +21,7 @@ def ordered_concat(spark: SparkSession, base: str, start="2024-12-01 00:00:00",
     """Each member's distinct action types in [start, end), as stored, sorted in binary order and joined by ','."""
     ts = F.col("action_time")
     acts = Sources(spark, base).user_actions.where(
-        (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+        (ts >= ntz(start)) & (ts < ntz(end)))
     out = concat_distinct(acts, ["user_id"], "action_type", ",", count_name="type_count", out_name="action_types")
     return out.select("user_id", "action_types", F.col("type_count").cast("bigint"))
 

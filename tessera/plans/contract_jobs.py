@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import is_live
+from tessera.functions.columns import is_live, ntz
 from tessera.operators.joins import join_in_list
 from tessera.plans.common import Sources
 
@@ -49,8 +49,8 @@ def yearly_invoice_totals(invoice_metrics: DataFrame, years: list[int]) -> DataF
     prunes by row-group statistics.
     """
     ts = F.col("update_time")
-    lo = F.lit(f"{min(years)}-01-01 00:00:00").cast("timestamp_ntz")
-    hi = F.lit(f"{max(years) + 1}-01-01 00:00:00").cast("timestamp_ntz")
+    lo = ntz(f"{min(years)}-01-01 00:00:00")
+    hi = ntz(f"{max(years) + 1}-01-01 00:00:00")
     rows = invoice_metrics.where(is_live() & (ts >= lo) & (ts < hi)).select(
         "contract_id", F.year(ts).alias("_year"), F.coalesce("inv_inst_amt_usd", F.lit(0)).alias("_amt"))
     return rows.groupBy("contract_id").agg(*[

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import is_live
+from tessera.functions.columns import is_live, ntz
 from tessera.loads import publish_view
 from tessera.loads.evolve import backfill_column, evolve_add_column, require_frozen
 from tessera.operators.sets import diff_frozen_columns
@@ -34,13 +34,13 @@ def _summary_with_campaign(spark: SparkSession, base: str):
     path = workspace_path(spark, "order_summary_evolving")
     table = f"order_summary_e{uuid.uuid4().hex[:8]}"
     rows = summary_rows(src, src.trade_orders)
-    first = rows.where(F.col("create_time") < F.lit(SPLIT).cast("timestamp_ntz"))
+    first = rows.where(F.col("create_time") < ntz(SPLIT))
     spark.sql(f"CREATE TABLE {table} (order_id BIGINT, cust_id STRING, total_amount DECIMAL(18,2), order_month INT) "
               f"USING parquet PARTITIONED BY (order_month) LOCATION '{path}'")
     first.select(*FROZEN, "order_month").write.insertInto(table)
     before = stage(spark.table(table).select(*FROZEN), path + "__frozen_before")
     evolve_add_column(spark, table, {"campaign_code": "STRING"})
-    second = rows.where(F.col("create_time") >= F.lit(SPLIT).cast("timestamp_ntz"))
+    second = rows.where(F.col("create_time") >= ntz(SPLIT))
     second.select(*spark.table(table).columns).write.insertInto(table)
     after = spark.table(table).where(F.col("order_month") < SPLIT.year * 100 + SPLIT.month).select(*FROZEN)
     require_frozen(before, after, FROZEN, "order_id")

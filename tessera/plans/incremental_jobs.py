@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import is_live
+from tessera.functions.columns import is_live, ntz
 from tessera.loads import LoadRefused, load_merge, load_overwrite, load_upsert
 from tessera.operators.sets import changed_keys
 from tessera.plans.common import Sources, stage
@@ -29,9 +29,9 @@ def extract_window(df: DataFrame, ts: str, start=None, end=None, overlap: dt.tim
     cond = F.lit(True)
     if start is not None:
         s = start - overlap if overlap else start
-        cond = cond & (F.col(ts) >= F.lit(s).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) >= ntz(s))
     if end is not None:
-        cond = cond & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) < ntz(end))
     return df.where(cond)
 
 
@@ -105,7 +105,7 @@ def order_activity_multi_driver(spark: SparkSession, base: str, cutoff=D(2024, 1
     load_overwrite(build_order_activity(extract_window(orders, "update_time", end=cutoff),
                                         extract_window(lines, "update_time", end=cutoff)), target)
     keys = stage(changed_keys({"trade_orders": orders, "order_lines": lines}, "order_id", "update_time",
-                              F.lit(cutoff).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")),
+                              ntz(cutoff), ntz(end)),
                  target + "__changed")
     rebuilt = build_order_activity(
         extract_window(orders, "update_time", end=end).join(keys, "order_id", "left_semi"),
@@ -132,8 +132,8 @@ def order_totals_rebuild_affected(spark: SparkSession, base: str, cutoff=D(2024,
     tables = {"trade_orders": src.trade_orders, "order_lines": src.order_lines, "payments": src.payments}
     before = {n: extract_window(t, "update_time", end=cutoff) for n, t in tables.items()}
     load_overwrite(build_order_totals(before["trade_orders"], before["order_lines"], before["payments"]), target)
-    affected = stage(changed_keys(tables, "order_id", "update_time", F.lit(cutoff).cast("timestamp_ntz"),
-                                  F.lit(end).cast("timestamp_ntz")), target + "__affected")
+    affected = stage(changed_keys(tables, "order_id", "update_time", ntz(cutoff),
+                                  ntz(end)), target + "__affected")
     scope = {n: extract_window(t, "update_time", end=end).join(affected, "order_id", "left_semi")
              for n, t in tables.items()}
     load_upsert(spark, target, build_order_totals(scope["trade_orders"], scope["order_lines"], scope["payments"]),

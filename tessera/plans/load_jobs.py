@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import is_live
+from tessera.functions.columns import is_live, ntz
 from tessera.loads import (
     align_by_name, load_append, load_delete_insert, load_overwrite, load_replace_partition, load_upsert, publish_view,
     read_target, retention_purge, write_bucketed,
@@ -66,8 +66,8 @@ def append_action_days(spark: SparkSession, base: str, start=dt.date(2024, 12, 1
     for day in [start + dt.timedelta(days=i) for i in range(days)] + [rerun]:
         lo = dt.datetime.combine(day, dt.time())
         ts = F.col("action_time")
-        rows = acts.where((ts >= F.lit(lo).cast("timestamp_ntz"))
-                          & (ts < F.lit(lo + dt.timedelta(days=1)).cast("timestamp_ntz")))
+        rows = acts.where((ts >= ntz(lo))
+                          & (ts < ntz(lo + dt.timedelta(days=1))))
         load_append(rows.withColumn("action_date", F.lit(day)), target, partition_by=["action_date"])
     return spark.read.parquet(target).select(*ACTION_COLUMNS)
 
@@ -78,8 +78,8 @@ def delete_insert_window(spark: SparkSession, base: str, target: str | None = No
     src = Sources(spark, base).invoice_metrics
     load_overwrite(src, target)
     ts = F.col("update_time")
-    window = ((ts >= F.lit("2024-04-01 00:00:00").cast("timestamp_ntz"))
-              & (ts < F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")) & (F.col("del_flag") == "N"))
+    window = ((ts >= ntz("2024-04-01 00:00:00"))
+              & (ts < ntz("2024-07-01 00:00:00")) & (F.col("del_flag") == "N"))
     restated = src.where(F.coalesce(window, F.lit(False)) & ~F.coalesce(F.col("inv_flag") == "inv_adj", F.lit(False)))
     load_delete_insert(spark, target, window, restated)
     return spark.read.parquet(target)
@@ -90,7 +90,7 @@ def upsert_order_payments(spark: SparkSession, base: str, target: str | None = N
     target = target or workspace_path(spark, "order_payments")
     src = Sources(spark, base)
     initial = src.trade_orders.select("order_id", "cust_id", F.lit(None).cast("decimal(18,2)").alias("pay_amount"),
-                                      F.lit(None).cast("timestamp_ntz").alias("merge_time"))
+                                      ntz(None).alias("merge_time"))
     load_overwrite(initial, target)
     latest = latest_per_key(src.payments.where(F.col("order_id").isNotNull()), ["order_id"],
                             [F.col("pay_time").desc(), F.col("pay_id").desc()])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.casts import cast_to_target as convert_columns
 from tessera.functions.casts import fit_length_precision as fit_columns
-from tessera.functions.columns import derive_delete_flag, digits_to_long, is_live
+from tessera.functions.columns import derive_delete_flag, digits_to_long, is_live, ntz
 from tessera.operators.aggregates import smallest_per_group, tier
 from tessera.operators.joins import join_cast_key
 from tessera.operators.ranking import global_row_number, row_number_per_group, sequence_key as number_rows
@@ -129,7 +129,7 @@ def changed_order_keys(spark: SparkSession, base: str, start="2024-12-01 00:00:0
                        end="2025-01-01 00:00:00") -> DataFrame:
     """Distinct order ids touched in [start, end) by orders, lines or payments, with how many drivers touched each."""
     src = Sources(spark, base)
-    s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    s, e = ntz(start), ntz(end)
     return changed_keys({"trade_orders": src.trade_orders, "order_lines": src.order_lines,
                          "payments": src.payments}, "order_id", "update_time", s, e, count_name="drivers")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.columns import ntz
 from tessera.loads.writers import path_exists
 
 BATCH = "_batch"
@@ -36,7 +37,7 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, batch_id: int, target
         lo = batch.agg(F.min(ts)).first()[0]
         if lo is not None:
             stored = (spark.read.parquet(target)
-                      .where((F.col(BATCH) != batch_id) & (F.col(ts) >= F.lit(lo - delay)))
+                      .where((F.col(BATCH) != batch_id) & (F.col(ts) >= ntz(lo - delay)))
                       .select(key))
             fresh = fresh.join(stored, key, "left_anti")
     fresh.select(*cols).write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")

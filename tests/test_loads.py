@@ -135,3 +135,20 @@ def test_append_adds_rows_and_a_rerun_repeats_them(spark):
     got = sorted(rows(spark.read.parquet(path).select("k", "v", "c")), key=str)
     assert got == sorted([(1, "a", 1), (None, "n", 1), (2, "b", 2), (2, "b", 2), (1, "a", 1), (None, "n", 1)],
                          key=str)
+
+
+def test_retention_keeps_rows_from_the_cutoff_and_drops_expired_days(spark):
+    from pathlib import Path
+
+    from tessera.loads import retention_purge
+
+    path = workspace_path(spark, "t")
+    rows = [(i, dt.datetime(2024, 12, 10) + dt.timedelta(hours=7 * i)) for i in range(30)]
+    df = spark.createDataFrame(rows, "id bigint, ts timestamp_ntz").withColumn("day", F.to_date("ts"))
+    load_overwrite(df, path, partition_by=["day"])
+    cutoff = dt.datetime(2024, 12, 13, 12, 0)
+    retention_purge(spark, path, "day", "ts", cutoff)
+    got = sorted(r.id for r in spark.read.parquet(path).collect())
+    assert got == [i for i, ts in rows if ts >= cutoff]
+    days = sorted(p.name for p in Path(path).glob("day=*"))
+    assert days[0] == "day=2024-12-13" and len(days) == len({ts.date() for _, ts in rows if ts >= cutoff})

@@ -167,3 +167,22 @@ def test_hash_sample_is_repeatable_and_keeps_inner_partners(spark):
     assert picked["pays"].count() == 5000
     off = sample_join_aware(orders, {"lines": lines}, {"pays": pays}, "order_id", None)
     assert off["main"].count() == 20000 and off["lines"].count() == 60000
+
+
+def test_timestamp_literals_keep_their_wall_clock_in_any_session_zone(spark):
+    from tessera.functions.columns import ntz
+    from tessera.operators.aggregates import trailing_sum
+
+    events = spark.createDataFrame([(1, dt.datetime(2024, 12, 2, 23, 30), 5), (1, dt.datetime(2024, 12, 3, 0, 30), 7),
+                                    (1, dt.datetime(2024, 12, 31, 23, 59), 11), (1, dt.datetime(2025, 1, 1), 13)],
+                                   "k int, ts timestamp_ntz, q int")
+    try:
+        for zone in ("America/New_York", "Asia/Shanghai"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = spark.range(1).select(ntz(dt.datetime(2024, 12, 3)).alias("a"), ntz(dt.date(2024, 12, 3)).alias("b"),
+                                        ntz("2024-12-03 00:00:00").alias("c"), ntz(None).alias("d")).collect()[0]
+            assert (row.a, row.b, row.c, row.d) == (dt.datetime(2024, 12, 3),) * 3 + (None,)
+            total = trailing_sum(events, ["k"], "ts", dt.date(2025, 1, 1), 29, {"q": "q"}).collect()[0].q
+            assert total == 7 + 11
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
