@@ -74,3 +74,13 @@ def test_partitioned_writes_give_each_partition_few_files(spark):
     assert len(folders) == 4
     assert all(len(list(f.glob("*.parquet"))) <= 2 for f in folders)
     assert spark.read.parquet(path).count() == 4000
+
+
+@pytest.mark.parametrize("job", [order_jobs.sequence_key, order_jobs.product_sales_rank, member_marts.order_center,
+                                 quality_jobs.dq_not_null], ids=lambda j: j.__name__)
+def test_only_aggregates_reach_a_single_task(spark, sf001, job):
+    df = job(spark, sf001)
+    df.collect()
+    lines = plan_text(df).split("Initial Plan")[0].splitlines()
+    fed = [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert fed and all("HashAggregate" in line for line in fed)
