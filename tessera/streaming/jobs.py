@@ -37,7 +37,7 @@ def member_latest_state(spark: SparkSession, source: str, target: str, checkpoin
     cols = ["user_id", "action_id", "action_type", "action_time", "product_id", "amount"]
     stream_upsert(spark, source, ACTION_SCHEMA, target, checkpoint, ["user_id"], ["action_time", "action_id"],
                   columns=cols, **opts)
-    return read_state(spark, target).select(*cols)
+    return read_state(spark, target, ["user_id"], ["action_time", "action_id"]).select(*cols)
 
 
 def actions_feed(spark: SparkSession, source: str, target: str, checkpoint: str, **opts) -> DataFrame:
@@ -59,5 +59,5 @@ def contract_metrics_current(spark: SparkSession, source: str, target: str, chec
             "update_time"]
     stream_upsert(spark, source, METRIC_SCHEMA, target, checkpoint, SUBMISSION_KEY, ["update_time", "metric_id"],
                   columns=cols, where=is_live(), **opts)
-    return read_state(spark, target).select(*cols)
+    return read_state(spark, target, SUBMISSION_KEY, ["update_time", "metric_id"]).select(*cols)
 

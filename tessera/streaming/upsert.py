@@ -1,4 +1,11 @@
-"""Continuous upsert of the newest row per key into a stored current-state table."""
+"""Continuous upsert of the newest row per key into a stored current-state table.
+
+The table is kept merge-on-read: each micro-batch appends only its own newest
+row per key as one folder, so a batch costs in proportion to the batch, not to
+the stored state.  Readers take the newest row per key across the folders, and
+every few batches a compaction folds them into one snapshot, which bounds what
+readers have to merge.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.loads.writers import delete_own_folder, path_exists
+from tessera.loads.writers import delete_own_folder
 
-BUCKET = "_bucket"
+PART = "_part"
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,39 +28,44 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def read_state(spark: SparkSession, target: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The current state: the newest stored row per key across the snapshot and the batch folders."""
+    return newest_per_key(spark.read.parquet(target).drop(PART), keys, order)
 
 
-def merge_newest(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str], order: Sequence[str],
-                 buckets: int) -> None:
-    """Merge one batch into the stored table: per key the newest row wins, stored rows included.
+def compact(spark: SparkSession, target: str, keys: Sequence[str], order: Sequence[str], label: int) -> None:
+    """Fold every folder of the table into one snapshot folder, through a stage.
 
-    The table is partitioned by a hash bucket of the key, and only buckets the
-    batch touches are read and rewritten (dynamic partition overwrite through a
-    stage).  Replaying a batch gives the same result, so at-least-once
-    delivery of foreachBatch is enough.
+    The stage is written from the current state and then replaces the whole
+    table, so readers afterwards scan one folder with one row per key.
     """
-    fresh = newest_per_key(batch, keys, order).withColumn(BUCKET, _bucket(keys, buckets))
-    if path_exists(spark, target):
-        stored = spark.read.schema(fresh.schema).parquet(target)
-        touched = fresh.select(BUCKET).distinct()
-        old = stored.join(touched, BUCKET, "left_semi")
-        merged = newest_per_key(old.unionByName(fresh).drop(BUCKET), keys, order).withColumn(BUCKET, _bucket(keys, buckets))
-    else:
-        merged = fresh
+    current = read_state(spark, target, keys, order)
     stage = f"{target}__stage_{uuid.uuid4().hex[:12]}"
-    # Rebalanced by bucket, each bucket is written as one or a few files
-    # instead of one per task; adaptive execution splits an oversized bucket.
-    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-    (spark.read.schema(fresh.schema).parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
+    current.write.mode("overwrite").parquet(stage)
+    (spark.read.parquet(stage).withColumn(PART, F.lit(label)).write.mode("overwrite")
+     .partitionBy(PART).parquet(target))
     delete_own_folder(spark, stage)
 
 
+def merge_newest(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, keys: Sequence[str],
+                 order: Sequence[str], compact_every: int = 8) -> None:
+    """Add one batch to the stored table: its newest row per key goes to the batch's own folder.
+
+    The folder is written with overwrite, so a replayed batch replaces its
+    earlier attempt; since readers keep the newest row per key, adding the same
+    rows again never changes the state, which is why at-least-once delivery of
+    foreachBatch is enough.  Batch folders carry even labels (2 x batch id) and
+    snapshots odd ones, so a replay after a compaction never overwrites the
+    snapshot.
+    """
+    newest_per_key(batch, keys, order).write.mode("overwrite").parquet(f"{target}/{PART}={2 * batch_id}")
+    if (batch_id + 1) % compact_every == 0:
+        compact(spark, target, keys, order, 2 * batch_id + 1)
+
+
 def stream_upsert(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
                   keys: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None,
-                  where: Column | None = None, buckets: int = 16, max_files_per_trigger: int | None = None,
+                  where: Column | None = None, compact_every: int = 8, max_files_per_trigger: int | None = None,
                   file_glob: str | None = None) -> None:
     """Read arriving Parquet files and keep ``target`` holding the newest row per key.
 
@@ -72,12 +84,8 @@ def stream_upsert(spark: SparkSession, source: str, schema: T.StructType, target
         stream = stream.select(*columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_newest(batch.sparkSession, batch, target, keys, order, buckets)
+        merge_newest(batch.sparkSession, batch, batch_id, target, keys, order, compact_every)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-
-
-def read_state(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET)

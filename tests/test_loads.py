@@ -152,3 +152,28 @@ def test_retention_keeps_rows_from_the_cutoff_and_drops_expired_days(spark):
     assert got == [i for i, ts in rows if ts >= cutoff]
     days = sorted(p.name for p in Path(path).glob("day=*"))
     assert days[0] == "day=2024-12-13" and len(days) == len({ts.date() for _, ts in rows if ts >= cutoff})
+
+
+def test_streamed_state_survives_compaction_and_replays(spark):
+    import random
+
+    from tessera.streaming.upsert import merge_newest, read_state
+
+    rnd = random.Random(4)
+    schema = "k bigint, t int, v string"
+    batches = [[(rnd.choice([1, 2, 3, 4, None]), rnd.randint(0, 50), f"b{b}r{i}") for i in range(20)]
+               for b in range(7)]
+    batches[5] += [(1, -1, "older than anything stored")]
+    target = workspace_path(spark, "state")
+    for b, rows in enumerate(batches):
+        merge_newest(spark, spark.createDataFrame(rows, schema), b, target, ["k"], ["t", "v"], compact_every=2)
+        if b == 3:
+            # a replay of the batch that just compacted the table must not lose the snapshot
+            merge_newest(spark, spark.createDataFrame(rows, schema), b, target, ["k"], ["t", "v"], compact_every=2)
+    best = {}
+    for rows in batches:
+        for k, t, v in rows:
+            if k not in best or (t, v) > best[k]:
+                best[k] = (t, v)
+    got = {r.k: (r.t, r.v) for r in read_state(spark, target, ["k"], ["t", "v"]).collect()}
+    assert got == best
