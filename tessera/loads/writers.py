@@ -64,21 +64,17 @@ def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def load_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Replace every row of the target."""
     if partition_by:
-        df = _clustered(df, partition_by)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        _clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def load_append(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Add rows; a rerun adds them again."""
     if partition_by:
-        df = _clustered(df, partition_by)
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        _clustered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def _replace_via_stage(spark: SparkSession, next_state: DataFrame, path: str,
