@@ -186,3 +186,21 @@ def test_timestamp_literals_keep_their_wall_clock_in_any_session_zone(spark):
             assert total == 7 + 11
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_masks_match_their_rules_on_odd_values(spark):
+    from tessera.functions.columns import mask_email, mask_id_no, mask_phone
+
+    # made-up contact data for the test, including malformed values
+    rows = [("13812345678", "Zhang.San@Example.com", "11010519491231002X"), ("+86 13912345678", "a@b@c.cn", "1234"),
+            ("12", "no-at-sign", "中文身份证号码十八位数字一二三四五"), (None, None, None), ("", "", "")]
+    df = spark.createDataFrame(rows, "phone string, email string, id_no string")
+    got = [tuple(r) for r in df.select(mask_phone("phone"), mask_email("email"), mask_id_no("id_no")).collect()]
+
+    def brute(phone, email, id_no):
+        p = None if phone is None else phone[:3] + "****" + phone[-4:] if phone else "****"
+        e = None if email is None else email[:2] + "***@" + (email.rsplit("@", 1)[1] if "@" in email else "")
+        i = None if id_no is None else id_no[:4] + "*" * 10 + id_no[-4:] if id_no else "*" * 10
+        return p, e, i
+
+    assert got == [brute(*r) for r in rows]
