@@ -204,3 +204,31 @@ def test_masks_match_their_rules_on_odd_values(spark):
         return p, e, i
 
     assert got == [brute(*r) for r in rows]
+
+
+def test_column_rules_on_edge_values(spark):
+    from tessera.functions.columns import age_years, decode, derive_delete_flag, digits_to_long, safe_ratio
+
+    flags = [("N", "N"), ("N", "Y"), ("n", "N"), (" N", "N"), (None, "N"), ("N", None), ("Y", "Y")]
+    df = spark.createDataFrame(flags, "h string, l string")
+    got = [r.f for r in df.select(derive_delete_flag("h", "l").alias("f")).collect()]
+    assert got == ["N" if h == "N" and l == "N" else "Y" for h, l in flags]
+
+    codes = spark.createDataFrame([("1",), ("2",), ("0",), (None,), ("M",)], "g string")
+    labels = [r.x for r in codes.select(decode("g", {"1": "male", "2": "female"}, "unknown").alias("x")).collect()]
+    assert labels == ["male", "female", "unknown", "unknown", "unknown"]
+
+    texts = [("00123",), (" 42 ",), ("U12",), ("",), (None,), ("99999999999999999999",), ("1.5",), ("-3",)]
+    nums = [r.n for r in spark.createDataFrame(texts, "t string").select(digits_to_long("t").alias("n")).collect()]
+    assert nums == [123, 42, None, None, None, None, None, None]
+
+    as_of = dt.date(2025, 1, 1)
+    births = [(dt.date(2000, 1, 1),), (dt.date(2000, 1, 2),), (dt.date(2024, 2, 29),), (dt.date(1900, 1, 1),), (None,)]
+    ages = [r.a for r in spark.createDataFrame(births, "b date").select(age_years("b", as_of).alias("a")).collect()]
+    assert ages == [25, 24, 0, 125, None]
+
+    from decimal import Decimal as D
+    pairs = spark.createDataFrame([(D(1), D(3)), (D(2), D(0)), (D(5), None), (None, D(4))],
+                                  "n decimal(18,2), d decimal(18,2)")
+    ratios = [r.x for r in pairs.select(safe_ratio("n", "d", 4).alias("x")).collect()]
+    assert [None if x is None else float(x) for x in ratios] == [0.3333, None, None, None]
