@@ -232,3 +232,58 @@ def test_column_rules_on_edge_values(spark):
                                   "n decimal(18,2), d decimal(18,2)")
     ratios = [r.x for r in pairs.select(safe_ratio("n", "d", 4).alias("x")).collect()]
     assert [None if x is None else float(x) for x in ratios] == [0.3333, None, None, None]
+
+
+def test_aggregates_and_set_operators_match_brute_force(spark):
+    from collections import Counter
+
+    from tessera.operators.aggregates import most_frequent, ordered_concat, pivot_measures, tier
+    from tessera.operators.sets import changed_keys, diff_frozen_columns, union_priority
+
+    rnd = random.Random(21)
+    rows = [(rnd.choice([1, 2, 3, None]), rnd.choice(["A", "R", "r", None]), rnd.choice([1, 2, None]))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "k bigint, code string, v int")
+
+    piv = {r.k: (r.a, r.r) for r in pivot_measures(df, ["k"], "code", {"a": ("A", "v"), "r": ("R", "v")}).collect()}
+    want = {}
+    for k, c, v in rows:
+        a, r = want.get(k, (0, 0))
+        want[k] = (a + ((v or 0) if c == "A" else 0), r + ((v or 0) if c == "R" else 0))
+    assert piv == want
+
+    cat = {r.k: (r.values, r.n) for r in ordered_concat(df, ["k"], "code", ",", count_name="n").collect()}
+    vals = {}
+    for k, c, _ in rows:
+        if c is not None:
+            vals.setdefault(k, set()).add(c)
+    assert cat == {k: (",".join(sorted(s)), len(s)) for k, s in vals.items()}
+
+    fav = {r.k: r.fav for r in most_frequent(df.where("code IS NOT NULL"), ["k"], "code", "fav").collect()}
+    for k, s in vals.items():
+        counts = Counter(c for kk, c, _ in rows if kk == k and c is not None)
+        assert fav[k] == min(counts, key=lambda c: (-counts[c], c))
+
+    graded = [r.t for r in spark.createDataFrame([(0,), (99,), (100,), (1000,), (None,)], "x int")
+              .select(tier("x", [("gold", 1000), ("silver", 100)], "bronze").alias("t")).collect()]
+    assert graded == ["bronze", "bronze", "silver", "gold", "bronze"]
+
+    first = spark.createDataFrame([(1, "a"), (1, "a2"), (None, "n1")], "k bigint, s string")
+    second = spark.createDataFrame([(1, "b"), (2, "b"), (2, "b2"), (None, "n2")], "k bigint, s string")
+    got = sorted(map(tuple, union_priority([first, second], ["k"]).collect()), key=str)
+    assert got == sorted([(1, "a"), (1, "a2"), (None, "n1"), (2, "b"), (2, "b2"), (None, "n2")], key=str)
+
+    t0 = dt.datetime(2024, 12, 1)
+    orders = spark.createDataFrame([(1, t0), (2, t0 - dt.timedelta(seconds=1)), (None, t0)], "id bigint, ts timestamp_ntz")
+    # id 5 falls exactly on the window's end, which the half-open window excludes
+    lines = spark.createDataFrame([(1, t0), (3, t0 + dt.timedelta(days=31)), (4, t0 + dt.timedelta(days=29)),
+                                   (5, t0 + dt.timedelta(days=30))], "id bigint, ts timestamp_ntz")
+    keys = changed_keys({"orders": orders, "lines": lines}, "id", "ts", t0, dt.datetime(2024, 12, 31), "drivers")
+    assert {r.id: r.drivers for r in keys.collect()} == {1: 2, 4: 1}
+
+    old = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "id bigint, c string")
+    same = diff_frozen_columns(old, old.select("id", "c"), ["id", "c"], sample_key="id").collect()[0]
+    assert (same.only_old, same.only_new, same.dup_new, same.samples) == (0, 0, 0, "")
+    new = spark.createDataFrame([(1, "x"), (2, "Y"), (3, "z"), (3, "z")], "id bigint, c string")
+    d = diff_frozen_columns(old, new, ["id", "c"], sample_key="id").collect()[0]
+    assert (d.only_old, d.only_new, d.dup_new, d.samples) == (1, 1, 1, "2")
