@@ -287,3 +287,18 @@ def test_aggregates_and_set_operators_match_brute_force(spark):
     new = spark.createDataFrame([(1, "x"), (2, "Y"), (3, "z"), (3, "z")], "id bigint, c string")
     d = diff_frozen_columns(old, new, ["id", "c"], sample_key="id").collect()[0]
     assert (d.only_old, d.only_new, d.dup_new, d.samples) == (1, 1, 1, "2")
+
+
+def test_row_number_per_group_with_a_group_holding_a_third_of_the_rows(spark):
+    from tessera.operators.ranking import row_number_per_group
+
+    rnd = random.Random(8)
+    data = [(i, "hot" if i % 3 == 0 else rnd.choice(["a", "b", None]), rnd.randint(0, 30)) for i in range(3000)]
+    df = spark.createDataFrame(data, "id bigint, g string, v int").repartition(6)
+    got = {r.id: r.rn for r in row_number_per_group(df, ["g"], [F.col("v").desc(), F.col("id").asc()], "rn",
+                                                     num_partitions=5).collect()}
+    want = {}
+    for g in {g for _, g, _ in data}:
+        members = sorted((t for t in data if t[1] == g), key=lambda t: (-t[2], t[0]))
+        want.update({t[0]: i + 1 for i, t in enumerate(members)})
+    assert got == want
