@@ -33,7 +33,7 @@ def read_state(spark: SparkSession, target: str, keys: Sequence[str], order: Seq
     return newest_per_key(spark.read.parquet(target).drop(PART), keys, order)
 
 
-def compact(spark: SparkSession, target: str, keys: Sequence[str], order: Sequence[str], label: int) -> None:
+def compact(spark: SparkSession, target: str, keys: Sequence[str], order: Sequence[str], label: str) -> None:
     """Fold every folder of the table into one snapshot folder, through a stage.
 
     The stage is written from the current state and then replaces the whole
@@ -49,18 +49,18 @@ def compact(spark: SparkSession, target: str, keys: Sequence[str], order: Sequen
 
 def merge_newest(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, keys: Sequence[str],
                  order: Sequence[str], compact_every: int = 8) -> None:
-    """Add one batch to the stored table: its newest row per key goes to the batch's own folder.
-
-    The folder is written with overwrite, so a replayed batch replaces its
-    earlier attempt; since readers keep the newest row per key, adding the same
-    rows again never changes the state, which is why at-least-once delivery of
-    foreachBatch is enough.  Batch folders carry even labels (2 x batch id) and
-    snapshots odd ones, so a replay after a compaction never overwrites the
-    snapshot.
+    """Add one batch to the stored table: its newest row per key goes to a folder of its own.
+
+    Every attempt writes a new folder.  Readers keep the newest row per key,
+    so a replayed batch that adds the same rows again never changes the state,
+    which is why at-least-once delivery of foreachBatch is enough; and a
+    stream restarted with a fresh checkpoint, whose batch ids start again at
+    0, never overwrites folders of the run before it.
     """
-    newest_per_key(batch, keys, order).write.mode("overwrite").parquet(f"{target}/{PART}={2 * batch_id}")
+    tag = uuid.uuid4().hex[:8]
+    newest_per_key(batch, keys, order).write.mode("overwrite").parquet(f"{target}/{PART}=b{batch_id}-{tag}")
     if (batch_id + 1) % compact_every == 0:
-        compact(spark, target, keys, order, 2 * batch_id + 1)
+        compact(spark, target, keys, order, f"s{batch_id}-{tag}")
 
 
 def stream_upsert(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,

@@ -177,3 +177,13 @@ def test_streamed_state_survives_compaction_and_replays(spark):
                 best[k] = (t, v)
     got = {r.k: (r.t, r.v) for r in read_state(spark, target, ["k"], ["t", "v"]).collect()}
     assert got == best
+
+    # a run with a fresh checkpoint numbers its batches from 0 again and must keep the rows of the run
+    # before it, even when that run stopped before its first compaction
+    fresh_target = workspace_path(spark, "state")
+    run_a = [(1, 5, "a"), (2, 5, "a")]
+    run_b = [(2, 1, "older than stored"), (3, 1, "b")]
+    for rows in (run_a, run_b):
+        merge_newest(spark, spark.createDataFrame(rows, schema), 0, fresh_target, ["k"], ["t", "v"])
+    got = {r.k: (r.t, r.v) for r in read_state(spark, fresh_target, ["k"], ["t", "v"]).collect()}
+    assert got == {1: (5, "a"), 2: (5, "a"), 3: (1, "b")}
