@@ -13,7 +13,8 @@ LAZY_JOBS = [trade_marts.trade_wide, trade_marts.after_sale_wide, trade_marts.ca
              member_marts.product_center, member_marts.user_center, member_marts.user_profile,
              member_marts.user_behavior_union, contract_jobs.contract_metrics_latest, order_jobs.header_line_join,
              order_jobs.sample_key_values, quality_jobs.dq_not_null, quality_jobs.profile_skew,
-             quality_jobs.dq_join_fanout, action_jobs.approx_daily_active_members]
+             quality_jobs.dq_join_fanout, action_jobs.approx_daily_active_members, contract_jobs.outer_join_compare,
+             order_jobs.cast_key_join]
 
 
 def plan_text(df) -> str:
