@@ -24,32 +24,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from tessera.llm.text import SpanHash, signed, slices, sliding_min
+from tessera.llm.text import TEXT_KEY, SpanHash, keyed_texts, signed, slices, sliding_min
 from tessera.runtime import workspace_path
 from tessera.sources.tables import read_table
 
 LENGTH = 200
 SEED = 100
 
-_KEY = ["doc", "version"]
 _ENTRY = "doc bigint, version int, start int, stretches int, head bigint, run bigint"
 _POSITION = np.uint64(0xFFFFFF)
 
 
-def _documents(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per document: its key, its text as bytes and its id.
-
-    ``version`` hashes the text, which keeps rows apart that share an id.
-    """
-    whole = isinstance(documents.schema[id_col].dataType, IntegralType)
-    key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)) if whole else F.xxhash64(id_col)
-    body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    return documents.select(key.alias("doc"), F.hash(F.col(id_col).isNull(), body).alias("version"),
-                            body.alias("body"), F.col(id_col).alias("id"))
-
-
 def _anchors(batches: Iterable[pa.RecordBatch], length: int, seed: int) -> Iterator[pa.RecordBatch]:
     """One entry per run: its first stretch, the number of stretches, and the two hashes."""
     for rows, data, offsets in slices(batches, "body"):
@@ -149,19 +135,19 @@ class SuffixIndex:
                  .where("n > 1 and meets_new").select("head", "mixed"))
         shared = self._write(entries.drop("new").join(heads, "head"), "shared")
         runs = (shared.where("mixed").groupBy("head", "run")
-                .agg(F.count("*").alias("n"), F.min(F.struct(*_KEY, "start", "stretches")).alias("one")))
-        whole = shared.where("not mixed").select(*_KEY, "start", "stretches").union(
+                .agg(F.count("*").alias("n"), F.min(F.struct(*TEXT_KEY, "start", "stretches")).alias("one")))
+        whole = shared.where("not mixed").select(*TEXT_KEY, "start", "stretches").union(
             shared.where("mixed").join(runs.where("n > 1").select("head", "run"), ["head", "run"])
-            .select(*_KEY, "start", "stretches"))
+            .select(*TEXT_KEY, "start", "stretches"))
         return whole, runs.select("one.*")
 
     def settle(self, documents: DataFrame, runs: DataFrame) -> DataFrame:
         """Starts of all stretches of the given runs that occur at two places or more."""
-        listed = runs.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "stretches")).alias("runs"))
-        stretches = documents.join(listed, _KEY).mapInArrow(
+        listed = runs.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "stretches")).alias("runs"))
+        stretches = documents.join(listed, TEXT_KEY).mapInArrow(
             partial(_stretch_hashes, length=self.length), "doc bigint, version int, start int, stretch bigint")
         twice = stretches.groupBy("stretch").agg(F.count("*").alias("n")).where("n > 1").select("stretch")
-        return stretches.join(twice, "stretch").select(*_KEY, "start")
+        return stretches.join(twice, "stretch").select(*TEXT_KEY, "start")
 
 
 def _cut(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -206,18 +192,18 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     kept as they are, NULL as no bytes.  Every row is a document of its own: a repeated row repeats
     its text, whatever its id.  Other columns play no part.
     """
-    texts = _documents(documents, id_col, text_col)
+    texts = keyed_texts(documents, id_col, text_col)
     index = SuffixIndex(documents.sparkSession, length, seed)
     part = F.pmod(F.xxhash64("doc", "version"), F.lit(batches))
     whole, edges = zip(*(index.add(texts.where(part == i)) for i in range(batches)))
-    runs = (reduce(DataFrame.union, whole).groupBy(*_KEY)
+    runs = (reduce(DataFrame.union, whole).groupBy(*TEXT_KEY)
             .agg(F.collect_list("start").alias("run_starts"), F.collect_list("stretches").alias("run_stretches")))
-    single = (index.settle(texts, reduce(DataFrame.union, edges)).groupBy(*_KEY)
+    single = (index.settle(texts, reduce(DataFrame.union, edges)).groupBy(*TEXT_KEY)
               .agg(F.collect_list("start").alias("starts")))
-    spans = runs.join(single, _KEY, "full")
+    spans = runs.join(single, TEXT_KEY, "full")
     kind = documents.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, kept binary, removed array<struct<`start`:bigint,`end`:bigint>>"
-    return (texts.join(spans, _KEY, "left").mapInArrow(partial(_cut, length=length), schema)
+    return (texts.join(spans, TEXT_KEY, "left").mapInArrow(partial(_cut, length=length), schema)
             .withColumnRenamed("id", id_col))
 
 

@@ -12,14 +12,30 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 SLICE_BYTES = 4_000_000
+TEXT_KEY = ["doc", "version"]
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
 
+def keyed_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per document: its key, its text as bytes and its id.
+
+    ``version`` hashes the text, which keeps rows apart that share an id.
+    """
+    whole = isinstance(documents.schema[id_col].dataType, IntegralType)
+    key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)) if whole else F.xxhash64(id_col)
+    body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    return documents.select(key.alias("doc"), F.hash(F.col(id_col).isNull(), body).alias("version"),
+                            body.alias("body"), F.col(id_col).alias("id"))
+
+
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column and the offsets of its rows; NULL is empty."""
     column = column.fill_null(b"" if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type) else "")
