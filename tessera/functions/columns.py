@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 import datetime as dt
 from collections.abc import Mapping
 
@@ -115,17 +116,27 @@ def digits_to_long(c, trim: bool = True) -> Column:
     return F.when(v.rlike(r"^[0-9]+\z"), v.try_cast("bigint"))
 
 
+def divide_half_up(num: Column, den: Column, scale: int) -> Column:
+    """num / den rounded half up once; NULL when den is 0.
+
+    A decimal quotient is itself rounded, which can lift it to a half that a second rounding lifts
+    again.  Such a result is recognised by multiplying back, and taken one step down.
+    """
+    step = Decimal(1).scaleb(-scale)
+    size = F.round(F.try_divide(F.abs(num), F.abs(den)), scale)
+    above = (size - F.lit(step / 2)).try_cast(f"decimal(18,{scale + 1})") * F.abs(den) > F.abs(num)
+    size = F.when(above, size - F.lit(step)).otherwise(size)
+    return F.when((num < 0) != (den < 0), -size).otherwise(size)
+
+
 def safe_ratio(num, den, scale: int, on_zero=None) -> Column:
     """num / den rounded half up to ``scale`` decimals; ``on_zero`` (default NULL) when den is 0 or NULL."""
-    ratio = F.round(F.try_divide(col(num), col(den)), scale)
-    return F.when(F.coalesce(col(den), F.lit(0)) == 0, F.lit(on_zero)).otherwise(ratio)
+    return F.when(F.coalesce(col(den), F.lit(0)) == 0, F.lit(on_zero)).otherwise(divide_half_up(col(num), col(den), scale))
 
 
 def rate(num, den, scale: int = 4) -> Column:
     """num / den as decimal rounded half up; NULL when den is 0."""
-    return F.when(col(den) == 0, F.lit(None)).otherwise(
-        F.round(col(num).cast("decimal(38,10)") / col(den).cast("decimal(38,10)"), scale)
-    ).cast(f"decimal(10,{scale})")
+    return divide_half_up(col(num), col(den), scale).cast(f"decimal(10,{scale})")
 
 
 def age_years(birth, as_of: dt.date) -> Column:

@@ -22,10 +22,11 @@ def evolve_add_column(spark: SparkSession, table: str, additions: Mapping[str, s
 
 
 def require_frozen(old: DataFrame, new: DataFrame, frozen: Sequence[str], key: str) -> DataFrame:
-    """Two-way difference on ``frozen``; raises unless nothing was lost, added or repeated."""
-    d = diff_frozen_columns(old, new, frozen, sample_key=key).first()
-    if d["only_old"] or d["only_new"] or d["dup_new"]:
-        raise FrozenColumnsChanged(f"frozen columns changed: {d.asDict()}")
+    """Raise unless every combination of the ``frozen`` columns occurs as often as before."""
+    both = old.select(*frozen, F.lit(1).alias("_side")).unionByName(new.select(*frozen, F.lit(-1).alias("_side")))
+    if not both.groupBy(*frozen).agg(F.sum("_side").alias("_more")).where(F.col("_more") != 0).isEmpty():
+        found = diff_frozen_columns(old, new, frozen, sample_key=key).first().asDict()
+        raise FrozenColumnsChanged(f"frozen columns changed: {found}")
     return old
 
 

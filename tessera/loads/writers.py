@@ -93,24 +93,51 @@ def _replace_via_stage(spark: SparkSession, next_state: DataFrame, path: str,
     delete_own_folder(spark, stage)
 
 
+def _same_partition(columns: Sequence[str], left: str = "l", right: str = "r") -> list[Column]:
+    """Join condition on partition columns in which NULL is a partition of its own."""
+    return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
+
+
+def _folders(rows: DataFrame) -> list[str]:
+    """The folders that hold ``rows``, which were read from files: one per partition."""
+    jvm = rows.sparkSession._jvm
+    found = rows.select(F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("folder")).distinct().collect()
+    return [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r.folder)).toString() for r in found]
+
+
+def _clear(spark: SparkSession, folders: Sequence[str], schema: T.StructType, partition_by: Sequence[str]) -> None:
+    """Write an empty table over each folder: dynamic overwrite leaves a partition alone that gets no rows."""
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_by]))
+    for folder in folders:
+        empty.write.mode("overwrite").parquet(folder)
+
+
 def load_replace_partition(df: DataFrame, path: str, spec: Mapping[str, object]) -> None:
     """Clear the named partition and insert ``df`` into it; empty input still clears it.
 
-    Rows whose partition columns disagree with the spec are refused.  Only the
-    partition's folder is written, so other partitions are never touched.
+    Rows whose partition columns disagree with the spec are refused.  The rows are staged first, so
+    they may come from the partition itself.  Other partitions are never touched.
     """
-    cols = [c for c in spec if c in df.columns]
-    if cols and not df.isEmpty():
-        bad = df.where(~F.coalesce(F.expr(" AND ".join(f"`{c}` <=> {_sql_lit(spec[c])}" for c in cols)),
-                                   F.lit(False))).limit(1).count()
-        if bad:
-            raise LoadRefused(f"rows outside partition {dict(spec)}")
-    sub = "/".join(f"{k}={v}" for k, v in spec.items())
-    df.drop(*spec.keys()).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{sub}")
-
-
-def _sql_lit(v) -> str:
-    return f"'{v}'" if isinstance(v, str) else str(v)
+    spark, keys = df.sparkSession, list(spec)
+    inside = F.lit(True)
+    for c in keys:
+        if c in df.columns:
+            inside = inside & F.col(c).eqNullSafe(F.lit(spec[c]))
+    if not df.where(~inside).isEmpty():
+        raise LoadRefused(f"rows outside partition {dict(spec)}")
+    stage = _stage_path(path)
+    df.drop(*keys).write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    if staged.isEmpty() and path_exists(spark, path):
+        old = spark.read.parquet(path)
+        for c in keys:
+            old = old.where(F.col(c).eqNullSafe(F.lit(spec[c])))
+        _clear(spark, _folders(old), old.schema, keys)
+    else:
+        values = {c: F.lit(v).cast("string") if v is None else F.lit(v) for c, v in spec.items()}
+        (staged.withColumns(values).write.mode("overwrite").partitionBy(*keys)
+         .option("partitionOverwriteMode", "dynamic").parquet(path))
+    delete_own_folder(spark, stage)
 
 
 def load_delete_insert(spark: SparkSession, path: str, where: Column, df: DataFrame,
@@ -196,9 +223,19 @@ def load_upsert(spark: SparkSession, path: str, df: DataFrame, keys: Sequence[st
         touched = (df.select(*partition_by)
                    .unionByName(old.join(df.select(*keys), list(keys), "left_semi").select(*partition_by))
                    .distinct())
-        old = old.join(touched, list(partition_by), "left_semi")
-        nxt = merge_next_state(old, df, keys, preserve, True, on_insert, on_update)
-        _replace_via_stage(spark, nxt, path, partition_by, dynamic=True)
+        within = old.alias("l").join(touched.alias("r"), _same_partition(partition_by), "left_semi")
+        nxt = merge_next_state(within, df, keys, preserve, True, on_insert, on_update)
+        stage = _stage_path(path)
+        load_overwrite(nxt, stage, partition_by)
+        staged = spark.read.schema(nxt.schema).parquet(stage)
+        filled = staged.select(*partition_by).distinct()
+        emptied = touched.alias("l").join(filled.alias("r"), _same_partition(partition_by), "left_anti")
+        folders = _folders(old.select("*", "_metadata").alias("l").join(
+            emptied.alias("r"), _same_partition(partition_by), "left_semi"))
+        (staged.select(*nxt.columns).write.mode("overwrite").partitionBy(*partition_by)
+         .option("partitionOverwriteMode", "dynamic").parquet(path))
+        _clear(spark, folders, old.schema, partition_by)
+        delete_own_folder(spark, stage)
     else:
         nxt = merge_next_state(old, df, keys, preserve, True, on_insert, on_update)
         _replace_via_stage(spark, nxt, path)

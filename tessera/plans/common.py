@@ -43,7 +43,7 @@ def require_pass(report: DataFrame, what: str) -> None:
     """Raise when a check report (check or rule, value, level) has a FAIL row."""
     from pyspark.sql import functions as F
 
-    failed = report.where(F.col("level") == "FAIL").limit(5).collect()
+    failed = report.where(F.col("level") == "FAIL").collect()
     if failed:
         raise LoadCheckFailed(f"{what}: " + "; ".join(str(r.asDict()) for r in failed))
 

@@ -68,7 +68,7 @@ def run_rules(spark: SparkSession, base: str, requests: Sequence[RunRequest], wo
         try:
             row["rows_in"], row["rows_out"] = RULES[req.rule](spark, base, f"{workspace}/{req.rule}", req.run, req.mode)
         except Exception as exc:
-            row.update(status="failed", message=str(exc)[:500])
+            row.update(status="failed", message=str(exc))
         spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(log)
         if row["status"] != "ok":
             break

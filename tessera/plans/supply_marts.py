@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import is_live
+from tessera.functions.columns import is_live, safe_ratio
 from tessera.operators.aggregates import trailing_sum
 from tessera.plans.common import Sources
 from tessera.runtime import RunParams
@@ -49,8 +49,7 @@ def latest_stock(inventory: DataFrame) -> DataFrame:
 
 def stock_days(available: Column, sales_qty: Column) -> Column:
     """Days the free stock lasts: available / 30-day sales, 2 decimals half up; NULL without sales."""
-    ratio = F.round(available.cast("decimal(38,10)") / sales_qty.cast("decimal(38,10)"), 2)
-    return F.when(F.coalesce(sales_qty, F.lit(0)) == 0, F.lit(None)).otherwise(ratio).cast("decimal(18,2)")
+    return safe_ratio(available, sales_qty, 2).cast("decimal(18,2)")
 
 
 def stock_with_sales(inventory: DataFrame, sales: DataFrame) -> DataFrame:

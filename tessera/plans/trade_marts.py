@@ -36,9 +36,10 @@ def build_order_summary(orders: DataFrame, lines: DataFrame, run: RunParams) ->
 
 def order_summary(spark: SparkSession, base: str, run: RunParams = RunParams(),
                   target: str | None = None) -> DataFrame:
-    """Stage live orders and lines, build the summary, replace the target, then check it.
+    """Stage live orders and lines, build the summary, check it, then replace the target.
 
-    The key must be unique and no audit column NULL; a failing check raises.
+    The key must be unique and no audit column NULL; a failing check raises and leaves the target
+    as it was.
     """
     target = target or workspace_path(spark, "order_summary")
     src = Sources(spark, base)
@@ -46,10 +47,10 @@ def order_summary(spark: SparkSession, base: str, run: RunParams = RunParams(),
                         target + "__stage_orders")
     live_lines = stage(filter_live_rows(src.order_lines).select("order_id", "line_amt", "del_flag"),
                        target + "__stage_lines")
-    load_overwrite(build_order_summary(live_orders, live_lines, run), target)
-    result = spark.read.parquet(target)
+    result = stage(build_order_summary(live_orders, live_lines, run), target + "__stage")
     require_pass(after_load_report(result, ["order_id"], AUDIT), "order_summary")
-    return result
+    load_overwrite(result, target)
+    return spark.read.parquet(target)
 
 
 def build_payment_totals(payments: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def first_copy(batch: DataFrame, key: str, ts: str) -> DataFrame:
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def append_new_keys(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, key: str, ts: str,
+def append_new_keys(spark: SparkSession, batch: DataFrame, batch_id: int | str, target: str, key: str, ts: str,
                     delay: dt.timedelta) -> None:
     """Append the batch's first copies whose key was not stored by an earlier batch.
 
@@ -37,7 +37,7 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, batch_id: int, target
         lo = batch.agg(F.min(ts)).first()[0]
         if lo is not None:
             stored = (spark.read.parquet(target)
-                      .where((F.col(BATCH) != batch_id) & (F.col(ts) >= ntz(lo - delay)))
+                      .where((F.col(BATCH).cast("string") != str(batch_id)) & (F.col(ts) >= ntz(lo - delay)))
                       .select(key))
             fresh = fresh.join(stored, key, "left_anti")
     fresh.select(*cols).write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
@@ -54,7 +54,9 @@ def stream_append_dedup(spark: SparkSession, source: str, schema: T.StructType,
         reader = reader.option("pathGlobFilter", file_glob)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_new_keys(batch.sparkSession, batch, batch_id, target, key, ts, delay)
+        # The id that Spark keeps in the checkpoint tells a replayed batch from one of another run.
+        run = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        append_new_keys(batch.sparkSession, batch, f"{run}-{batch_id}", target, key, ts, delay)
 
     q = (reader.parquet(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
