@@ -7,8 +7,8 @@ it, the place of its smallest ``seed``-byte hash.  Equal stretches choose the sa
 meet in the index.
 
 ``SuffixIndex`` keeps the anchored suffixes of every batch as a table sorted by suffix head.  A new
-batch is scanned against all earlier levels for heads that meet, and levels of equal size are then
-merged, so a corpus that arrives in n batches is rewritten about log2(n) times.
+batch is scanned against all earlier levels for heads that meet, and levels of equal size are merged before
+the next one comes, so a corpus that arrives in n batches is rewritten about log2(n) times.
 
 Neighbouring stretches with the same anchor form a run.  Where a whole run is equal elsewhere, as
 in the inside of a copied passage, it is settled by one hash.  Where only its head is, as at both
@@ -17,6 +17,7 @@ ends of a passage, the run's stretches are compared one by one (``settle``).
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
@@ -93,6 +94,15 @@ def _stretch_hashes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[
              signed(SpanHash(data).spans(at, at + length))], ["doc", "version", "start", "stretch"])
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so when the driver collects garbage, which an idle driver rarely does by itself.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 class SuffixIndex:
     """Levels of anchored suffixes; ``add`` returns what a new batch repeats."""
 
@@ -104,9 +114,9 @@ class SuffixIndex:
         self.levels: list[tuple[int, DataFrame]] = []
         self._steps = 0
 
-    def _write(self, table: DataFrame, name: str) -> DataFrame:
+    def write(self, table: DataFrame, name: str) -> DataFrame:
         self._steps += 1
-        path = f"{self.folder}/{self._steps}-{name}"
+        path = f"{self.folder}/{name}/{self._steps}"
         table.write.parquet(path)
         return self.spark.read.parquet(path)
 
@@ -116,16 +126,23 @@ class SuffixIndex:
         Returns the runs that are equal as a whole elsewhere, and one copy of every run whose head
         also begins a different run.
         """
-        batch = self._write(documents.mapInArrow(partial(_anchors, length=self.length, seed=self.seed), _ENTRY),
-                            "batch")
-        found = self._scan(batch)
-        self.levels.append((1, batch))
+        batch = self.write(documents.mapInArrow(partial(_anchors, length=self.length, seed=self.seed), _ENTRY),
+                            "levels")
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * size, self._write(older.union(newer).sortWithinPartitions("head", "run"),
-                                                      "level")))
+            self.levels.append((2 * size, self.write(older.union(newer).sortWithinPartitions("head", "run"),
+                                                      "levels")))
+        found = self._scan(batch)
+        self.levels.append((1, batch))
+        free_shuffles(self.spark)
         return found
 
+    def close(self) -> None:
+        """Delete the levels; what ``add`` has returned stays readable."""
+        self.levels.clear()
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/levels")
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
     def _scan(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         entries = reduce(DataFrame.union, [level.withColumn("new", F.lit(False)) for _, level in self.levels],
                          batch.withColumn("new", F.lit(True)))
@@ -133,7 +150,7 @@ class SuffixIndex:
                  .agg(F.count("*").alias("n"), F.max("new").alias("meets_new"),
                       (F.min("run") != F.max("run")).alias("mixed"))
                  .where("n > 1 and meets_new").select("head", "mixed"))
-        shared = self._write(entries.drop("new").join(heads, "head"), "shared")
+        shared = self.write(entries.drop("new").join(heads, "head"), "shared")
         runs = (shared.where("mixed").groupBy("head", "run")
                 .agg(F.count("*").alias("n"), F.min(F.struct(*TEXT_KEY, "start", "stretches")).alias("one")))
         whole = shared.where("not mixed").select(*TEXT_KEY, "start", "stretches").union(
@@ -196,11 +213,13 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     index = SuffixIndex(documents.sparkSession, length, seed)
     part = F.pmod(F.xxhash64("doc", "version"), F.lit(batches))
     whole, edges = zip(*(index.add(texts.where(part == i)) for i in range(batches)))
+    index.close()
     runs = (reduce(DataFrame.union, whole).groupBy(*TEXT_KEY)
             .agg(F.collect_list("start").alias("run_starts"), F.collect_list("stretches").alias("run_stretches")))
     single = (index.settle(texts, reduce(DataFrame.union, edges)).groupBy(*TEXT_KEY)
               .agg(F.collect_list("start").alias("starts")))
-    spans = runs.join(single, TEXT_KEY, "full")
+    spans = index.write(runs.join(single, TEXT_KEY, "full"), "spans")
+    free_shuffles(documents.sparkSession)
     kind = documents.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, kept binary, removed array<struct<`start`:bigint,`end`:bigint>>"
     return (texts.join(spans, TEXT_KEY, "left").mapInArrow(partial(_cut, length=length), schema)
