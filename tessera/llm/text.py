@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 TEXT_KEY = ["doc", "version"]
 
 _BASE = 0x9E3779B97F4A7C15

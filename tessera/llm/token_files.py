@@ -35,7 +35,7 @@ from tessera.sources.tables import read_table
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 
-#: Words whose ids a worker remembers; about 300 MB.
+#: Words whose ids a task remembers at most; about 300 MB.
 _REMEMBERED = 1_500_000
 
 _MARKED = re.compile(rb"([a-zA-Z0-9]+)([.,;:!?]+)")
@@ -89,17 +89,12 @@ def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def _write_parts(batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write this task's ids; one row per document says where they lie.
 
     A file takes its final name only when complete, so a retried task leaves a whole file.
     """
-    if tokenizer not in _encoders:
-        _encoders[tokenizer] = WordEncoder(tokenizer)
-    encode = _encoders[tokenizer]
+    encode = WordEncoder(tokenizer)
     end = np.array([end_id], encode.dtype).tobytes()
     part, position = TaskContext.get().partitionId(), 0
     draft = f"{folder}/{part:06d}.{uuid.uuid4().hex}"
