@@ -34,7 +34,7 @@ HELD_OUT = 1
 
 #: Stand for the beginning and the end of a text among the word hashes.
 _START, _END = np.uint64(1), np.uint64(2)
-_GATHER_TOKENS = 3_000_000
+_GATHER_TOKENS = 2_000_000
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,15 +57,25 @@ def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
 
 
-def _pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbouring tokens, summed over a few million tokens at a time."""
+def _pair_counts(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of neighbouring tokens, summed over a few million tokens at a time.
+
+    One row per bucket holds all of its pairs as arrays, which is a third smaller than a row for each.
+    """
     held, size = [], 0
 
     def summed() -> pa.RecordBatch:
         before, token = map(np.concatenate, zip(*held))
         _, first, count = np.unique(_pair(before, token), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([signed(before[first]), signed(token[first]), pa.array(count.astype(np.int32))],
-                                          ["before", "token", "n"])
+        bucket = before[first].view(np.int64) % buckets
+        order = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        columns = [c[order] for c in (before[first], token[first], count.astype(np.uint32))]
+        used = np.flatnonzero(np.diff(edges))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32)),
+             *(pa.array([c[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary()) for c in columns)],
+            ["bucket", "before", "token", "n"])
 
     for _, data, offsets in slices(batches, "body"):
         token, before, _ = _tokens(data, offsets)
@@ -118,11 +128,11 @@ class SortedHashes:
         return out
 
 
-def _by_bucket(batches: Iterable[pa.RecordBatch], column: str, buckets: int) -> Iterator[tuple[int, pa.Table]]:
+def _by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
     """The rows of one bucket at a time, from rows that arrive in order of their buckets."""
     held, current = [], None
     for batch in batches:
-        bucket = batch.column(column).to_numpy() % buckets
+        bucket = batch.column("bucket").to_numpy()
         edges = [0, *np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
         for a, b in zip(edges, edges[1:]):
             if b > a:
@@ -135,22 +145,19 @@ def _by_bucket(batches: Iterable[pa.RecordBatch], column: str, buckets: int) ->
         yield int(current), pa.Table.from_batches(held)
 
 
-def _hashes(table: pa.Table, column: str) -> np.ndarray:
-    return table[column].to_numpy().view(np.uint64)
-
-
 def _tallies(counts: np.ndarray) -> list[int]:
     """How many items have count 1, 2, 3 and 4."""
     return [int((counts == n).sum()) for n in range(1, 5)]
 
 
-def _store_pairs(batches: Iterable[pa.RecordBatch], folder: str, buckets: int) -> Iterator[pa.RecordBatch]:
+def _store_pairs(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Store pairs and their first words; pass on what each second word needs, and the tallies."""
     names = ["token", "follows", "n", "tallies"]
-    for bucket, table in _by_bucket(batches, "before", buckets):
-        before, token = _hashes(table, "before"), _hashes(table, "token")
+    for bucket, table in _by_bucket(batches):
+        before, token, n = (np.frombuffer(b"".join(table[c].to_pylist()), kind)
+                            for c, kind in (("before", np.uint64), ("token", np.uint64), ("n", np.uint32)))
         keys, first, own = np.unique(_pair(before, token), return_index=True, return_inverse=True)
-        count = np.bincount(own, table["n"].to_numpy())
+        count = np.bincount(own, n)
         before, token = before[first], token[first]
         write_sorted(folder, "pairs", bucket, keys, count.astype(np.float32)[:, None])
         contexts, own = np.unique(before, return_inverse=True)
@@ -165,10 +172,10 @@ def _store_pairs(batches: Iterable[pa.RecordBatch], folder: str, buckets: int) -
             names)
 
 
-def _store_words(batches: Iterable[pa.RecordBatch], folder: str, buckets: int) -> Iterator[pa.RecordBatch]:
-    for bucket, table in _by_bucket(batches, "token", buckets):
+def _store_words(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    for bucket, table in _by_bucket(batches):
         follows, n = table["follows"].to_numpy(), table["n"].to_numpy()
-        write_sorted(folder, "words", bucket, _hashes(table, "token"), np.stack([follows, n], 1).astype(np.float32))
+        write_sorted(folder, "words", bucket, table["token"].to_numpy().view(np.uint64), np.stack([follows, n], 1).astype(np.float32))
         yield pa.RecordBatch.from_arrays(
             [pa.array([len(n)]), pa.array([int(n.sum())]), pa.array([int(follows.sum())]),
              pa.array([_tallies(follows)], pa.list_(pa.int64())), pa.array([int((follows > 2).sum())])],
@@ -239,20 +246,19 @@ def fit_bigram_model(documents: DataFrame, text_col: str = "text", buckets: int
     os.makedirs(f"{files}/arrays")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def dealt(table: DataFrame, column: str) -> DataFrame:
-        bucket = F.pmod(column, F.lit(buckets))
-        return table.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket").drop("bucket")
+    def dealt(table: DataFrame) -> DataFrame:
+        return table.repartition("bucket").sortWithinPartitions("bucket")
 
     pairs = documents.select(F.coalesce(text_col, F.lit("")).alias("body")).mapInArrow(
-        _pair_counts, "before bigint, token bigint, n int")
-    (dealt(pairs, "before")
-     .mapInArrow(partial(_store_pairs, folder=f"{files}/arrays", buckets=buckets),
-                 "token bigint, follows bigint, n bigint, tallies array<bigint>").write.parquet(f"{folder}/seconds"))
+        partial(_pair_counts, buckets=buckets), "bucket int, before binary, token binary, n binary")
+    (dealt(pairs).mapInArrow(partial(_store_pairs, folder=f"{files}/arrays"),
+                             "token bigint, follows bigint, n bigint, tallies array<bigint>")
+     .write.parquet(f"{folder}/seconds"))
     seconds = spark.read.parquet(f"{folder}/seconds")
     single = (seconds.where("token is not null").groupBy("token")
               .agg(F.sum("follows").alias("follows"), F.sum("n").alias("n")))
-    (dealt(single, "token")
-     .mapInArrow(partial(_store_words, folder=f"{files}/arrays", buckets=buckets),
+    (dealt(single.withColumn("bucket", F.pmod("token", F.lit(buckets)).cast("int")))
+     .mapInArrow(partial(_store_words, folder=f"{files}/arrays"),
                  "words bigint, tokens bigint, pairs bigint, tallies array<bigint>, often bigint")
      .write.parquet(f"{folder}/totals"))
 
