@@ -10,7 +10,6 @@ plan stays short.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +35,6 @@ def ancestor_pairs(edges: DataFrame, node: str, parent: str, tops: DataFrame,
     jump = up.checkpoint(eager=True)
     step = 1
     limit = max_depth if max_depth is not None else 2 * max(1, nodes.count())
-    rounds = 0
     while step < limit and not jump.isEmpty():
         further = (jump.withColumnRenamed("_a", "_j")
                    .join(pairs.where((F.col("_d") >= 1) & (F.col("_d") <= step))
@@ -46,9 +44,6 @@ def ancestor_pairs(edges: DataFrame, node: str, parent: str, tops: DataFrame,
         pairs = pairs.unionByName(further)
         jump = further.where(F.col("_d") == 2 * step).select("_n", "_a")
         step *= 2
-        rounds += 1
-        if rounds > 2 + math.log2(limit + 1):
-            break
     return pairs.select(F.col("_n").alias(node), F.col("_a").alias("anc"), F.col("_d").alias("dist"))
 
 

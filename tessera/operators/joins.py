@@ -17,22 +17,6 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import latest_per_key
 
 
-def broadcast_if_bounded(side: DataFrame, max_rows: int, measured: DataFrame | None = None) -> DataFrame:
-    """Mark ``side`` for a broadcast join only once it is proven to hold at most ``max_rows`` rows.
-
-    The proof counts at most ``max_rows + 1`` rows of ``measured`` (the side
-    itself unless a cheaper superset such as its source table is given), so it
-    stays cheap even when the bound is broken.  A side over the bound is
-    returned unmarked and joins by shuffle, or by AQE's own size-checked
-    broadcast, so a table that outgrows its expected size slows a job down
-    instead of exhausting executor memory.
-    """
-    probe = side if measured is None else measured
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
-
-
 def join_lookup(main: DataFrame, dim: DataFrame, on: Sequence[str] | Column,
                 dim_filter: Column | None = None, how: str = "left") -> DataFrame:
     """Left lookup; the dimension's filter belongs to the join so main rows survive."""

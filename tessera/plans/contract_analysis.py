@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import audit_columns, is_live
 from tessera.loads import load_overwrite, publish_view
 from tessera.operators.aggregates import pivot_measures
-from tessera.operators.joins import broadcast_if_bounded, current_version, join_exclude, join_preaggregated
+from tessera.operators.joins import current_version, join_exclude, join_preaggregated
 from tessera.plans.common import Sources
 from tessera.quality.checks import KeyCheckFailed, duplicate_keys
 from tessera.runtime import RunParams, workspace_path
@@ -30,9 +30,6 @@ INVOICE_FLAGS = ["inv_in", "inv_out"]
 EXCLUDED_COMPANIES = ["1001", "1002"]
 EXCLUDED_FLAGS = {"inv_p_flag": 2, "app_flag": 0, "p_flag": 1}
 
-# An organisation-unit version table up to this many rows is broadcast to the metric rows.
-PU_VERSIONS_MAX_ROWS = 1_000_000
-
 COLUMNS = GRAIN[:4] + ["tc_code", "equip_org_amt_usd", "equip_org_amt_rmb", "equip_cfm_amt_usd",
                        "equip_cfm_amt_rmb", "proj_key", "inv_tol_amt_usd", "inv_tol_amt_rmb", "pu_key",
                        "del_flag", "crt_cycle_id", "last_upd_cycle_id", "dw_last_update_date"]
@@ -64,10 +61,8 @@ def build_contract_pu_analysis(src: Sources, run: RunParams) -> DataFrame:
         "inv_tol_amt_rmb": F.sum(F.coalesce(F.col("inv_inst_amt_rmb"), F.lit(0))).cast(MONEY),
     })
 
-    # The current-version slice is broadcast once the whole version table is
-    # counted under PU_VERSIONS_MAX_ROWS; otherwise it joins by shuffle.
     pu = current_version(src.pu_versions, ["pu_id"], run.as_of, tiebreak="pu_key").select("pu_id", "pu_key")
-    out = with_inv.join(broadcast_if_bounded(pu, PU_VERSIONS_MAX_ROWS, measured=src.pu_versions), "pu_id", "left")
+    out = with_inv.join(pu, "pu_id", "left")
 
     out = out.select(
         *GRAIN[:4], F.col("currency_code").alias("tc_code"),

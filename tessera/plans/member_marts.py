@@ -9,31 +9,23 @@ from tessera.functions.columns import (
     age_years, days_between, decode, digits_to_long, is_live, mask_email, mask_id_no, mask_phone,
 )
 from tessera.operators.aggregates import most_frequent
-from tessera.operators.joins import broadcast_if_bounded
 from tessera.operators.ranking import global_row_number, latest_per_key, quintile_from_position
 from tessera.operators.sets import union_sources
 from tessera.plans.common import Sources, stage
 from tessera.plans.supply_marts import product_sales
 from tessera.runtime import RunParams, workspace_path
 
-# A code table up to this many rows is broadcast to the joins that decode with it.
-CODE_TABLE_MAX_ROWS = 100_000
 # Status codes of products and genders of members, with their labels.
 PRODUCT_STATUS = {1: "active", 0: "inactive"}
 GENDER = {"1": "male", "2": "female"}
 
 
 def code_labels(code_dict: DataFrame, code_type: str, valid_only: bool = False) -> DataFrame:
-    """One label per code of one type: smallest sort_no, then smallest name, wins.
-
-    The slice is broadcast once the whole code table is counted under
-    CODE_TABLE_MAX_ROWS; a larger code table joins by shuffle.
-    """
+    """One label per code of one type: smallest sort_no, then smallest name, wins."""
     d = code_dict.where(F.col("code_type") == code_type)
     if valid_only:
         d = d.where(F.col("valid_flag") == "1")
-    labels = latest_per_key(d, ["code"], [F.col("sort_no").asc(), F.col("code_name").asc()]).select("code", "code_name")
-    return broadcast_if_bounded(labels, CODE_TABLE_MAX_ROWS, measured=code_dict)
+    return latest_per_key(d, ["code"], [F.col("sort_no").asc(), F.col("code_name").asc()]).select("code", "code_name")
 
 
 def product_center(spark: SparkSession, base: str, run: RunParams = RunParams()) -> DataFrame:

@@ -54,18 +54,24 @@ def key_overlap(left: DataFrame, left_col: str, right: DataFrame, right_col: str
                         .when(F.col("left_rate") < 0.1, "WARN").otherwise("PASS"))
 
 
+def _total(where: Column) -> Column:
+    """Rows behind the counted keys that satisfy a condition; 0 without any."""
+    return F.coalesce(F.sum(F.when(where, F.col("_rows"))), F.lit(0)).cast("bigint")
+
+
 def match_rate(fact: DataFrame, dims: Mapping[str, tuple[DataFrame, str, str]]) -> DataFrame:
     """Share of fact rows that find each dimension (fact key, dimension key); NULL keys never match.
 
-    Each dimension is reduced to its distinct keys and semi-joined, so a fact
-    row counts at most once however often its key repeats in the dimension.
+    Each dimension is reduced to its distinct keys, so a fact row counts at most
+    once however often its key repeats there.  The facts are counted per key
+    before the join, so a frequent key joins as one row.
     """
     parts = []
     for name, (dim, fk, dk) in dims.items():
         keys = dim.select(F.col(dk).alias(fk)).where(F.col(fk).isNotNull()).distinct().withColumn("_hit", F.lit(1))
-        j = fact.select(fk).join(keys, fk, "left")
-        parts.append(j.agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
-                           F.count("_hit").cast("bigint").alias("matched_rows"))
+        j = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows")).join(keys, fk, "left")
+        parts.append(j.agg(_total(F.lit(True)).alias("fact_rows"),
+                           _total(F.col("_hit").isNotNull()).alias("matched_rows"))
                      .select(F.lit(name).alias("dimension"), "fact_rows", "matched_rows",
                              ratio("matched_rows", "fact_rows").alias("match_rate")))
     out = parts[0]
@@ -132,10 +138,10 @@ def join_key_cast(left: DataFrame, left_col: str, right: DataFrame, right_col: s
     cast = F.when(v.rlike(r"^[+-]?[0-9]+\z"), v.try_cast("bigint"))
     rows = left.select(left_col).where(v.isNotNull()).withColumn("_k", cast)
     ids = right.select(F.col(right_col).alias("_k")).where(F.col("_k").isNotNull()).distinct().withColumn("_hit", F.lit(1))
-    j = rows.join(ids, "_k", "left")
-    stats = j.agg(F.count(F.lit(1)).cast("bigint").alias("total"),
-                  F.count("_k").cast("bigint").alias("castable"),
-                  F.count("_hit").cast("bigint").alias("matched"))
+    j = rows.groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")).join(ids, "_k", "left")
+    stats = j.agg(_total(F.lit(True)).alias("total"),
+                  _total(F.col("_k").isNotNull()).alias("castable"),
+                  _total(F.col("_hit").isNotNull()).alias("matched"))
     bad = joined_smallest(rows.where(F.col("_k").isNull()).select(left_col), [], left_col, samples, " | ", "bad_samples")
     return (stats.withColumn("_one", F.lit(1)).join(bad.withColumn("_one", F.lit(1)), "_one", "left")
             .select("total", "castable", "matched", ratio("castable", "total").alias("castable_rate"),

@@ -55,11 +55,14 @@ def stream_hourly_counts(spark: SparkSession, source: str, schema: T.StructType,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    acts = reader.parquet(source).withColumn("_et", F.col("action_time").cast("timestamp"))
+    # Hours are those of the recorded clock.  Reading that clock as UTC makes the
+    # event-time windows the same hours in every session time zone.
+    clock = F.col("action_time").cast("string")
+    acts = reader.parquet(source).withColumn("_et", F.concat(clock, F.lit("Z")).cast("timestamp"))
     counts = (acts.withWatermark("_et", lateness)
               .dropDuplicates(["action_id", "_et"])
               .groupBy(F.window("_et", "1 hour"),
-                       F.date_trunc("hour", F.col("action_time")).cast("timestamp_ntz").alias("window_start"),
+                       F.concat(F.substring(clock, 1, 13), F.lit(":00:00")).cast("timestamp_ntz").alias("window_start"),
                        F.lower(F.trim("action_type")).alias("action_type"), "user_id")
               .agg(F.count(F.lit(1)).alias("actions"))
               .drop("window"))

@@ -87,26 +87,6 @@ def test_strict_cast_names_column_and_value(spark):
         cast_to_target(df, {"amount_str": ("amount", "decimal(18,2)")}, strict=True)
 
 
-def test_broadcast_only_under_a_counted_bound(spark):
-    from tessera.operators.joins import broadcast_if_bounded
-
-    big = spark.range(5000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        under = big.join(broadcast_if_bounded(small, 10), "k")
-        over = big.join(broadcast_if_bounded(small, 9), "k")
-        measured = big.join(broadcast_if_bounded(small, 100, measured=big), "k")
-        assert "BroadcastHashJoin" in under._jdf.queryExecution().executedPlan().toString()
-        for df in (over, measured):
-            assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
-        assert under.count() == over.count() == measured.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-
-
 def test_lookup_latest_defaults_and_mapping_keep_the_main_rows(spark):
     from tessera.functions.columns import map_fields, null_defaults
     from tessera.operators.joins import join_latest, join_lookup

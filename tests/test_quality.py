@@ -154,3 +154,18 @@ def test_skew_and_row_survival(spark):
     steps = [("all", base), ("filtered", base.where("id < 4")), ("joined", base.where("id < 4").crossJoin(spark.range(3)))]
     got = [(r.step, r.name, r.rows, r.dropped) for r in row_survival(steps).collect()]
     assert got == [(1, "all", 10, 0), (2, "filtered", 4, 6), (3, "joined", 12, -8)]
+
+
+def test_match_shares_count_every_row_of_a_frequent_key(spark):
+    from tessera.quality.profile import join_key_cast, match_rate
+
+    # Made-up keys: one holds most rows, one is NULL, one is unknown, one is no number.
+    fact = spark.createDataFrame([("7",)] * 60 + [(None,)] * 3 + [("8",)] * 2 + [("x1",)], "k string")
+    dim = spark.createDataFrame([(7,), (7,), (9,), (None,)], "id bigint")
+    row = join_key_cast(fact, "k", dim, "id").first()
+    assert (row.total, row.castable, row.matched, row.bad_samples) == (63, 62, 60, "x1")
+    texts = dim.selectExpr("cast(id as string) as id")
+    row = match_rate(fact, {"dim": (texts, "k", "id")}).first()
+    assert (row.fact_rows, row.matched_rows) == (66, 60)
+    row = match_rate(fact.limit(0), {"dim": (texts, "k", "id")}).first()
+    assert (row.fact_rows, row.matched_rows) == (0, 0)
