@@ -19,7 +19,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import islice
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -35,8 +36,8 @@ from tessera.sources.tables import read_table
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 
-#: Words whose ids a task remembers at most; about 300 MB.
-_REMEMBERED = 1_500_000
+#: Words whose ids a worker keeps between texts; about 250 MB.
+_REMEMBERED = 1_200_000
 
 _MARKED = re.compile(rb"([a-zA-Z0-9]+)([.,;:!?]+)")
 
@@ -69,9 +70,10 @@ class WordEncoder:
         """The ids of a text in the byte layout of the token files."""
         # Names of special tokens count only as they are spelt.
         found = (text if b"<|" in text else text.lower()).split()
+        if len(self._ids) > _REMEMBERED:
+            # Frequent words are met early, so the oldest half is the more useful one.
+            self._ids = dict(islice(self._ids.items(), _REMEMBERED // 2))
         ids = self._ids
-        if len(ids) > _REMEMBERED:
-            ids.clear()
         new = {w for w in found if w not in ids}
         if new:
             marked = [m.groups() for m in map(_MARKED.fullmatch, new) if m]
@@ -85,6 +87,12 @@ class WordEncoder:
         self._ids.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(words, encoded))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps the words it knows from one task to the next."""
+    return WordEncoder(path)
+
+
 def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
@@ -94,7 +102,7 @@ def _write_parts(batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str,
 
     A file takes its final name only when complete, so a retried task leaves a whole file.
     """
-    encode = WordEncoder(tokenizer)
+    encode = word_encoder(tokenizer)
     end = np.array([end_id], encode.dtype).tobytes()
     part, position = TaskContext.get().partitionId(), 0
     draft = f"{folder}/{part:06d}.{uuid.uuid4().hex}"

@@ -47,6 +47,7 @@ def test_repeated_and_missing_ids(spark):
 
 def test_a_full_memory_of_words_changes_nothing(monkeypatch):
     encode = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    first = encode(b"one two three")
-    monkeypatch.setattr("tessera.llm.token_files._REMEMBERED", 1)
-    assert encode(b"one two three") == encode(b"one two three") == first
+    texts = [b"one two three", b"", b"four, two.", b"one"]
+    first = [encode(t) for t in texts]
+    monkeypatch.setattr("tessera.llm.token_files._REMEMBERED", 2)
+    assert [encode(t) for t in texts + texts] == first + first
