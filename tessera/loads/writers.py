@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,19 +79,10 @@ def load_append(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
         df.write.mode("append").parquet(path)
 
 
-def _replace_via_stage(spark: SparkSession, next_state: DataFrame, path: str,
-                       partition_by: Sequence[str] | None = None, dynamic: bool = False) -> None:
+def _replace_via_stage(spark: SparkSession, next_state: DataFrame, path: str) -> None:
     stage = _stage_path(path)
-    load_overwrite(next_state, stage, partition_by)
-    staged = spark.read.parquet(stage)
-    if partition_by:
-        staged = staged.select(*[c for c in next_state.columns])
-    w = staged.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
+    load_overwrite(next_state, stage)
+    load_overwrite(spark.read.parquet(stage), path)
     delete_own_folder(spark, stage)
 
 
@@ -108,8 +101,8 @@ def _folders(rows: DataFrame) -> list[str]:
 def _clear(spark: SparkSession, folders: Sequence[str], schema: T.StructType, partition_by: Sequence[str]) -> None:
     """Write an empty table over each folder: dynamic overwrite leaves a partition alone that gets no rows."""
     empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_by]))
-    for folder in folders:
-        empty.write.mode("overwrite").parquet(folder)
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), folders))
 
 
 def load_replace_partition(df: DataFrame, path: str, spec: Mapping[str, object]) -> None:
@@ -142,10 +135,11 @@ def load_replace_partition(df: DataFrame, path: str, spec: Mapping[str, object])
 
 def load_delete_insert(spark: SparkSession, path: str, where: Column, df: DataFrame,
                        partition_by: Sequence[str] | None = None) -> None:
-    """Delete rows where the predicate is true (NULL keeps the row), then insert ``df``."""
-    old = spark.read.parquet(path)
-    kept = old.where(~F.coalesce(where, F.lit(False)))
-    _replace_via_stage(spark, kept.unionByName(df.select(*old.columns)), path, partition_by)
+    """Delete rows where the predicate is true (NULL keeps the row), then insert ``df``.
+
+    With ``partition_by`` only partitions that lose or gain a row are rewritten.
+    """
+    prepare_load(spark.read.parquet(path), path, "delete_insert", df, where=where, partition_by=partition_by).publish()
 
 
 def _all_not_null(keys: Sequence[str]) -> Column:
@@ -208,6 +202,94 @@ def merge_next_state(old: DataFrame, src: DataFrame, keys: Sequence[str],
     return kept.unionByName(updated.drop("_m"))
 
 
+class PreparedLoad:
+    """The next state of a target, staged beside it until it is published or discarded.
+
+    A partitioned target is staged and replaced only where the load touches it; its other partitions
+    keep their files.  ``table`` is the whole table as it would become, for checks before publishing.
+    """
+
+    def __init__(self, old: DataFrame, path: str, partition_by: Sequence[str] | None = None):
+        self._spark, self._old, self._path = old.sparkSession, old, path
+        self._parts = list(partition_by or [])
+        self._folder = _stage_path(path)
+        self._rows = self._touched = None
+        self._adds = False
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self._folder}/{name}")
+        return self._spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
+
+    def _within(self, changed: Sequence[DataFrame]) -> DataFrame:
+        """The target's rows in the partitions that hold the changed rows."""
+        if not self._parts:
+            return self._old
+        touched = reduce(DataFrame.unionByName, [c.select(*self._parts) for c in changed])
+        self._touched = self._keep("touched", touched.distinct())
+        return self._old.alias("l").join(self._touched.alias("r"), _same_partition(self._parts), "left_semi")
+
+    def table(self) -> DataFrame:
+        if self._adds:
+            return self._old.unionByName(self._rows)
+        if self._touched is None:
+            return self._rows
+        return self._old.alias("l").join(self._touched.alias("r"), _same_partition(self._parts),
+                                         "left_anti").unionByName(self._rows)
+
+    def publish(self) -> None:
+        if self._adds:
+            load_append(self._rows, self._path, self._parts)
+        elif self._touched is None:
+            load_overwrite(self._rows, self._path, self._parts)
+        else:
+            filled = self._rows.select(*self._parts).distinct()
+            emptied = self._touched.alias("l").join(filled.alias("r"), _same_partition(self._parts), "left_anti")
+            folders = _folders(self._old.select("*", "_metadata").alias("l").join(
+                emptied.alias("r"), _same_partition(self._parts), "left_semi"))
+            (_clustered(self._rows, self._parts).write.mode("overwrite").partitionBy(*self._parts)
+             .option("partitionOverwriteMode", "dynamic").parquet(self._path))
+            _clear(self._spark, folders, self._old.schema, self._parts)
+        self.discard()
+
+    def discard(self) -> None:
+        delete_own_folder(self._spark, self._folder)
+
+
+def prepare_load(old: DataFrame, path: str, mode: str, df: DataFrame, keys: Sequence[str] = (),
+                 where: Column | None = None, partition_by: Sequence[str] | None = None,
+                 preserve: Sequence[str] = (), on_insert: Mapping[str, Column] | None = None,
+                 on_update: Mapping[str, Column] | None = None) -> PreparedLoad:
+    """Stage a load of ``df`` into the target ``old``, stored at ``path``, without changing the target.
+
+    Modes: ``overwrite``, ``append``, ``delete_insert`` (rows where ``where`` is true leave first),
+    ``upsert`` and ``update`` (both by ``keys``).  ``df`` is computed once.
+    """
+    load, keys = PreparedLoad(old, path, partition_by), list(keys)
+    src = load._keep("source", df)
+    if mode in ("overwrite", "append"):
+        load._rows, load._adds = src.select(*old.columns), mode == "append"
+        return load
+    if mode == "delete_insert":
+        gone = F.coalesce(where, F.lit(False))
+        kept = load._within([old.where(gone), src]).where(~gone)
+        nxt = kept.unionByName(src.select(*old.columns))
+    elif mode in ("upsert", "update"):
+        try:
+            check_unique_keys(src, keys)
+        except DuplicateSourceKeys:
+            load.discard()
+            raise
+        matched = old.join(src.select(*keys), keys, "left_semi")
+        entering = src if mode == "upsert" else src.join(matched.select(*keys), keys, "left_semi")
+        moves = set(partition_by or []) <= set(src.columns)
+        within = load._within([matched, entering] if moves else [matched])
+        nxt = merge_next_state(within, src, keys, preserve, mode == "upsert", on_insert, on_update)
+    else:
+        raise ValueError(f"unknown load mode {mode!r}")
+    load._rows = load._keep("rows", nxt)
+    return load
+
+
 def load_upsert(spark: SparkSession, path: str, df: DataFrame, keys: Sequence[str],
                 preserve: Sequence[str] = (), on_insert: Mapping[str, Column] | None = None,
                 on_update: Mapping[str, Column] | None = None,
@@ -217,28 +299,8 @@ def load_upsert(spark: SparkSession, path: str, df: DataFrame, keys: Sequence[st
     A source that repeats a key is refused.  With ``partition_by`` only the
     partitions holding an inserted, updated or moved row are rewritten.
     """
-    check_unique_keys(df, keys)
-    old = spark.read.parquet(path)
-    if partition_by:
-        touched = (df.select(*partition_by)
-                   .unionByName(old.join(df.select(*keys), list(keys), "left_semi").select(*partition_by))
-                   .distinct())
-        within = old.alias("l").join(touched.alias("r"), _same_partition(partition_by), "left_semi")
-        nxt = merge_next_state(within, df, keys, preserve, True, on_insert, on_update)
-        stage = _stage_path(path)
-        load_overwrite(nxt, stage, partition_by)
-        staged = spark.read.schema(nxt.schema).parquet(stage)
-        filled = staged.select(*partition_by).distinct()
-        emptied = touched.alias("l").join(filled.alias("r"), _same_partition(partition_by), "left_anti")
-        folders = _folders(old.select("*", "_metadata").alias("l").join(
-            emptied.alias("r"), _same_partition(partition_by), "left_semi"))
-        (staged.select(*nxt.columns).write.mode("overwrite").partitionBy(*partition_by)
-         .option("partitionOverwriteMode", "dynamic").parquet(path))
-        _clear(spark, folders, old.schema, partition_by)
-        delete_own_folder(spark, stage)
-    else:
-        nxt = merge_next_state(old, df, keys, preserve, True, on_insert, on_update)
-        _replace_via_stage(spark, nxt, path)
+    prepare_load(spark.read.parquet(path), path, "upsert", df, keys, None, partition_by, preserve,
+                 on_insert, on_update).publish()
 
 
 def load_merge(spark: SparkSession, path: str, upserts: DataFrame, deletes: DataFrame | None,
@@ -251,11 +313,13 @@ def load_merge(spark: SparkSession, path: str, upserts: DataFrame, deletes: Data
     _replace_via_stage(spark, merge_next_state(old, upserts, keys, preserve), path)
 
 
-def load_update_matched(spark: SparkSession, path: str, df: DataFrame, keys: Sequence[str]) -> None:
-    """Update rows whose key is in ``df`` with its columns; insert nothing."""
-    check_unique_keys(df, keys)
-    old = spark.read.parquet(path)
-    _replace_via_stage(spark, merge_next_state(old, df, keys, insert=False), path)
+def load_update_matched(spark: SparkSession, path: str, df: DataFrame, keys: Sequence[str],
+                        partition_by: Sequence[str] | None = None) -> None:
+    """Update rows whose key is in ``df`` with its columns; insert nothing.
+
+    With ``partition_by`` only partitions that hold an updated row are rewritten.
+    """
+    prepare_load(spark.read.parquet(path), path, "update", df, keys, partition_by=partition_by).publish()
 
 
 def align_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -313,4 +377,4 @@ def retention_purge(spark: SparkSession, path: str, part_col: str, ts_col: str,
     cutoff_day = cutoff.date() if isinstance(cutoff, dt.datetime) else cutoff
     old = spark.read.parquet(path)
     kept = old.where((F.col(part_col) >= F.lit(cutoff_day)) & (F.col(ts_col) >= ntz(cutoff)))
-    _replace_via_stage(spark, kept.select(*old.columns), path, [part_col])
+    prepare_load(old, path, "overwrite", kept, partition_by=[part_col]).publish()

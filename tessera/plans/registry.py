@@ -5,7 +5,7 @@ from __future__ import annotations
 from tessera.plans import (
     action_jobs, contract_analysis, contract_jobs, member_marts, order_jobs, org_jobs, quality_jobs, trade_marts,
 )
-from tessera.plans import evolve_jobs, incremental_jobs, load_jobs, runner
+from tessera.plans import evolve_jobs, incremental_jobs, load_jobs, load_rules, runner, shop_marts
 
 JOBS = {
     "contract_pu_analysis": contract_analysis.contract_pu_analysis,
@@ -74,6 +74,8 @@ JOBS = {
     "add_column_frozen_check": evolve_jobs.add_column_frozen_check,
     "backfill_column_span": evolve_jobs.backfill_column_span,
     "frozen_column_diff": evolve_jobs.frozen_column_diff,
+    "checked_load_run": load_rules.checked_load_run,
+    "shop_center": shop_marts.shop_center,
     "load_run_log": runner.load_run_log,
     "favourite_action_type": action_jobs.favourite_action_type,
     "actions_in_window_by_partition": action_jobs.actions_in_window_by_partition,

@@ -2,13 +2,17 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import safe_ratio
 from tessera.loads.evolve import FrozenColumnsChanged, require_frozen
-from tessera.loads.writers import load_overwrite, load_replace_partition, load_upsert
+from tessera.loads.writers import (
+    load_delete_insert, load_overwrite, load_replace_partition, load_update_matched, load_upsert,
+)
+from tessera.plans.load_rules import LoadRule, run_load_rules
 from tessera.plans.supply_marts import stock_days
 
 
@@ -67,3 +71,32 @@ def test_ratios_are_rounded_once(spark):
     assert got == [Decimal(x) if x else None for x in ("0.0000", "0.0001", "0.0000", "-0.0001", "0.6667", "0", None)]
     days = spark.createDataFrame([(Decimal("1"), Decimal("200.0001")), (Decimal("1"), Decimal("200"))], "n decimal(19,4), d decimal(28,4)")
     assert [r[0] for r in days.select(stock_days(F.col("n"), F.col("d"))).collect()] == [Decimal("0.00"), Decimal("0.01")]
+
+
+def files(path):
+    return {p.relative_to(path).as_posix() for p in Path(path).rglob("*.parquet")}
+
+
+def test_untouched_partitions_keep_their_files(spark, target):
+    before = files(target)
+    schema = "k int, v string, d string"
+    load_delete_insert(spark, target, F.col("k") == 1, spark.createDataFrame([(7, "new", None)], schema), ["d"])
+    load_update_matched(spark, target, spark.createDataFrame([(5, "E"), (9, "absent")], "k int, v string"), ["k"], ["d"])
+    assert stored(spark, target) == sorted(
+        [(2, "b", "y y"), (3, "c", "it's"), (4, "d", None), (5, "E", "x"), (7, "new", None)], key=str)
+    kept = {f for f in before if f.startswith(("d=y", "d=it"))}
+    assert len(kept) == 2 and kept <= files(target)
+
+
+def test_a_failed_rule_leaves_the_target_and_skips_the_rest(spark, tmp_path):
+    path, schema = str(tmp_path / "rules"), "k int, v string, d string"
+    first = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], schema)
+    unaudited = spark.createDataFrame([(3, None, "x")], schema)
+    report = run_load_rules(spark, path, [
+        LoadRule("truncate_table", first.limit(0)), LoadRule("truncate_table", first),
+        LoadRule("merge_into", unaudited), LoadRule("truncate_table", first.limit(1))], ["k"], ["v"], ["d"]).collect()
+    assert [tuple(r)[1:6] for r in report] == [
+        ("truncate_table", "WARN", 0, 0, 0), ("truncate_table", "PASS", 0, 0, 2),
+        ("merge_into", "FAIL", 0, 1, 2), ("truncate_table", "SKIP", None, None, 2)]
+    assert "(3,)" in report[2].message
+    assert stored(spark, path) == [(1, "a", "x"), (2, "b", "y")]
