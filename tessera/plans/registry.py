@@ -5,7 +5,7 @@ from __future__ import annotations
 from tessera.plans import (
     action_jobs, contract_analysis, contract_jobs, member_marts, order_jobs, org_jobs, quality_jobs, trade_marts,
 )
-from tessera.plans import evolve_jobs, incremental_jobs, load_jobs, load_rules, runner, shop_marts
+from tessera.plans import evolve_jobs, incremental_jobs, load_jobs, load_rules, order_product_marts, runner, shop_marts
 
 JOBS = {
     "contract_pu_analysis": contract_analysis.contract_pu_analysis,
@@ -76,6 +76,7 @@ JOBS = {
     "frozen_column_diff": evolve_jobs.frozen_column_diff,
     "checked_load_run": load_rules.checked_load_run,
     "shop_center": shop_marts.shop_center,
+    "order_product_wide": order_product_marts.order_product_wide,
     "load_run_log": runner.load_run_log,
     "favourite_action_type": action_jobs.favourite_action_type,
     "actions_in_window_by_partition": action_jobs.actions_in_window_by_partition,
