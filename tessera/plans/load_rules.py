@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.casts import BadValue, cast_to_target
 from tessera.functions.columns import audit_columns, is_live
 from tessera.loads import DuplicateSourceKeys, load_overwrite, prepare_load, read_target
 from tessera.plans.common import Sources
@@ -93,3 +94,48 @@ def checked_load_run(spark: SparkSession, base: str, run: RunParams = RunParams(
     report = run_load_rules(spark, target or workspace_path(spark, "metrics_by_rule"), rules, ["metric_id"],
                             ["del_flag", "crt_cycle_id", "last_upd_cycle_id", "dw_last_update_date"], ["period_id"])
     return report.drop("message")
+
+
+def overwrite_after_trial(spark: SparkSession, target: str, source: DataFrame, rule: Callable[[DataFrame], DataFrame],
+                          in_sample: Column | None = None) -> dict:
+    """Overwrite ``target`` with ``rule(source)``, first trying it on the sampled rows if a sample is given.
+
+    The trial's rows are written beside the target and cleared again.  A trial that fails ends the
+    load early; a passed one decides nothing more, since the full load is judged by all rows.  A failed
+    load leaves the target as it was.  Only values that do not convert count as a failed load; other
+    errors are raised.
+    """
+    report = {"trial_status": "NONE", "trial_rows": None, "load_status": "NONE", "message": None}
+    old = spark.read.parquet(target)
+    step = "trial_status"
+    try:
+        if in_sample is not None:
+            trial = prepare_load(old, target, "overwrite", rule(source.where(in_sample)))
+            report.update(trial_status="PASS", trial_rows=trial.table().count())
+            trial.discard()
+        step = "load_status"
+        prepare_load(old, target, "overwrite", rule(source)).publish()
+        report["load_status"] = "PASS"
+    except BadValue as bad:
+        report.update({step: "FAIL", "message": str(bad)})
+    return report | {"target_rows": spark.read.parquet(target).count()}
+
+
+def trial_before_overwrite(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Order amounts loaded from the number column and from its text form, with and without a trial."""
+    target = target or workspace_path(spark, "order_amounts")
+    orders = Sources(spark, base).trade_orders.where(is_live())
+    tenth = F.floor(F.col("order_id") / 2) % 10 == 3
+
+    def plain(rows: DataFrame) -> DataFrame:
+        return rows.select("order_id", F.col("order_amount").cast("decimal(18,2)").alias("amount"))
+
+    def strict(rows: DataFrame) -> DataFrame:
+        return cast_to_target(rows.select("order_id", "amount_str"), {"amount_str": ("amount", "decimal(18,2)")}).drop("amount_str")
+
+    load_overwrite(spark.createDataFrame([], "order_id bigint, amount decimal(18,2)"), target)
+    report = [(name, overwrite_after_trial(spark, target, orders, rule, sample))
+              for name, rule, sample in (("plain", plain, tenth), ("strict", strict, tenth), ("untried", strict, None))]
+    return spark.createDataFrame(
+        [(name, r["trial_status"], r["trial_rows"], r["load_status"], r["target_rows"]) for name, r in report],
+        "load string, trial_status string, trial_rows bigint, load_status string, target_rows bigint")

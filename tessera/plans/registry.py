@@ -77,6 +77,7 @@ JOBS = {
     "checked_load_run": load_rules.checked_load_run,
     "shop_center": shop_marts.shop_center,
     "order_product_wide": order_product_marts.order_product_wide,
+    "trial_before_overwrite": load_rules.trial_before_overwrite,
     "load_run_log": runner.load_run_log,
     "favourite_action_type": action_jobs.favourite_action_type,
     "actions_in_window_by_partition": action_jobs.actions_in_window_by_partition,

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.casts import cast_to_target
 from tessera.functions.columns import safe_ratio
 from tessera.loads.evolve import FrozenColumnsChanged, require_frozen
 from tessera.loads.writers import (
     load_delete_insert, load_overwrite, load_replace_partition, load_update_matched, load_upsert,
 )
-from tessera.plans.load_rules import LoadRule, run_load_rules
+from tessera.plans.load_rules import LoadRule, overwrite_after_trial, run_load_rules
 from tessera.plans.supply_marts import stock_days
 
 
@@ -100,3 +101,21 @@ def test_a_failed_rule_leaves_the_target_and_skips_the_rest(spark, tmp_path):
         ("merge_into", "FAIL", 0, 1, 2), ("truncate_table", "SKIP", None, None, 2)]
     assert "(3,)" in report[2].message
     assert stored(spark, path) == [(1, "a", "x"), (2, "b", "y")]
+
+
+def test_a_passed_trial_does_not_excuse_the_full_load(spark, tmp_path):
+    path = str(tmp_path / "trial")
+    load_overwrite(spark.createDataFrame([(0, 5)], "k int, n int"), path)
+    source = spark.createDataFrame([(1, "1"), (2, "2"), (3, "two")], "k int, t string")
+
+    def rule(rows):
+        return cast_to_target(rows, {"t": ("n", "int")}).drop("t")
+
+    late = overwrite_after_trial(spark, path, source, rule, F.col("k") == 1)
+    assert (late["trial_status"], late["trial_rows"], late["load_status"], late["target_rows"]) == ("PASS", 1, "FAIL", 1)
+    early = overwrite_after_trial(spark, path, source, rule, F.col("k") == 3)
+    assert (early["trial_status"], early["load_status"], early["target_rows"]) == ("FAIL", "NONE", 1)
+    assert "two" in early["message"]
+    good = overwrite_after_trial(spark, path, source.where("k < 3"), rule, F.col("k") == 1)
+    assert (good["load_status"], good["target_rows"]) == ("PASS", 2)
+    assert [p.name for p in tmp_path.iterdir()] == ["trial"]
