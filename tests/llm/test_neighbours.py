@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.llm.neighbours import embedding_neighbours, nearest_neighbours
+from tessera.llm.neighbours import embedding_neighbours, nearest_neighbours, prefix_lengths
 
 
 def brute_force(rows, asks, k=5):
@@ -47,3 +47,30 @@ def test_recall_is_above_nine_tenths(spark, sf001):
         score[q] = -2
         hits += len(found[ids[q]] & set(ids[np.argsort(-score)[:5]]))
     assert hits >= 0.9 * 5 * len(found)
+
+
+def test_recall_holds_when_the_table_outgrows_a_block(spark):
+    rng = np.random.default_rng(2)
+    groups = rng.standard_normal((40, 16))
+    # Half lie in wide groups and a quarter are nearly equal, so that their hash strings tie.
+    vectors = np.concatenate([groups[rng.integers(0, 40, 4000)] + 0.5 * rng.standard_normal((4000, 16)),
+                              groups[0] + 1e-4 * rng.standard_normal((2000, 16)), rng.standard_normal((2000, 16))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, F.col("vec_id") % 40 == 0, trees=8, block=32).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for part in (range(0, 4000, 40), range(4000, 6000, 40), range(6000, 8000, 40)):
+        hits = 0
+        for q in part:
+            gap = ((unit - unit[q]) ** 2).sum(1)
+            gap[q] = 9
+            hits += len(found[q] & set(np.argsort(gap)[:5].tolist()))
+        assert hits >= 0.9 * 5 * len(part)
+
+
+def test_nearer_vectors_share_longer_prefixes():
+    lengths = prefix_lengths(np.array([-1, 0, 0.5, 0.9, 1]), trees=24, miss=0.1)
+    assert lengths.tolist() == sorted(lengths) and lengths[0] == 0 and lengths[-1] == 62
+    same = 1 - np.arccos(0.5) / np.pi
+    assert (1 - same ** lengths[2]) ** 24 <= 0.1 < (1 - same ** (lengths[2] + 1)) ** 24
