@@ -34,7 +34,7 @@ _FOLD = np.where(BLANKS, np.uint8(32), LOWER).astype(np.uint8)
 class NgramModel:
     """``weights`` has one number for each of ``2**BITS`` n-gram hashes.
 
-    ``rate`` is the share of label 1 in the sample, which is the prior that scores contain.
+    ``rate`` is the share of label 1 among all labelled texts, which is the prior that scores contain.
     """
 
     weights: np.ndarray
@@ -76,7 +76,9 @@ def _fit(batches: Iterable[pa.RecordBatch], rounds: int, rate: float, penalty: f
     ones, zeros = (np.bincount(ids, w[row], width) / max(n, 1) + _RARE / max(min(sizes), 1)
                    for w, n in zip((labels, 1 - labels), sizes))
     ratio = np.log(ones / zeros)
-    weights, seen, bias, bias_seen = np.zeros(width), np.full(width, 1e-8), 0.0, 1e-8
+    # A text that tells nothing scores the share of label 1 from the start.
+    bias = float(np.log(max(sizes[0], 0.5) / max(sizes[1], 0.5)))
+    weights, seen, bias_seen = np.zeros(width), np.full(width, 1e-8), 1e-8
     shuffle = np.random.default_rng(0)
     for _ in range(rounds):
         for part in np.array_split(shuffle.permutation(len(labels)), max(1, len(labels) // 100)):
@@ -99,6 +101,9 @@ def fit_ngram_model(documents: DataFrame, labels: DataFrame, label_col: str, id_
                     penalty: float = 1e-4) -> NgramModel:
     """Fit a model on up to ``per_label`` documents of each label, chosen by a hash of their ids.
 
+    A label with more documents than that is rarer in the sample than in truth.  The model's bias
+    makes up for it, so that a text's score does not depend on how much of a table was sampled.
+
     Labels other than 0 and 1 are left out; an id with both counts as 1.  A NULL text is an empty
     one.  Without any labelled document, every text scores one half.
     """
@@ -115,7 +120,10 @@ def fit_ngram_model(documents: DataFrame, labels: DataFrame, label_col: str, id_
               .mapInArrow(partial(_fit, rounds=rounds, rate=rate, penalty=penalty), "weights binary, bias double, rate double").first())
     if fitted is None:
         return NgramModel(np.zeros(1 << BITS, np.float32), 0.0)
-    return NgramModel(np.frombuffer(fitted.weights, "<f4"), fitted.bias, fitted.rate)
+    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    zeros, ones = (max(1.0, sizes.get(label, 0) / per_label) for label in (0, 1))
+    share = fitted.rate * ones / (fitted.rate * ones + (1 - fitted.rate) * zeros)
+    return NgramModel(np.frombuffer(fitted.weights, "<f4"), fitted.bias + float(np.log(ones / zeros)), share)
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,17 @@ def test_learns_a_word_and_leaves_other_texts_alone(spark):
     assert score_texts(table.limit(0), model, ["doc_id"]).count() == 0
 
 
+def test_scores_do_not_depend_on_the_share_sampled(spark):
+    rows = [(i, f"plain words that tell nothing {i * 37 % 101}", int(i % 10 == 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    whole, part = (fit_ngram_model(table, table, "toxic", per_label=n) for n in (1000, 100))
+    assert whole.rate == pytest.approx(0.1) and part.rate == pytest.approx(0.1)
+    unclear = spark.createDataFrame([(1, "plain words that tell nothing")], "doc_id bigint, text string")
+    for model in (whole, part):
+        assert score_texts(unclear, model, ["doc_id"]).first().score < 0.3
+        assert drop_toxic(unclear, model).count() == 1
+
+
 @pytest.mark.parametrize("query, label, column, least", [
     (toxicity_scores, "toxic", "score", 0.94), (quality_scores, "quality", "quality", 0.93)])
 def test_held_out_accuracy(spark, sf001, query, label, column, least):
