@@ -1,14 +1,18 @@
-"""An interpolated modified Kneser-Ney bigram model of the whole corpus.
+"""An interpolated modified Kneser-Ney n-gram model of the whole corpus.
 
-Word pairs are counted in Spark and stored in the shared folder as sorted hash arrays: files of
+Word sequences are counted in Spark and stored in the shared folder as sorted hash arrays: files of
 64-bit hashes in ascending order with their counts beside them, split into buckets by hash.  The
 workers that score texts map these files into memory, so a machine holds one copy at most, of the
 parts in use.
 
 A text is its words and one end token, and the first word follows a start mark.  The probability of
-a word after another is its discounted count, plus the discounted mass times the probability of the
-word on its own; that one rests on the number of different words it follows, and is smoothed
+a word after others is its discounted count, plus the discounted mass times its probability after
+one word less.  Only the longest sequences count how often they occur; a shorter one counts the
+different words before it, or its occurrences if it begins a text.  A word on its own is smoothed
 towards a uniform distribution that includes unknown words.
+
+Sequences are dealt by the word before the last, which all shorter forms of a sequence share, so
+one shuffle serves every length.
 """
 
 from __future__ import annotations
@@ -32,13 +36,21 @@ from tessera.sources.tables import read_table
 
 HELD_OUT = 1
 
-#: Stand for the beginning and the end of a text among the word hashes.
-_START, _END = np.uint64(1), np.uint64(2)
+#: Words in the longest sequences.
+ORDER = 3
+#: Buckets for each shuffle partition; more of them take less memory at a time.
+_BUCKETS = 4
+
+#: Stand for what lies before a text, its beginning and its end among the word hashes.
+_NOTHING, _START, _END = np.uint64(0), np.uint64(1), np.uint64(2)
 _GATHER_TOKENS = 2_000_000
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word hashes of all rows, each row closed by the end token; the word before each; its row."""
+def _sequences(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of all rows the sequence of ``order`` word hashes that it closes, and its row.
+
+    The end token closes each row.
+    """
     data = LOWER[data]
     starts, ends, first = words(data, offsets, BLANKS)
     counts = np.diff(first) + 1
@@ -47,40 +59,54 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     inside = np.ones(len(token), bool)
     inside[last] = False
     token[inside] = SpanHash(data).spans(starts, ends)
-    before = np.empty_like(token)
-    before[1:] = token[:-1]
-    before[last - counts + 1] = _START
-    return token, before, np.repeat(np.arange(len(counts)), counts)
+    row = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(token)) - (last - counts + 1)[row]
+    out = np.full((len(token), order), _NOTHING)
+    out[:, -1] = token
+    for back in range(1, order):
+        out[back:, -1 - back] = token[:-back]
+        out[place < back, -1 - back] = _NOTHING
+        out[place == back - 1, -1 - back] = _START
+    return out, row
 
 
-def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
+def _hash(sequences: np.ndarray) -> np.ndarray:
+    """One hash for each row of word hashes; a single word is its own."""
+    out = sequences[:, 0]
+    for word in sequences.T[1:]:
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + word)
+    return out
 
 
-def _pair_counts(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbouring tokens, summed over a few million tokens at a time.
+def _summed(sequences: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct sequences in ascending order, the sequences, and their summed counts."""
+    keys, first, own = np.unique(_hash(sequences), return_index=True, return_inverse=True)
+    return keys, sequences[first], np.bincount(own, n, len(keys)).astype(np.int64)
 
-    One row per bucket holds all of its pairs as arrays, which is a third smaller than a row for each.
+
+def _sequence_counts(batches: Iterable[pa.RecordBatch], buckets: int, order: int) -> Iterator[pa.RecordBatch]:
+    """Sequences of tokens, summed over a few million tokens at a time.
+
+    One row per bucket holds all of its sequences as arrays, which is a third smaller than a row for each.
     """
     held, size = [], 0
 
     def summed() -> pa.RecordBatch:
-        before, token = map(np.concatenate, zip(*held))
-        _, first, count = np.unique(_pair(before, token), return_index=True, return_counts=True)
-        bucket = before[first].view(np.int64) % buckets
-        order = np.argsort(bucket, kind="stable")
-        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        columns = [c[order] for c in (before[first], token[first], count.astype(np.uint32))]
+        _, found, count = _summed(np.concatenate(held))
+        bucket = found[:, -2].view(np.int64) % buckets
+        by_bucket = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
+        columns = [c[by_bucket] for c in (found, count.astype(np.uint32))]
         used = np.flatnonzero(np.diff(edges))
         return pa.RecordBatch.from_arrays(
             [pa.array(used.astype(np.int32)),
              *(pa.array([c[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary()) for c in columns)],
-            ["bucket", "before", "token", "n"])
+            ["bucket", "words", "n"])
 
     for _, data, offsets in slices(batches, "body"):
-        token, before, _ = _tokens(data, offsets)
-        held.append((before, token))
-        size += len(token)
+        found, _ = _sequences(data, offsets, order)
+        held.append(found)
+        size += len(found)
         if size >= _GATHER_TOKENS:
             yield summed()
             held, size = [], 0
@@ -150,26 +176,36 @@ def _tallies(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in range(1, 5)]
 
 
-def _store_pairs(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Store pairs and their first words; pass on what each second word needs, and the tallies."""
-    names = ["token", "follows", "n", "tallies"]
-    for bucket, table in _by_bucket(batches):
-        before, token, n = (np.frombuffer(b"".join(table[c].to_pylist()), kind)
-                            for c, kind in (("before", np.uint64), ("token", np.uint64), ("n", np.uint32)))
-        keys, first, own = np.unique(_pair(before, token), return_index=True, return_inverse=True)
-        count = np.bincount(own, n)
-        before, token = before[first], token[first]
-        write_sorted(folder, "pairs", bucket, keys, count.astype(np.float32)[:, None])
-        contexts, own = np.unique(before, return_inverse=True)
-        sums = [np.bincount(own, w) for w in (count, count == 1, count == 2, count > 2)]
-        write_sorted(folder, "contexts", bucket, contexts, np.stack(sums, 1).astype(np.float32))
+def _store_sequences(batches: Iterable[pa.RecordBatch], folder: str, order: int) -> Iterator[pa.RecordBatch]:
+    """Store the sequences of every length and what they follow; pass on what each last word needs, and the tallies."""
+    names = ["token", "follows", "n", "length", "tallies"]
+
+    def of_words(token: np.ndarray, follows: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         seen, own = np.unique(token, return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [signed(seen), pa.array(np.bincount(own)), pa.array(np.bincount(own, count).astype(np.int64)),
-             pa.nulls(len(seen), pa.list_(pa.int64()))], names)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([None], pa.int64()), pa.array([0]), pa.array([0]), pa.array([_tallies(count)], pa.list_(pa.int64()))],
-            names)
+        sums = [pa.array(np.bincount(own, w, len(seen)).astype(np.int64)) for w in (follows, n)]
+        return pa.RecordBatch.from_arrays(
+            [signed(seen), *sums, pa.nulls(len(seen), pa.int32()), pa.nulls(len(seen), pa.list_(pa.int64()))], names)
+
+    for bucket, table in _by_bucket(batches):
+        found, n = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("words", np.uint64), ("n", np.uint32)))
+        del table
+        keys, found, count = _summed(found.reshape(-1, order), n)
+        yield of_words(found[:, -1], np.zeros(len(found)), count)
+        for length in range(order, 1, -1):
+            # What begins a text has nothing before it; it waits for its own length with its count.
+            full = found[:, 0] != _NOTHING
+            write_sorted(folder, f"sequences{length}", bucket, keys[full], count[full].astype(np.float32)[:, None])
+            contexts, own = np.unique(_hash(found[full, :-1]), return_inverse=True)
+            c = count[full]
+            sums = [np.bincount(own, w, len(contexts)) for w in (c, c == 1, c == 2, c > 2)]
+            write_sorted(folder, f"contexts{length}", bucket, contexts, np.stack(sums, 1).astype(np.float32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None], pa.int64()), pa.array([0]), pa.array([0]), pa.array([length], pa.int32()),
+                 pa.array([_tallies(c)], pa.list_(pa.int64()))], names)
+            count = np.where(full, 1, count)
+            if length > 2:
+                keys, found, count = _summed(found[:, 1:], count)
+        yield of_words(found[:, -1], count, np.zeros(len(found)))
 
 
 def _store_words(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -197,15 +233,17 @@ def discounts(tallies: list[int]) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
+class LanguageModel:
     """Where the arrays lie, and the totals that probabilities need."""
 
     folder: str
     buckets: int
+    order: int
     words: int
     tokens: int
     pairs: int
-    pair_discounts: np.ndarray
+    #: For sequences of 2 words and more.
+    sequence_discounts: list[np.ndarray]
     word_discounts: np.ndarray
     #: The mass that discounting takes from all words together.
     spared: float
@@ -219,40 +257,45 @@ class BigramModel:
             self._tables[name] = SortedHashes(self.folder, name, self.buckets, width)
         return self._tables[name].find(keys, owners).astype(np.float64)
 
-    def probabilities(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each token after the one before it, and its training count."""
-        off = self.pair_discounts
+    def probabilities(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each sequence's last token after the others, and its training count."""
+        token, before = sequences[:, -1].copy(), sequences[:, -2].copy()
         follows, n = self._find("words", 2, token).T
         own = follows - self.word_discounts[np.minimum(follows, 3).astype(int)]
-        single = own / max(self.pairs, 1) + self.spared / (self.words + 1)
-        total, one, two, more = self._find("contexts", 4, before).T
-        count = self._find("pairs", 1, _pair(before, token), before)[:, 0]
-        known = np.maximum(total, 1)
-        both = (count - off[np.minimum(count, 3).astype(int)]
-                + (off[1] * one + off[2] * two + off[3] * more) * single) / known
-        return np.where(total > 0, both, single), n
-
-
-def fit_bigram_model(documents: DataFrame, text_col: str = "text", buckets: int | None = None) -> BigramModel:
-    """Count the word pairs of all texts and store the model in the shared folder.
-
-    ``buckets`` splits the arrays; by default there are as many as shuffle partitions, which a
+        out = own / max(self.pairs, 1) + self.spared / (self.words + 1)
+        for length, off in enumerate(self.sequence_discounts, 2):
+            part = sequences[:, -length:]
+            total, one, two, more = self._find(f"contexts{length}", 4, _hash(part[:, :-1]), before).T
+            count = self._find(f"sequences{length}", 1, _hash(part), before)[:, 0]
+            longer = (count - off[np.minimum(count, 3).astype(int)]
+                      + (off[1] * one + off[2] * two + off[3] * more) * out) / np.maximum(total, 1)
+            out = np.where(total > 0, longer, out)
+        return out, n
+
+
+def fit_language_model(documents: DataFrame, text_col: str = "text", buckets: int | None = None,
+                       order: int = ORDER) -> LanguageModel:
+    """Count the sequences of up to ``order`` words of all texts and store the model in the shared folder.
+
+    ``buckets`` splits the arrays; by default there are a few for each shuffle partition, which a
     large corpus needs more of anyway.  NULL and empty texts count as one end token each.  An empty
     table gives a model that knows no word.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = documents.sparkSession
     folder = workspace_path(spark, "language-model")
     files = mounted(folder)
     os.makedirs(f"{files}/arrays")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or _BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt(table: DataFrame) -> DataFrame:
         return table.repartition("bucket").sortWithinPartitions("bucket")
 
-    pairs = documents.select(F.coalesce(text_col, F.lit("")).alias("body")).mapInArrow(
-        partial(_pair_counts, buckets=buckets), "bucket int, before binary, token binary, n binary")
-    (dealt(pairs).mapInArrow(partial(_store_pairs, folder=f"{files}/arrays"),
-                             "token bigint, follows bigint, n bigint, tallies array<bigint>")
+    sequences = documents.select(F.coalesce(text_col, F.lit("")).alias("body")).mapInArrow(
+        partial(_sequence_counts, buckets=buckets, order=order), "bucket int, words binary, n binary")
+    (dealt(sequences).mapInArrow(partial(_store_sequences, folder=f"{files}/arrays", order=order),
+                                 "token bigint, follows bigint, n bigint, length int, tallies array<bigint>")
      .write.parquet(f"{folder}/seconds"))
     seconds = spark.read.parquet(f"{folder}/seconds")
     single = (seconds.where("token is not null").groupBy("token")
@@ -270,14 +313,14 @@ def fit_bigram_model(documents: DataFrame, text_col: str = "text", buckets: int
     by_follows = tallied(totals)
     off = discounts(by_follows)
     spared = (off[1:] @ [by_follows[0], by_follows[1], sums.often]) / sums.pairs if sums.pairs else 1.0
-    return BigramModel(f"{files}/arrays", buckets, sums.words, sums.tokens, sums.pairs,
-                       discounts(tallied(seconds.where("token is null"))), off, float(spared))
+    by_length = [discounts(tallied(seconds.where(F.col("length") == length))) for length in range(2, order + 1)]
+    return LanguageModel(f"{files}/arrays", buckets, order, sums.words, sums.tokens, sums.pairs, by_length, off, float(spared))
 
 
-def _score(batches: Iterable[pa.RecordBatch], model: BigramModel) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in slices(batches, "body"):
-        token, before, row = _tokens(data, offsets)
-        probability, n = model.probabilities(before, token)
+        sequences, row = _sequences(data, offsets, model.order)
+        probability, n = model.probabilities(sequences)
         base = np.log10((n + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
         size = rows.num_rows
         yield pa.RecordBatch.from_arrays(
@@ -287,7 +330,7 @@ def _score(batches: Iterable[pa.RecordBatch], model: BigramModel) -> Iterator[pa
             ["id", "n_tokens", "n_known", "base_score", "score"])
 
 
-def score_documents(documents: DataFrame, model: BigramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The log10 probability of every text, and what its perplexity needs.
 
     Returns one row per input row: the id, ``n_tokens`` (words and the end token), ``n_known``
@@ -306,7 +349,7 @@ def score_documents(documents: DataFrame, model: BigramModel, id_col: str = "doc
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model of four fifths of them."""
     documents = read_table(spark, folder, "documents")
-    model = fit_bigram_model(documents.where(fold("doc_id") != HELD_OUT))
+    model = fit_language_model(documents.where(fold("doc_id") != HELD_OUT))
     return score_documents(documents, model).select(
         "doc_id", (fold("doc_id") == HELD_OUT).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score", "perplexity")

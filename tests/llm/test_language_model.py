@@ -1,12 +1,13 @@
-"""The stored bigram model against one computed from plain counters."""
+"""The stored language model against ones computed from plain counters."""
 
 import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from tessera.llm.language_model import discounts, fit_bigram_model, score_documents
+from tessera.llm.language_model import discounts, fit_language_model, score_documents
 
 
 class PlainModel:
@@ -52,7 +53,7 @@ def test_scores_match_plain_counts(spark, buckets):
     assert all(model.off[1:] != 0.5)
     assert abs(sum(model.probability("a0", w) for w in [*model.words, "unknown"]) - 1) < 1e-9
     rows = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, n int")
-    fitted = fit_bigram_model(rows.repartition(3), buckets=buckets)
+    fitted = fit_language_model(rows.repartition(3), buckets=buckets, order=2)
     assert (fitted.words, fitted.tokens) == (len(model.words), sum(model.words.values()))
     asked = texts[:20] + ["new words a0 a1", None, "unseen"]
     got = score_documents(spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string"), fitted).collect()
@@ -67,6 +68,60 @@ def test_scores_match_plain_counts(spark, buckets):
 
 def test_empty_corpus(spark):
     rows = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
-    model = fit_bigram_model(rows.limit(0))
+    model = fit_language_model(rows.limit(0))
     r = score_documents(rows, model).first()
     assert (r.n_tokens, r.n_known, r.score) == (3, 0, 0.0)
+
+
+class PlainSequences:
+    """The model of any order, with tuples of words as keys."""
+
+    def __init__(self, texts, order):
+        self.order = order
+        self.counts = {k: Counter() for k in range(1, order + 1)}
+        before = {k: defaultdict(set) for k in range(1, order)}
+        for text in texts:
+            found = self.marked(text)
+            for end in range(2, len(found) + 1):
+                for k in range(1, min(order, end) + 1):
+                    part = tuple(found[end - k:end])
+                    if k == order or part[0] == "<s>":
+                        self.counts[k][part] += 1
+                    else:
+                        before[k][part].add(found[end - k - 1])
+        for k, parts in before.items():
+            self.counts[k].update({part: len(words) for part, words in parts.items()})
+        self.off = {k: discounts([sum(n == i for n in c.values()) for i in range(1, 5)]) for k, c in self.counts.items()}
+        self.after = {k: defaultdict(dict) for k in self.counts}
+        for k, c in self.counts.items():
+            for part, n in c.items():
+                self.after[k][part[:-1]][part[-1]] = n
+
+    @staticmethod
+    def marked(text):
+        return ["<s>", *(text or "").split(), "</s>"]
+
+    def probability(self, context, word):
+        k = len(context) + 1
+        lower = self.probability(context[1:], word) if context else 1 / (len(self.counts[1]) + 1)
+        after = self.after[k].get(context)
+        if not after:
+            return lower
+        off, n = self.off[k], after.get(word, 0)
+        return (n - off[min(n, 3)] + sum(off[min(m, 3)] for m in after.values()) * lower) / sum(after.values())
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_longer_sequences_match_plain_counts(spark, order):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefgh", [8, 7, 6, 5, 4, 3, 2, 1], k=rng.randint(0, 40))) for _ in range(90)]
+    model = PlainSequences(texts, order)
+    known = [w for w, in model.counts[1]]
+    assert abs(sum(model.probability(("a", "b", "a")[:order - 1], w) for w in [*known, "unknown"]) - 1) < 1e-9
+    table = spark.createDataFrame(list(enumerate([*texts, "a new word a b", None])), "doc_id bigint, text string")
+    fitted = fit_language_model(table.where(F.col("doc_id") < len(texts)).repartition(3), buckets=5, order=order)
+    for r in score_documents(table, fitted).join(table, "doc_id").collect():
+        found = model.marked(r.text)
+        expected = sum(math.log10(model.probability(tuple(found[max(0, i - order + 1):i]), found[i]))
+                       for i in range(1, len(found)))
+        assert r.score == pytest.approx(expected, rel=1e-5)
