@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import LOWER, TEXT_KEY, SpanHash, byte_set, keyed_texts, signed, slices, sliding_min, words
+from tessera.llm.text import (
+    LOWER, TEXT_KEY, SpanHash, byte_set, keyed_texts, row_key, signed, slices, sliding_min, words,
+)
 from tessera.runtime import workspace_path
 from tessera.sources.tables import read_table
 
@@ -134,13 +136,15 @@ def is_contaminated(share: int = SHARE) -> F.Column:
     return (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      **options) -> DataFrame:
     """The documents that are not contaminated, with all their columns.
 
-    Of rows that repeat an id, all go if one is contaminated.  Rows without an id stay.
+    Every row is judged by its own text, also if it has no id or shares it.
     """
-    bad = benchmark_hits(documents, benchmark, id_col, **options).where(is_contaminated()).select(id_col).distinct()
-    return documents.join(bad, id_col, "left_anti")
+    rows = documents.withColumn("_row", row_key(id_col, text_col))
+    bad = benchmark_hits(rows, benchmark, "_row", text_col, **options).where(is_contaminated()).select("_row").distinct()
+    return rows.join(bad, "_row", "left_anti").drop("_row")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -36,6 +36,11 @@ def keyed_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
                             body.alias("body"), F.col(id_col).alias("id"))
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """One number for the id and the text of a row; only rows that share both have the same."""
+    return F.xxhash64(id_col, text_col)
+
+
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column and the offsets of its rows; NULL is empty."""
     column = column.fill_null(b"" if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type) else "")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.ngrams import NgramModel, fit_ngram_model, fold, score_texts
+from tessera.llm.text import row_key
 from tessera.sources.tables import read_table
 
 HELD_OUT = 0
@@ -19,10 +20,11 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> NgramModel:
 def drop_toxic(documents: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that are likelier clean than toxic, with all their columns.
 
-    Of rows that repeat an id, all go if one is toxic.  Rows without an id stay.
+    Every row is judged by its own text, also if it has no id or shares it.
     """
-    toxic = score_texts(documents, model, [id_col], text_col).where("score >= 0.5").select(id_col).distinct()
-    return documents.join(toxic, id_col, "left_anti")
+    rows = documents.withColumn("_row", row_key(id_col, text_col))
+    toxic = score_texts(rows, model, ["_row"], text_col).where("score >= 0.5").select("_row").distinct()
+    return rows.join(toxic, "_row", "left_anti").drop("_row")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,3 +56,11 @@ def test_no_benchmark_and_no_documents(spark):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     assert sorted((r.n_words, r.n_hit) for r in benchmark_hits(documents, benchmark).collect()) == [(1, 0), (1, 0), (2, 0)]
     assert benchmark_hits(documents.limit(0), benchmark).count() == 0
+
+
+def test_rows_are_dropped_by_their_own_text(spark):
+    item = " ".join(f"word{i}" for i in range(20))
+    rows = [(1, item), (1, "something else"), (None, item), (None, "free of it"), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = drop_contaminated(table, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(1, "something else"), (None, "free of it"), (2, None)}

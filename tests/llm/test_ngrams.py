@@ -26,8 +26,10 @@ def test_learns_a_word_and_leaves_other_texts_alone(spark):
     model = fit_ngram_model(table, labels, "toxic")
     scored = score_texts(table, model, ["doc_id", "text"]).where("doc_id >= 100 and text is not null").collect()
     assert len(scored) == 100 and all((r.score >= 0.5) == ("vile" in r.text) for r in scored)
-    kept = drop_toxic(table, model)
-    assert kept.columns == table.columns and kept.where("text like '%vile%'").count() == 1
+    shared = table.union(spark.createDataFrame([(2, "vile vile", 1)], table.schema))
+    kept = drop_toxic(shared, model)
+    assert kept.columns == table.columns and kept.where("text like '%vile%'").count() == 0
+    assert kept.where("doc_id = 2").count() == 1
     untaught = fit_ngram_model(table, labels.limit(0), "toxic")
     assert {r.score for r in score_texts(table, untaught, ["doc_id"]).collect()} == {0.5}
     assert score_texts(table.limit(0), model, ["doc_id"]).count() == 0
