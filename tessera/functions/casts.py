@@ -54,6 +54,13 @@ def cast_to_target(df: DataFrame, targets: Mapping[str, tuple[str, str]], strict
     return out
 
 
+def convert_or_fail(text: Column, dtype: str, label: str) -> Column:
+    """Text as a number or date; a value that does not convert fails the job that reads it, naming ``label``."""
+    found = to_day(text) if dtype == "date" else to_number(text, dtype)
+    error = F.concat(F.lit(f"{label} has a value that does not convert to {dtype}: "), text)
+    return F.when(text.isNotNull() & found.isNull(), F.raise_error(error).cast(dtype)).otherwise(found)
+
+
 def _declared(t: str):
     m = re.fullmatch(r"\s*(\w+)\s*\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\)\s*", t)
     if not m:

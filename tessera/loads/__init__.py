@@ -8,13 +8,13 @@ The sequence is single-writer and not atomic: run one writer per target.
 """
 
 from tessera.loads.writers import (
-    DuplicateSourceKeys, LoadRefused, align_by_name, load_append, load_delete_insert, load_merge,
+    DuplicateSourceKeys, LoadRefused, align_by_name, key_range, load_append, load_delete_insert, load_merge,
     load_overwrite, load_replace_partition, load_update_matched, load_upsert,
     prepare_load, publish_view, read_target, retention_purge, write_bucketed,
 )
 
 __all__ = [
-    "DuplicateSourceKeys", "LoadRefused", "align_by_name", "load_append", "load_delete_insert", "load_merge",
+    "DuplicateSourceKeys", "LoadRefused", "align_by_name", "key_range", "load_append", "load_delete_insert", "load_merge",
     "load_overwrite", "load_replace_partition", "load_update_matched", "load_upsert",
     "prepare_load", "publish_view", "read_target", "retention_purge", "write_bucketed",
 ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import ntz
+from tessera.runtime import workspace_path
 
 
 class LoadRefused(RuntimeError):
@@ -79,13 +80,6 @@ def load_append(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
         df.write.mode("append").parquet(path)
 
 
-def _replace_via_stage(spark: SparkSession, next_state: DataFrame, path: str) -> None:
-    stage = _stage_path(path)
-    load_overwrite(next_state, stage)
-    load_overwrite(spark.read.parquet(stage), path)
-    delete_own_folder(spark, stage)
-
-
 def _same_partition(columns: Sequence[str], left: str = "l", right: str = "r") -> list[Column]:
     """Join condition on partition columns in which NULL is a partition of its own."""
     return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
@@ -258,13 +252,29 @@ class PreparedLoad:
 def prepare_load(old: DataFrame, path: str, mode: str, df: DataFrame, keys: Sequence[str] = (),
                  where: Column | None = None, partition_by: Sequence[str] | None = None,
                  preserve: Sequence[str] = (), on_insert: Mapping[str, Column] | None = None,
-                 on_update: Mapping[str, Column] | None = None) -> PreparedLoad:
+                 on_update: Mapping[str, Column] | None = None, deletes: DataFrame | None = None,
+                 keyed: bool = False) -> PreparedLoad:
     """Stage a load of ``df`` into the target ``old``, stored at ``path``, without changing the target.
 
     Modes: ``overwrite``, ``append``, ``delete_insert`` (rows where ``where`` is true leave first),
-    ``upsert`` and ``update`` (both by ``keys``).  ``df`` is computed once.
+    ``upsert`` and ``update`` (both by ``keys``).  ``df`` is computed once.  ``deletes`` holds keys that
+    leave the target before an upsert.  With ``keyed`` the partition columns follow from the keys, as
+    ranges of them do, and only partitions that hold the loaded keys are read.
+
+    If staging fails, nothing is left behind.
     """
-    load, keys = PreparedLoad(old, path, partition_by), list(keys)
+    load = PreparedLoad(old, path, partition_by)
+    try:
+        return _stage_load(load, mode, df, list(keys), where, preserve, on_insert, on_update, deletes, keyed)
+    except BaseException:
+        load.discard()
+        raise
+
+
+def _stage_load(load: PreparedLoad, mode: str, df: DataFrame, keys: list[str], where: Column | None, preserve: Sequence[str],
+                on_insert: Mapping[str, Column] | None, on_update: Mapping[str, Column] | None, deletes: DataFrame | None,
+                keyed: bool) -> PreparedLoad:
+    old, parts = load._old, load._parts
     src = load._keep("source", df)
     if mode in ("overwrite", "append"):
         load._rows, load._adds = src.select(*old.columns), mode == "append"
@@ -274,15 +284,20 @@ def prepare_load(old: DataFrame, path: str, mode: str, df: DataFrame, keys: Sequ
         kept = load._within([old.where(gone), src]).where(~gone)
         nxt = kept.unionByName(src.select(*old.columns))
     elif mode in ("upsert", "update"):
-        try:
-            check_unique_keys(src, keys)
-        except DuplicateSourceKeys:
-            load.discard()
-            raise
-        matched = old.join(src.select(*keys), keys, "left_semi")
+        check_unique_keys(src, keys)
+        changed = src.select(*keys, *[c for c in parts if c in src.columns and c not in keys])
+        if deletes is not None:
+            deletes = load._keep("deletes", deletes)
+            changed = changed.unionByName(deletes.select(*changed.columns))
+        near = old
+        if keyed and parts:
+            # The few partitions to read are known before the scan and prune it.
+            near = old.alias("l").join(changed.select(*parts).distinct().alias("r"), _same_partition(parts), "left_semi")
+        matched = near.join(changed.select(*keys), keys, "left_semi")
         entering = src if mode == "upsert" else src.join(matched.select(*keys), keys, "left_semi")
-        moves = set(partition_by or []) <= set(src.columns)
-        within = load._within([matched, entering] if moves else [matched])
+        within = load._within([matched, entering] if set(parts) <= set(src.columns) else [matched])
+        if deletes is not None:
+            within = within.join(deletes.select(*keys), keys, "left_anti")
         nxt = merge_next_state(within, src, keys, preserve, mode == "upsert", on_insert, on_update)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
@@ -293,33 +308,41 @@ def prepare_load(old: DataFrame, path: str, mode: str, df: DataFrame, keys: Sequ
 def load_upsert(spark: SparkSession, path: str, df: DataFrame, keys: Sequence[str],
                 preserve: Sequence[str] = (), on_insert: Mapping[str, Column] | None = None,
                 on_update: Mapping[str, Column] | None = None,
-                partition_by: Sequence[str] | None = None) -> None:
+                partition_by: Sequence[str] | None = None, keyed: bool = False) -> None:
     """Merge ``df`` into the target on ``keys`` (MERGE INTO ... WHEN MATCHED UPDATE WHEN NOT MATCHED INSERT).
 
     A source that repeats a key is refused.  With ``partition_by`` only the
     partitions holding an inserted, updated or moved row are rewritten.
     """
     prepare_load(spark.read.parquet(path), path, "upsert", df, keys, None, partition_by, preserve,
-                 on_insert, on_update).publish()
+                 on_insert, on_update, keyed=keyed).publish()
 
 
 def load_merge(spark: SparkSession, path: str, upserts: DataFrame, deletes: DataFrame | None,
-               keys: Sequence[str], preserve: Sequence[str] = ()) -> None:
+               keys: Sequence[str], preserve: Sequence[str] = (), partition_by: Sequence[str] | None = None,
+               keyed: bool = False) -> None:
     """MERGE with a delete branch: keys in ``deletes`` leave the target, ``upserts`` are merged as in load_upsert."""
-    check_unique_keys(upserts, keys)
-    old = spark.read.parquet(path)
-    if deletes is not None:
-        old = old.join(deletes.select(*keys), list(keys), "left_anti")
-    _replace_via_stage(spark, merge_next_state(old, upserts, keys, preserve), path)
+    prepare_load(spark.read.parquet(path), path, "upsert", upserts, keys, None, partition_by, preserve,
+                 deletes=deletes, keyed=keyed).publish()
+
+
+def key_range(key: str, width: int) -> Column:
+    """The range of ``width`` keys that a whole-number key lies in, by the first key of the range.
+
+    As a partition column it splits a table that has no natural one, so that a merge by key rewrites
+    only the ranges it touches.  Keys above all earlier ones open new ranges.
+    """
+    return F.floor(F.col(key) / width).cast("bigint") * width
 
 
 def load_update_matched(spark: SparkSession, path: str, df: DataFrame, keys: Sequence[str],
-                        partition_by: Sequence[str] | None = None) -> None:
+                        partition_by: Sequence[str] | None = None, keyed: bool = False) -> None:
     """Update rows whose key is in ``df`` with its columns; insert nothing.
 
     With ``partition_by`` only partitions that hold an updated row are rewritten.
     """
-    prepare_load(spark.read.parquet(path), path, "update", df, keys, partition_by=partition_by).publish()
+    prepare_load(spark.read.parquet(path), path, "update", df, keys, partition_by=partition_by,
+                 keyed=keyed).publish()
 
 
 def align_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -355,26 +378,32 @@ def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, keys: Seq
 
 
 def publish_view(spark: SparkSession, view: str, source: str, columns: Sequence[str]) -> DataFrame:
-    """Expose a target through a view with an explicit column list.
+    """Expose a target through a view with an explicit column list, kept in the catalog for other sessions.
 
     ``source`` is a catalog table name or a Parquet folder.  Columns added to the
     table later do not appear in the view.
     """
     src = source if not source.startswith("/") and "://" not in source else f"parquet.`{source}`"
     cols = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT {cols} FROM {src}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT {cols} FROM {src}")
     return spark.table(view)
 
 
-def retention_purge(spark: SparkSession, path: str, part_col: str, ts_col: str, cutoff) -> None:
-    """Keep only rows with ``ts_col`` at or after ``cutoff`` in a table partitioned by the date of ``ts_col``.
+def retention_purge(spark: SparkSession, table: str, part_col: str, ts_col: str, cutoff: dt.datetime) -> None:
+    """Keep only rows with ``ts_col`` at or after ``cutoff`` in a managed table partitioned by the date of ``ts_col``.
 
-    The partition filter prunes expired days at the scan, so only the retained
-    days are read; they are staged and the table is rewritten from the stage,
-    so Spark's overwrite leaves no expired partition behind.  The cost follows
-    the retained data, not the history, and no folder is deleted by hand.
+    Expired days are dropped as whole partitions, without reading them; so is the partition of rows
+    without a time.  If the cutoff lies within a day, that day alone is rewritten.  Later days keep
+    their files.
     """
-    cutoff_day = cutoff.date() if isinstance(cutoff, dt.datetime) else cutoff
-    old = spark.read.parquet(path)
-    kept = old.where((F.col(part_col) >= F.lit(cutoff_day)) & (F.col(ts_col) >= ntz(cutoff)))
-    prepare_load(old, path, "overwrite", kept, partition_by=[part_col]).publish()
+    first = cutoff.date()
+    stored = [r.partition.split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    expired = [f"DATE'{day}'" for day in stored if day[0].isdigit() and day < first.isoformat()]
+    expired += ["NULL" for day in stored if not day[0].isdigit()]
+    if expired:
+        spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION ({part_col} = {day})" for day in expired))
+    if cutoff.time() != dt.time() and first.isoformat() in stored:
+        rows = spark.table(table)
+        stage = workspace_path(spark, "retained-day")
+        rows.where((F.col(part_col) == F.lit(first)) & (F.col(ts_col) >= ntz(cutoff))).drop(part_col).write.parquet(stage)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({part_col} = DATE'{first}') SELECT * FROM parquet.`{stage}`")

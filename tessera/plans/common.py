@@ -10,6 +10,10 @@ from tessera.sources.tables import read_table
 
 SQL_DIR = Path(__file__).parent
 
+# Keys in one partition of a target that is split by key.
+ORDERS_PER_RANGE = 1_000_000
+MEMBERS_PER_RANGE = 1_000_000
+
 
 class Sources:
     """Lazy access to the source tables of one folder: ``src.trade_orders``."""

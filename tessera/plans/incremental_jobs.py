@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_live, ntz
-from tessera.loads import LoadRefused, load_merge, load_overwrite, load_upsert
+from tessera.loads import LoadRefused, key_range, load_merge, load_overwrite, load_upsert
 from tessera.operators.sets import changed_keys
-from tessera.plans.common import Sources, stage
+from tessera.plans.common import MEMBERS_PER_RANGE, ORDERS_PER_RANGE, Sources, stage
 from tessera.plans.contract_jobs import METRIC_COLUMNS
 from tessera.runtime import RunParams, workspace_path
 
@@ -97,21 +97,22 @@ def build_order_activity(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def order_activity_multi_driver(spark: SparkSession, base: str, cutoff=D(2024, 12, 1), end=D(2025, 1, 1),
-                                target: str | None = None) -> DataFrame:
+                                target: str | None = None, width: int = ORDERS_PER_RANGE) -> DataFrame:
     """Order activity kept current from two drivers, each extracted by its own update time."""
     target = target or workspace_path(spark, "order_activity")
     src = Sources(spark, base)
     orders, lines = src.trade_orders, src.order_lines
+    ranges = {"order_range": key_range("order_id", width)}
     load_overwrite(build_order_activity(extract_window(orders, "update_time", end=cutoff),
-                                        extract_window(lines, "update_time", end=cutoff)), target)
+                                        extract_window(lines, "update_time", end=cutoff)).withColumns(ranges), target, list(ranges))
     keys = stage(changed_keys({"trade_orders": orders, "order_lines": lines}, "order_id", "update_time",
                               ntz(cutoff), ntz(end)),
                  target + "__changed")
     rebuilt = build_order_activity(
         extract_window(orders, "update_time", end=end).join(keys, "order_id", "left_semi"),
         extract_window(lines, "update_time", end=end).join(keys, "order_id", "left_semi"))
-    load_upsert(spark, target, rebuilt, ["order_id"])
-    return spark.read.parquet(target)
+    load_upsert(spark, target, rebuilt.withColumns(ranges), ["order_id"], partition_by=list(ranges), keyed=True)
+    return spark.read.parquet(target).drop("order_range")
 
 
 def build_order_totals(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -125,26 +126,29 @@ def build_order_totals(orders: DataFrame, lines: DataFrame, payments: DataFrame)
 
 
 def order_totals_rebuild_affected(spark: SparkSession, base: str, cutoff=D(2024, 12, 1), end=D(2025, 1, 1),
-                                  target: str | None = None) -> DataFrame:
+                                  target: str | None = None, width: int = ORDERS_PER_RANGE) -> DataFrame:
     """Order totals refreshed by rebuilding, from the full sources, only orders touched in the window."""
     target = target or workspace_path(spark, "order_totals")
     src = Sources(spark, base)
     tables = {"trade_orders": src.trade_orders, "order_lines": src.order_lines, "payments": src.payments}
     before = {n: extract_window(t, "update_time", end=cutoff) for n, t in tables.items()}
-    load_overwrite(build_order_totals(before["trade_orders"], before["order_lines"], before["payments"]), target)
+    ranges = {"order_range": key_range("order_id", width)}
+    load_overwrite(build_order_totals(before["trade_orders"], before["order_lines"], before["payments"]).withColumns(ranges),
+                   target, list(ranges))
     affected = stage(changed_keys(tables, "order_id", "update_time", ntz(cutoff),
                                   ntz(end)), target + "__affected")
     scope = {n: extract_window(t, "update_time", end=end).join(affected, "order_id", "left_semi")
              for n, t in tables.items()}
-    load_upsert(spark, target, build_order_totals(scope["trade_orders"], scope["order_lines"], scope["payments"]),
-                ["order_id"])
-    return spark.read.parquet(target)
+    rebuilt = build_order_totals(scope["trade_orders"], scope["order_lines"], scope["payments"])
+    load_upsert(spark, target, rebuilt.withColumns(ranges), ["order_id"], partition_by=list(ranges), keyed=True)
+    return spark.read.parquet(target).drop("order_range")
 
 
 ORDER_LOAD_COLUMNS = ["order_id", "cust_id", "order_amount", "order_status", "update_time"]
 
 
-def load_trade_orders(spark: SparkSession, base: str, target: str, run: RunParams) -> DataFrame:
+def load_trade_orders(spark: SparkSession, base: str, target: str, run: RunParams,
+                      width: int = ORDERS_PER_RANGE) -> DataFrame:
     """Entry point of the order load, driven by run parameters.
 
     The initial load always overwrites, with the wide filter (live rows updated
@@ -152,17 +156,18 @@ def load_trade_orders(spark: SparkSession, base: str, target: str, run: RunParam
     rows are upserted on order_id and keep their creating cycle; a row whose
     flag is not exactly 'N' removes its order from the target.
     """
-    orders = Sources(spark, base).trade_orders
+    orders = Sources(spark, base).trade_orders.withColumn("order_range", key_range("order_id", width))
+    stored = [*ORDER_LOAD_COLUMNS, "order_range"]
     if run.initial:
         rows = extract_window(orders, "update_time", end=run.end).where(is_live())
-        load_overwrite(_with_cycles(rows.select(*ORDER_LOAD_COLUMNS), run.cycle_id), target)
+        load_overwrite(_with_cycles(rows.select(*stored), run.cycle_id), target, ["order_range"])
     else:
         window = stage(extract_window(orders, "update_time", run.start, run.end)
-                       .select(*ORDER_LOAD_COLUMNS, "del_flag"), f"{target}__extract_{run.cycle_id}")
-        live = _with_cycles(window.where(is_live()).select(*ORDER_LOAD_COLUMNS), run.cycle_id)
-        load_merge(spark, target, live, window.where(~is_live()).select("order_id"), ["order_id"],
-                   preserve=["crt_cycle_id"])
-    return spark.read.parquet(target)
+                       .select(*stored, "del_flag"), f"{target}__extract_{run.cycle_id}")
+        live = _with_cycles(window.where(is_live()).select(*stored), run.cycle_id)
+        load_merge(spark, target, live, window.where(~is_live()).select("order_id", "order_range"), ["order_id"],
+                   preserve=["crt_cycle_id"], partition_by=["order_range"], keyed=True)
+    return spark.read.parquet(target).drop("order_range")
 
 
 ORDER_RUNS = [RunParams(cycle_id=2001, end=D(2024, 12, 31), initial=True),
@@ -175,3 +180,57 @@ def trade_orders_initial_and_increment(spark: SparkSession, base: str, target: s
     for run in ORDER_RUNS:
         out = load_trade_orders(spark, base, target, run)
     return out
+
+
+def build_member_activity(actions: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per member with an action: name, number of actions, active days and latest action.
+
+    An action delivered several times counts by its earliest copy.  Actions are counted per day before
+    they are per member, so that a very active member does not gather in one task.
+    """
+    first = actions.groupBy("action_id").agg(F.min_by(F.struct("user_id", "action_time"), "ingest_time").alias("a")).select("a.*")
+    days = first.groupBy("user_id", F.to_date("action_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("action_time").alias("last"))
+    totals = days.groupBy("user_id").agg(F.sum("n").alias("active_score"), F.count("day").alias("active_days"),
+                                         F.max("last").alias("last_action_time"))
+    return totals.join(members.select("user_id", "user_name"), "user_id", "left").select(
+        "user_id", "user_name", "active_score", "active_days", "last_action_time")
+
+
+def load_member_activity(spark: SparkSession, base: str, target: str, run: RunParams,
+                         width: int = MEMBERS_PER_RANGE) -> DataFrame:
+    """Entry point of the member activity load, driven by run parameters.
+
+    The initial load takes every delivery before ``run.end``.  An increment finds the members with a
+    delivery in [start, end) and rebuilds them from all deliveries before the end, so late and repeated
+    ones, and overlapping windows, change nothing that was right.  A copy may name another member
+    than the first delivery did; all copies of the found members' actions are therefore read.
+    """
+    src = Sources(spark, base)
+    ranges = {"user_range": key_range("user_id", width)}
+    seen = extract_window(src.user_actions, "ingest_time", end=run.end).select("action_id", "user_id", "action_time", "ingest_time")
+    if run.initial:
+        load_overwrite(build_member_activity(seen, src.members).withColumns(ranges), target, list(ranges))
+    else:
+        folder = workspace_path(spark, f"member_activity_{run.cycle_id}")
+        changed = stage(extract_window(src.user_actions, "ingest_time", run.start, run.end).select("user_id").distinct(),
+                        f"{folder}/members")
+        concerned = stage(seen.join(changed, "user_id", "left_semi").select("action_id").distinct(), f"{folder}/actions")
+        rebuilt = build_member_activity(seen.join(concerned, "action_id", "left_semi"), src.members)
+        extract = stage(rebuilt.join(changed, "user_id", "left_semi").withColumns(ranges), f"{folder}/extract")
+        load_upsert(spark, target, extract, ["user_id"], partition_by=list(ranges), keyed=True)
+    return spark.read.parquet(target).drop("user_range")
+
+
+# The first load, then three days whose windows reach back over the day before.
+ACTIVITY_RUNS = [RunParams(cycle_id=3001, end=D(2024, 12, 29), initial=True),
+                 *[RunParams(cycle_id=3002 + i, start=D(2024, 12, 28 + i), end=D(2024, 12, 29 + i) + dt.timedelta(days=1))
+                   for i in range(3)]]
+
+
+def member_activity_incremental(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The member activity summary after its first load and three daily increments."""
+    target = target or workspace_path(spark, "member_activity")
+    for run in ACTIVITY_RUNS:
+        out = load_member_activity(spark, base, target, run)
+    return out

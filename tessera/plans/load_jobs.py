@@ -11,13 +11,13 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import is_live, ntz
 from tessera.loads import (
-    align_by_name, load_append, load_delete_insert, load_overwrite, load_replace_partition, load_upsert, publish_view,
-    read_target, retention_purge, write_bucketed,
+    align_by_name, key_range, load_append, load_delete_insert, load_overwrite, load_replace_partition, load_update_matched,
+    load_upsert, publish_view, read_target, retention_purge, write_bucketed,
 )
 from tessera.loads.writers import path_exists
 from tessera.loads.checked import at_least_one_row, no_nulls, publish_checked_partition, unique_key
 from tessera.operators.ranking import latest_per_key
-from tessera.plans.common import Sources
+from tessera.plans.common import MEMBERS_PER_RANGE, ORDERS_PER_RANGE, Sources
 from tessera.plans.contract_jobs import METRIC_COLUMNS
 from tessera.plans.trade_marts import order_summary
 from tessera.runtime import workspace_path
@@ -75,28 +75,32 @@ def append_action_days(spark: SparkSession, base: str, start=dt.date(2024, 12, 1
 def delete_insert_window(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Restate one quarter of invoice metrics: delete the rows the predicate selects, insert the restated rows."""
     target = target or workspace_path(spark, "invoice_metrics")
-    src = Sources(spark, base).invoice_metrics
-    load_overwrite(src, target)
-    ts = F.col("update_time")
-    window = ((ts >= ntz("2024-04-01 00:00:00"))
-              & (ts < ntz("2024-07-01 00:00:00")) & (F.col("del_flag") == "N"))
+    source = Sources(spark, base).invoice_metrics
+    # Stored by month of update, so that a restatement rewrites the months of its quarter only.
+    src = source.withColumn("update_month", F.trunc("update_time", "month"))
+    load_overwrite(src, target, ["update_month"])
+    ts, month = F.col("update_time"), F.col("update_month")
+    window = ((ts >= ntz("2024-04-01 00:00:00")) & (month >= F.lit("2024-04-01").cast("date"))
+              & (ts < ntz("2024-07-01 00:00:00")) & (month < F.lit("2024-07-01").cast("date")) & (F.col("del_flag") == "N"))
     restated = src.where(F.coalesce(window, F.lit(False)) & ~F.coalesce(F.col("inv_flag") == "inv_adj", F.lit(False)))
-    load_delete_insert(spark, target, window, restated)
-    return spark.read.parquet(target)
+    load_delete_insert(spark, target, window, restated, ["update_month"])
+    return spark.read.parquet(target).select(*source.columns)
 
 
-def upsert_order_payments(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def upsert_order_payments(spark: SparkSession, base: str, target: str | None = None,
+                          width: int = ORDERS_PER_RANGE) -> DataFrame:
     """Merge each order's latest payment into an order table; payment-only orders are inserted."""
     target = target or workspace_path(spark, "order_payments")
     src = Sources(spark, base)
     initial = src.trade_orders.select("order_id", "cust_id", F.lit(None).cast("decimal(18,2)").alias("pay_amount"),
                                       ntz(None).alias("merge_time"))
-    load_overwrite(initial, target)
+    load_overwrite(initial.withColumn("order_range", key_range("order_id", width)), target, ["order_range"])
     latest = latest_per_key(src.payments.where(F.col("order_id").isNotNull()), ["order_id"],
                             [F.col("pay_time").desc(), F.col("pay_id").desc()])
-    changes = latest.select("order_id", "pay_amount", F.col("update_time").alias("merge_time"))
-    load_upsert(spark, target, changes, ["order_id"])
-    return spark.read.parquet(target)
+    changes = latest.select("order_id", "pay_amount", F.col("update_time").alias("merge_time"),
+                            key_range("order_id", width).alias("order_range"))
+    load_upsert(spark, target, changes, ["order_id"], partition_by=["order_range"], keyed=True)
+    return spark.read.parquet(target).drop("order_range")
 
 
 def checked_scan_invoice_heads(spark: SparkSession, base: str) -> DataFrame:
@@ -160,11 +164,14 @@ def publish_order_summary_view(spark: SparkSession, base: str) -> DataFrame:
 
 def retention_purge_actions(spark: SparkSession, base: str, cutoff=dt.datetime(2024, 12, 18)) -> DataFrame:
     """Member actions stored by day of action; days older than the cutoff are dropped whole."""
-    target = workspace_path(spark, "user_actions_by_day")
+    # The catalog owns the files of a managed table, so dropping a partition removes them.
+    database = f"actions_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{workspace_path(spark, 'user_actions')}'")
+    table = f"{database}.by_day"
     acts = Sources(spark, base).user_actions.withColumn("action_date", F.to_date("action_time"))
-    load_overwrite(acts, target, partition_by=["action_date"])
-    retention_purge(spark, target, "action_date", "action_time", cutoff)
-    return spark.read.parquet(target).select(*ACTION_COLUMNS)
+    acts.hint("rebalance", "action_date").write.partitionBy("action_date").saveAsTable(table)
+    retention_purge(spark, table, "action_date", "action_time", cutoff)
+    return spark.table(table).select(*ACTION_COLUMNS)
 
 
 def quarantine_reasons(df: DataFrame) -> DataFrame:
@@ -202,14 +209,14 @@ def publish_month(stage: DataFrame, target: str, period: int) -> dict:
                                      [at_least_one_row(), unique_key("metric_id"), no_nulls("contrcat_key")])
 
 
-def update_members(spark: SparkSession, current: DataFrame, changes: DataFrame, target: str | None = None) -> DataFrame:
+def update_members(spark: SparkSession, current: DataFrame, changes: DataFrame, target: str | None = None,
+                   width: int = MEMBERS_PER_RANGE) -> DataFrame:
     """Apply a change extract to a member table: matched members take its values, nothing is inserted."""
-    from tessera.loads import load_update_matched
-
     target = target or workspace_path(spark, "members_current")
-    load_overwrite(current, target)
-    load_update_matched(spark, target, changes, ["user_id"])
-    return spark.read.parquet(target)
+    load_overwrite(current.withColumn("user_range", key_range("user_id", width)), target, ["user_range"])
+    load_update_matched(spark, target, changes.withColumn("user_range", key_range("user_id", width)), ["user_id"],
+                        ["user_range"], keyed=True)
+    return spark.read.parquet(target).drop("user_range")
 
 
 def publish_months(spark: SparkSession, stages: list[tuple[str, DataFrame, int]], target: str | None = None):

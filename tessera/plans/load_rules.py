@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.casts import BadValue, cast_to_target
 from tessera.functions.columns import audit_columns, is_live
 from tessera.loads import DuplicateSourceKeys, load_overwrite, prepare_load, read_target
+from tessera.loads.declared import DeclaredLoad, run_declared_load
 from tessera.plans.common import Sources
 from tessera.quality.checks import after_load_report, duplicate_keys
 from tessera.runtime import RunParams, workspace_path
@@ -139,3 +140,20 @@ def trial_before_overwrite(spark: SparkSession, base: str, target: str | None =
     return spark.createDataFrame(
         [(name, r["trial_status"], r["trial_rows"], r["load_status"], r["target_rows"]) for name, r in report],
         "load string, trial_status string, trial_rows bigint, load_status string, target_rows bigint")
+
+
+# Orders with their buyers, codes and amounts as numbers.
+ORDER_BUYERS = DeclaredLoad(
+    name="order_buyers", table="trade_orders", joins=[("trade_orders.cust_id", "members.user_id")],
+    keep=["trade_orders.order_id"],
+    conversions={"trade_orders.order_status": "int", "trade_orders.amount_str": "decimal(18,2)",
+                 "trade_orders.biz_date_str": "date", "members.gender_code": "int", "members.phone": "bigint"})
+
+
+def failed_load_diagnosis(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load orders with their buyers; as some text does not convert, report the columns and joins to look at."""
+    target = target or workspace_path(spark, "order_buyers")
+    load_overwrite(spark.createDataFrame([], "order_id bigint, order_status int, amount_str decimal(18,2), "
+                                             "biz_date_str date, gender_code int, phone bigint"), target)
+    src = Sources(spark, base)
+    return run_declared_load(ORDER_BUYERS, {"trade_orders": src.trade_orders, "members": src.members}, target, f"{target}__runs")

@@ -79,6 +79,8 @@ JOBS = {
     "order_product_wide": order_product_marts.order_product_wide,
     "trial_before_overwrite": load_rules.trial_before_overwrite,
     "load_run_log": runner.load_run_log,
+    "failed_load_diagnosis": load_rules.failed_load_diagnosis,
+    "member_activity_incremental": incremental_jobs.member_activity_incremental,
     "favourite_action_type": action_jobs.favourite_action_type,
     "actions_in_window_by_partition": action_jobs.actions_in_window_by_partition,
 }

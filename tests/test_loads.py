@@ -137,21 +137,38 @@ def test_append_adds_rows_and_a_rerun_repeats_them(spark):
                          key=str)
 
 
-def test_retention_keeps_rows_from_the_cutoff_and_drops_expired_days(spark):
+@pytest.mark.parametrize("hour", [0, 12])
+def test_retention_drops_expired_days_and_leaves_the_files_of_later_ones(spark, hour):
     from pathlib import Path
 
     from tessera.loads import retention_purge
 
-    path = workspace_path(spark, "t")
-    rows = [(i, dt.datetime(2024, 12, 10) + dt.timedelta(hours=7 * i)) for i in range(30)]
+    path = workspace_path(spark, "days")
+    spark.sql(f"CREATE DATABASE days{hour} LOCATION '{path}'")
+    rows = [(i, dt.datetime(2024, 12, 10) + dt.timedelta(hours=7 * i)) for i in range(30)] + [(99, None)]
     df = spark.createDataFrame(rows, "id bigint, ts timestamp_ntz").withColumn("day", F.to_date("ts"))
-    load_overwrite(df, path, partition_by=["day"])
-    cutoff = dt.datetime(2024, 12, 13, 12, 0)
-    retention_purge(spark, path, "day", "ts", cutoff)
-    got = sorted(r.id for r in spark.read.parquet(path).collect())
-    assert got == [i for i, ts in rows if ts >= cutoff]
-    days = sorted(p.name for p in Path(path).glob("day=*"))
-    assert days[0] == "day=2024-12-13" and len(days) == len({ts.date() for _, ts in rows if ts >= cutoff})
+    df.write.partitionBy("day").saveAsTable(f"days{hour}.t")
+    before = set(Path(path).rglob("*.parquet"))
+    cutoff = dt.datetime(2024, 12, 13, hour, 0)
+    retention_purge(spark, f"days{hour}.t", "day", "ts", cutoff)
+    got = sorted(r.id for r in spark.table(f"days{hour}.t").collect())
+    assert got == [i for i, ts in rows if ts and ts >= cutoff]
+    after = set(Path(path).rglob("*.parquet"))
+    expected = {p for p in before if f"day=2024-12-1{4 if hour else 3}" <= p.parent.name < "day=2025"}
+    assert {p for p in after if p.parent.name > "day=2024-12-13" or not hour} == expected
+    assert {p.parent.name for p in after} == {f"day={ts.date()}" for _, ts in rows if ts and ts >= cutoff}
+
+
+def test_a_view_serves_other_sessions_without_later_columns(spark):
+    from tessera.loads import publish_view
+
+    path = workspace_path(spark, "viewed")
+    spark.range(3).selectExpr("id", "id * 2 AS twice").write.parquet(path)
+    spark.sql(f"CREATE TABLE viewed USING parquet LOCATION '{path}'")
+    publish_view(spark, "viewed_v", "viewed", ["id"])
+    spark.sql("ALTER TABLE viewed ADD COLUMNS (more string)")
+    other = spark.newSession().table("viewed_v")
+    assert other.columns == ["id"] and other.count() == 3
 
 
 def test_streamed_state_survives_compaction_and_replays(spark):
