@@ -115,7 +115,12 @@ def _sequence_counts(batches: Iterable[pa.RecordBatch], buckets: int, order: int
 
 
 def write_sorted(folder: str, name: str, bucket: int, keys: np.ndarray, values: np.ndarray) -> None:
-    """Store keys in ascending order with their rows of values; files appear only when complete."""
+    """Store keys in ascending order with their rows of values; files appear only when complete.
+
+    Without keys there is no file, as an empty one cannot be mapped.
+    """
+    if not len(keys):
+        return
     order = np.argsort(keys)
     for part, array in (("keys", keys[order]), ("values", values[order])):
         draft = f"{folder}/{uuid.uuid4().hex}"

@@ -126,12 +126,13 @@ def fit_ngram_model(documents: DataFrame, labels: DataFrame, label_col: str, id_
     return NgramModel(np.frombuffer(fitted.weights, "<f4"), fitted.bias + float(np.log(ones / zeros)), share)
 
 
-def _score(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in slices(batches, "body"):
+def _score(batches: Iterable[pa.RecordBatch], model: NgramModel, text: str = "body") -> Iterator[pa.RecordBatch]:
+    """The rows with their scores; the text itself is passed on unless it is ``body``."""
+    for rows, data, offsets in slices(batches, text):
         score = np.array([model.weights[own].sum(dtype=np.float64) for own in _features(data, offsets)]) + model.bias
-        yield pa.RecordBatch.from_arrays(
-            [*(rows.column(c) for c in rows.schema.names if c != "body"), pa.array(1 / (1 + np.exp(-np.clip(score, -700, 700))))],
-            [*(c for c in rows.schema.names if c != "body"), "score"])
+        kept = [c for c in rows.schema.names if c != "body"]
+        yield pa.RecordBatch.from_arrays([*map(rows.column, kept), pa.array(1 / (1 + np.exp(-np.clip(score, -700, 700))))],
+                                         [*kept, "score"])
 
 
 def score_texts(documents: DataFrame, model: NgramModel, columns: list[str], text_col: str = "text") -> DataFrame:
@@ -144,6 +145,18 @@ def score_texts(documents: DataFrame, model: NgramModel, columns: list[str], tex
     return scored.select(*[F.col(n).alias(c) for c, n in renamed.items()], "score")
 
 
+def rows_scored_below(documents: DataFrame, model: NgramModel, limit: float, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores below the limit, with all their columns.
+
+    Each row carries its own score out of the one pass over the texts, so nothing is joined back.
+    """
+    plain = [f"c{i}" for i in range(len(documents.columns))]
+    kinds = ", ".join(f"{n} {f.dataType.simpleString()}" for n, f in zip(plain, documents.schema.fields))
+    text = plain[documents.columns.index(text_col)]
+    scored = documents.toDF(*plain).mapInArrow(partial(_score, model=model, text=text), f"{kinds}, score double")
+    return scored.where(F.col("score") < limit).drop("score").toDF(*documents.columns)
+
+
 def fold(id_col: str, folds: int = 5) -> F.Column:
     """A fixed fold of an id, from its text."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

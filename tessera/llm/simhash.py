@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.text import LOWER, signed, slices
+from tessera.llm.text import LOWER, row_key, signed, slices
 from tessera.operators.ranking import latest_per_key
 from tessera.runtime import workspace_path
 from tessera.sources.tables import read_table
@@ -56,7 +56,8 @@ def _fingerprints(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iter
     for rows, data, offsets in slices(batches, "body"):
         text = LOWER[data].tobytes()
         prints = np.array([fingerprint(text[a:b], shingle_words) for a, b in zip(offsets, offsets[1:])], np.uint64)
-        yield pa.RecordBatch.from_arrays([rows.column("id"), signed(prints)], ["id", "fingerprint"])
+        kept = [c for c in rows.schema.names if c != "body"]
+        yield pa.RecordBatch.from_arrays([*map(rows.column, kept), signed(prints)], [*kept, "fingerprint"])
 
 
 def _position_sets(agreeing: int) -> list[tuple[int, ...]]:
@@ -107,6 +108,28 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
+def _grouped(documents: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int, *more: Column) -> DataFrame:
+    """Id, ``fingerprint`` and further columns of every document, and the first ``node`` of its group.
+
+    A node is a distinct fingerprint with its smallest id.  Nodes are ordered by their ids, those
+    without one last, so the first node of a group holds the group's smallest id.
+    """
+    spark = documents.sparkSession
+    folder = workspace_path(spark, "simhash")
+    rows = documents.select(F.col(id_col).alias("id"), *more, F.coalesce(F.col(text_col), F.lit("")).alias("body"))
+    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != "body"]
+    (rows.mapInArrow(partial(_fingerprints, shingle_words=shingle_words), ", ".join([*kinds, "fingerprint bigint"]))
+     .write.parquet(f"{folder}/documents"))
+    prints = spark.read.parquet(f"{folder}/documents")
+    (prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
+     .select("fingerprint", F.struct(F.col("id").isNull().alias("last"), "id", "fingerprint").alias("node"))
+     .write.parquet(f"{folder}/nodes"))
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    groups = connected_components(linked_fingerprints(nodes, max_bits))
+    found = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("node"))
+    return prints.join(found, "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Fingerprint every document and group those within reach of each other.
@@ -117,34 +140,26 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts are lower-cased in A-Z and split at ASCII white space.  NULL, empty and blank texts have
     fingerprint 0 and link like any other.  Documents with equal fingerprints are one node of the
-    search, so large groups of copies cost one row.  A NULL id is never a component's smallest id
-    unless it has no other.  Other columns play no part.
+    search, so large groups of copies cost one row.  Rows without an id link like any other; their
+    component is NULL only if no row they reach has an id.  Rows that share an id are judged by their
+    own texts.  Other columns play no part.
     """
-    spark = documents.sparkSession
-    folder = workspace_path(spark, "simhash")
-    kind = documents.schema[id_col].dataType.simpleString()
-    (documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
-     .mapInArrow(partial(_fingerprints, shingle_words=shingle_words), f"id {kind}, fingerprint bigint")
-     .write.parquet(f"{folder}/documents"))
-    prints = spark.read.parquet(f"{folder}/documents")
-    prints.groupBy("fingerprint").agg(F.min("id").alias("node")).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
-    groups = connected_components(linked_fingerprints(nodes.where("node is not null"), max_bits))
-    found = (nodes.join(groups, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component")))
-    return prints.join(found, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component")
+    return _grouped(documents, id_col, text_col, shingle_words, max_bits).select(
+        F.col("id").alias(id_col), "fingerprint", F.col("node.id").alias("component"))
 
 
-def keep_one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def keep_one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Of rows that repeat an id, the one with the smallest text stays.  Rows without an id all stay,
-    as nothing tells them apart.  All columns are kept.
+    Rows are told apart by id and text together: different texts that share an id, or have none, stay
+    unless they are near duplicates of another row, and of equal rows one stays.  All columns are kept.
     """
-    groups = near_duplicates(documents, id_col, text_col, **options)
-    kept = groups.where(F.col(id_col) == F.col("component")).select(id_col).distinct()
-    found = latest_per_key(documents.join(kept, id_col, "left_semi"), [id_col], [F.col(text_col)])
-    return found.unionByName(documents.where(F.col(id_col).isNull()))
+    rows = documents.withColumn("_row", row_key(id_col, text_col))
+    groups = _grouped(rows, id_col, text_col, shingle_words, max_bits, F.col("_row").alias("row"))
+    first = groups.where((F.col("fingerprint") == F.col("node.fingerprint")) & F.col("id").eqNullSafe(F.col("node.id")))
+    kept = first.groupBy("fingerprint").agg(F.min("row").alias("_row")).select("_row")
+    return latest_per_key(rows.join(kept, "_row", "left_semi"), ["_row"], [F.col(text_col)]).drop("_row")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,8 +37,11 @@ def keyed_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def row_key(id_col: str, text_col: str) -> Column:
-    """One number for the id and the text of a row; only rows that share both have the same."""
-    return F.xxhash64(id_col, text_col)
+    """128 bits for the id and the text of a row, with NULLs as values of their own; only rows that share both have the same."""
+    body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    marks = F.concat_ws(",", F.col(id_col).isNull().cast("string"), F.col(text_col).isNull().cast("string"),
+                        F.length(F.col(id_col).cast("string")).cast("string"), F.col(id_col).cast("string"))
+    return F.unhex(F.md5(F.concat(marks.cast("binary"), F.lit(b","), body)))
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.ngrams import NgramModel, fit_ngram_model, fold, score_texts
-from tessera.llm.text import row_key
+from tessera.llm.ngrams import NgramModel, fit_ngram_model, fold, rows_scored_below, score_texts
 from tessera.sources.tables import read_table
 
 HELD_OUT = 0
@@ -17,14 +16,12 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> NgramModel:
     return fit_ngram_model(documents, labels.where(fold("doc_id") != HELD_OUT), "toxic")
 
 
-def drop_toxic(documents: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_toxic(documents: DataFrame, model: NgramModel, text_col: str = "text") -> DataFrame:
     """The documents that are likelier clean than toxic, with all their columns.
 
-    Every row is judged by its own text, also if it has no id or shares it.
+    Every row is judged by its own text, whatever its id; a NULL text is an empty one.
     """
-    rows = documents.withColumn("_row", row_key(id_col, text_col))
-    toxic = score_texts(rows, model, ["_row"], text_col).where("score >= 0.5").select("_row").distinct()
-    return rows.join(toxic, "_row", "left_anti").drop("_row")
+    return rows_scored_below(documents, model, 0.5, text_col)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

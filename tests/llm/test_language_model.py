@@ -125,3 +125,10 @@ def test_longer_sequences_match_plain_counts(spark, order):
         expected = sum(math.log10(model.probability(tuple(found[max(0, i - order + 1):i]), found[i]))
                        for i in range(1, len(found)))
         assert r.score == pytest.approx(expected, rel=1e-5)
+
+
+def test_few_texts_leave_most_buckets_empty(spark):
+    rows = spark.createDataFrame([(1, "one two"), (2, "one"), (3, None)], "doc_id bigint, text string")
+    got = score_documents(rows, fit_language_model(rows, buckets=160)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in got) == [(1, 3, 3), (2, 2, 2), (3, 1, 1)]
+    assert all(r.score < 0 for r in got)

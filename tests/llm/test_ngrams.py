@@ -30,6 +30,7 @@ def test_learns_a_word_and_leaves_other_texts_alone(spark):
     kept = drop_toxic(shared, model)
     assert kept.columns == table.columns and kept.where("text like '%vile%'").count() == 0
     assert kept.where("doc_id = 2").count() == 1
+    assert "Join" not in kept._jdf.queryExecution().optimizedPlan().toString()
     untaught = fit_ngram_model(table, labels.limit(0), "toxic")
     assert {r.score for r in score_texts(table, untaught, ["doc_id"]).collect()} == {0.5}
     assert score_texts(table.limit(0), model, ["doc_id"]).count() == 0

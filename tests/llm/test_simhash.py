@@ -1,6 +1,7 @@
 """SimHash fingerprints and groups against a plain computation over all pairs."""
 
 import random
+from collections import Counter
 
 import xxhash
 
@@ -29,7 +30,8 @@ def plain_groups(nodes, linked):
     return group
 
 
-def test_fingerprints_and_groups_match_all_pairs(spark):
+def sample_texts():
+    """Texts with several slightly changed copies each, and odd ones."""
     rng = random.Random(3)
     vocabulary = ["Wort", "élan", "to", "be", "OR", "not", "x9", "É"]
     texts = [None, "", " \t\n", "one", "One  two", "one two three"]
@@ -39,7 +41,11 @@ def test_fingerprints_and_groups_match_all_pairs(spark):
         for _ in range(4):
             base[rng.randrange(len(base))] = "changed"
             texts.append("  ".join(base))
-    texts += [texts[10]] * 5
+    return texts + [texts[10]] * 5
+
+
+def test_fingerprints_and_groups_match_all_pairs(spark):
+    texts = sample_texts()
     rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, node bigint")
     prints = [plain_fingerprint(t) for t in texts]
     groups = plain_groups(range(len(texts)), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
@@ -67,13 +73,30 @@ def test_links_find_every_pair_for_each_distance(spark):
 
 
 def test_repeated_ids_and_missing_ids(spark):
-    rows = spark.createDataFrame([(1, "b c d"), (1, "b c d"), (None, "b c d"), (None, "q r s"), (2, "B C D")],
-                                 "doc_id bigint, text string")
+    rows = spark.createDataFrame([(1, "b c d"), (1, "b c d"), (None, "b c d"), (None, "q r s"), (None, "q r s"), (2, "B C D"),
+                                  (2, "other words here"), (2, None), (3, "")], "doc_id bigint, text string")
     assert sorted(map(str, keep_one_of_each_group(rows).collect())) == [
-        "Row(doc_id=1, text='b c d')", "Row(doc_id=None, text='b c d')", "Row(doc_id=None, text='q r s')"]
+        "Row(doc_id=1, text='b c d')", "Row(doc_id=2, text='other words here')", "Row(doc_id=2, text=None)",
+        "Row(doc_id=None, text='q r s')"]
     assert near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_links_run_through_rows_without_an_id_and_not_through_shared_ids(spark):
+    texts = sample_texts()
+    # Every third row has no id, and far-apart rows share one.
+    ids = [None if i % 3 == 0 else i % 20 for i in range(len(texts))]
+    prints = [plain_fingerprint(t) for t in texts]
+    groups = plain_groups(range(len(texts)), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
+    members = {}
+    for i, group in groups.items():
+        members.setdefault(group, []).append(ids[i])
+    least = {g: min((i for i in found if i is not None), default=None) for g, found in members.items()}
+    rows = spark.createDataFrame([(i, t) for i, t in zip(ids, texts)], "doc_id bigint, text string")
+    got = Counter((r.doc_id, r.fingerprint % 2**64, r.component) for r in near_duplicates(rows).collect())
+    assert got == Counter((i, p, least[groups[n]]) for n, (i, p) in enumerate(zip(ids, prints)))
+    assert keep_one_of_each_group(rows).count() == len(members)
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, 100 + i) for i in range(30)] + [(101, 100)]
