@@ -16,13 +16,14 @@ holds more than one bucket.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
-from itertools import chain, islice
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +41,37 @@ TOKENIZER_B = "piece_bpe_32k.model"
 
 #: Vectors that are summed at once.
 FAN = 64
+#: Parts of the stored counts.  Pairs grow with the vocabularies rather than with the corpus, so a few are enough.
+BUCKETS = 16
 
 _ID_BITS = 20
 _IDS = (1 << _ID_BITS) - 1
-#: Pieces of text whose alignment a worker keeps; about 250 MB.
-_REMEMBERED = 500_000
+#: Pieces of text whose alignment a worker keeps; about 100 MB.
+_REMEMBERED = 250_000
+#: Bytes of text that are aligned at once.
+_AT_ONCE = 500_000
 _GATHER_PAIRS = 4_000_000
+#: Pieces that are tokenized as one text.
+_TOGETHER = 64
+_UNKNOWN, _UNFINISHED = -1, -2
+#: Marks a piece that ends in white space because its text does; such words are no pieces elsewhere.
+_LAST = b"\xff "
+
+#: How byte-level tokenizers cut a text before they merge bytes.
+_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and where each begins among the sorted ones."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return values[first], first
+
+
+def _times(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs."""
+    found, first = _distinct(values)
+    return found, np.diff(np.append(first, len(values)))
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -150,6 +176,57 @@ def _bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(pairs.copy()) % np.uint64(buckets)).astype(np.int64)
 
 
+class TokenizerPair:
+    """Both tokenizers, and the bytes that each of their tokens stands for."""
+
+    def __init__(self, path_a: str, path_b: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from sentencepiece import SentencePieceProcessor
+
+        self.encode_a, self.bytes_a = _byte_level_encoder(path_a)
+        model = SentencePieceProcessor(model_file=path_b)
+        names = [model.id_to_piece(i) for i in range(model.vocab_size())]
+        self.encode_b = partial(model.encode, num_threads=1)
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in enumerate(names)]
+        if max(len(self.bytes_a), len(self.bytes_b)) > _IDS:
+            raise ValueError(f"vocabularies may hold up to {_IDS} tokens")
+        self.lengths_a, self.lengths_b = (np.array(list(map(len, t)), np.int64) for t in (self.bytes_a, self.bytes_b))
+        #: Ids as text with what may follow them: two forms of each A id, then two of each B id.
+        self.texts = [f"{i}{end}" for ids, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for i in range(len(ids)) for end in ends]
+        #: Whether a space after another character always starts a token of B, as it does in A.
+        self.cuts_at_spaces = not any(re.search("[^▁]▁", p) for p in names)
+
+
+def _byte_level_encoder(path: str) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
+    """A function that encodes texts with a byte-level file of the tokenizers library, and its tokens' bytes.
+
+    Names of special tokens are plain text.  Where ids follow the order of the merges, which is usual,
+    tiktoken gives the same ids several times faster.
+    """
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    vocabulary, merges = stored["model"]["vocab"], stored["model"]["merges"]
+    tokens = [b""] * (max([*vocabulary.values(), *(t["id"] for t in stored["added_tokens"])]) + 1)
+    special = {t["content"] for t in stored["added_tokens"]}
+    for token, i in vocabulary.items():
+        tokens[i] = token.encode() if token in special else _byte_level(token)
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    cut = stored["pre_tokenizer"]
+    if (merged == sorted(merged) and cut["type"] == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
+            and not stored["normalizer"]):
+        from tiktoken import Encoding
+
+        ranks = {tokens[i]: i for token, i in vocabulary.items() if token not in special}
+        encode = Encoding("byte-level", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return lambda texts: list(map(encode, texts)), tokens
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens
+
+
 class Aligner:
     """Aligns texts piece by piece, remembering pieces it has seen.
 
@@ -158,98 +235,114 @@ class Aligner:
     text can be aligned one by one.
     """
 
-    def __init__(self, tokenizer_a: str, tokenizer_b: str, counts: PairCounts | None = None):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_file(tokenizer_a)
-        self._a.encode_special_tokens = True
-        self._b = SentencePieceProcessor(model_file=tokenizer_b)
-        self._counts = counts
-        size_a, size_b = self._a.get_vocab_size(), self._b.vocab_size()
-        if max(size_a, size_b) > _IDS:
-            raise ValueError(f"vocabularies may hold up to {_IDS} tokens")
-        self._bytes_a = [_byte_level(self._a.id_to_token(i) or "") for i in range(size_a)]
-        names = [self._b.id_to_piece(i) for i in range(size_b)]
-        self._bytes_b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
-                         for i, p in enumerate(names)]
-        self._lengths_a, self._lengths_b = (np.array(list(map(len, t)), np.int64) for t in (self._bytes_a, self._bytes_b))
-        self._whole = any(re.search("[^▁]▁", p) for p in names)
-        #: Words that end in white space, so that a space after them starts no piece.
-        self._unfinished: set[bytes] = set()
+    def __init__(self, tokenizers: TokenizerPair, counts: PairCounts | None = None):
+        self._with, self._counts = tokenizers, counts
+        #: The number of each piece.  A word that ends in white space is none, as a space after it starts no piece.
         self._index: dict[bytes, int] = {}
         #: One row of numbers per piece: bad, tokens A and B, groups, links, best links, sum of counts.
-        self._numbers = np.zeros((0, 7), np.int64)
+        self._numbers, self._uses = np.zeros((0, 7), np.int64), np.zeros(0, np.int64)
         self._pairs, self._ends, self._texts = np.zeros(0, np.uint64), np.zeros(1, np.int64), []
 
     def pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the pieces of all texts in order, and how many each text has."""
         if len(self._index) > _REMEMBERED:
             self._forget(_REMEMBERED // 2)
-        if self._whole:
-            found = [[t] if t else [] for t in texts]
-        else:
-            found = [t.split(b" ") if t else [] for t in texts]
-            self._unfinished.update(w for w in set().union(*found) if w not in self._index and (
-                not w or w[-4:].decode(errors="ignore")[-1:].isspace()))
-            found = [words if self._unfinished.isdisjoint(words) else self._joined(words) for words in found]
-        new = [w for w in set().union(*found) if w not in self._index]
-        for part in range(0, len(new), 50_000):
-            self._learn(new[part:part + 50_000])
-        sizes = np.array(list(map(len, found)), np.int64)
-        return np.fromiter(map(self._index.__getitem__, chain.from_iterable(found)), np.int64, int(sizes.sum())), sizes
+        cut = self._with.cuts_at_spaces
+        found = [(t.split(b" ") if cut else [t]) if t else [] for t in texts]
+        numbers, sizes = self._numbered(found, cut)
+        if (numbers == _UNFINISHED).any():
+            row = np.repeat(np.arange(len(texts)), sizes)
+            for i in set(row[numbers == _UNFINISHED].tolist()):
+                found[i] = self._joined(found[i])
+            numbers, sizes = self._numbered(found, False)
+        self._uses += np.bincount(numbers, minlength=len(self._uses))
+        return numbers, sizes
+
+    def _numbered(self, found: list[list[bytes]], words: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each piece, learning new ones; of ``words``, some may turn out not to be pieces."""
+        flat = list(chain.from_iterable(found))
+        numbers = np.fromiter(map(self._index.get, flat, repeat(_UNKNOWN)), np.int64, len(flat))
+        missing = np.flatnonzero(numbers == _UNKNOWN).tolist()
+        new = {flat[i] for i in missing}
+        if words:
+            unfinished = {w for w in new if not w or w[-1] <= 32 or w[-1] >= 128 and w[-4:].decode(errors="ignore")[-1:].isspace()}
+            self._index.update(zip(unfinished, repeat(_UNFINISHED)))
+            new -= unfinished
+        new = list(new)
+        for part in range(0, len(new), 20_000):
+            self._learn(new[part:part + 20_000])
+        numbers[missing] = [self._index[flat[i]] for i in missing]
+        return numbers, np.array(list(map(len, found)), np.int64)
 
     def _joined(self, words: list[bytes]) -> list[bytes]:
         """Words put together again where the space between them starts no piece."""
         out, held = [], []
         for word in words:
             held.append(word)
-            if word not in self._unfinished:
+            if self._index[word] != _UNFINISHED:
                 out.append(b" ".join(held))
                 held = []
         if held:
             # White space at the end of a text belongs to the piece before it.
-            out[-1:] = [b" ".join(out[-1:] + held)]
+            out[-1:] = [b" ".join(out[-1:] + held) + _LAST]
         return out
 
     def _forget(self, keep: int) -> None:
-        """Keep the oldest pieces, since frequent ones are met early."""
-        self._index = dict(islice(self._index.items(), keep))
-        self._numbers, self._texts = self._numbers[:keep].copy(), self._texts[:keep]
-        self._ends = self._ends[:keep + 1].copy()
-        self._pairs = self._pairs[:self._ends[-1]].copy()
-        self._unfinished = set()
+        """Keep only the pieces that were used most."""
+        kept = np.zeros(len(self._uses), bool)
+        kept[np.argsort(-self._uses, kind="stable")[:keep]] = True
+        number = np.cumsum(kept) - 1
+        self._index = {w: int(number[i]) for w, i in self._index.items() if i >= 0 and kept[i]}
+        self._numbers, self._uses = self._numbers[kept], self._uses[kept]
+        if self._counts:
+            self._texts = [self._texts[i] for i in np.flatnonzero(kept)]
+        else:
+            starts, sizes = self._ends[:-1][kept], np.diff(self._ends)[kept]
+            self._pairs, self._ends = self._pairs[_ranges(starts, sizes)], np.append(0, np.cumsum(sizes))
+
+    def _encoded(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of A and B for all pieces in a row, and which pieces have none because they do not come back whole."""
+        bad = np.zeros(len(pieces), bool)
+
+        def encode(texts: list[str], expected: bytes) -> list[list[list[int]]] | None:
+            found = [self._with.encode_a([" " + t for t in texts]), self._with.encode_b(texts)]
+            whole = all(b"".join(map(t.__getitem__, chain.from_iterable(ids))) == expected
+                        for t, ids in zip((self._with.bytes_a, self._with.bytes_b), found))
+            return found if whole else None
+
+        plain = [p.decode(errors="replace") for p in pieces]
+        # Many short texts take longer than one; pieces that end in white space would run into the next one.
+        if not any(p[-1:].isspace() for p in plain):
+            texts = [" ".join(plain[i:i + _TOGETHER]) for i in range(0, len(plain), _TOGETHER)]
+            found = encode(texts, b" " + b" ".join(pieces))
+        else:
+            found = None
+        if found is None:
+            found = [], []
+            for i, (text, piece) in enumerate(zip(plain, pieces)):
+                one = encode([text], b" " + piece)
+                bad[i] = one is None
+                for ids, own in zip(found, one or ()):
+                    ids += own
+        return *(np.fromiter(chain.from_iterable(ids), np.int64) for ids in found), bad
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Align new pieces, all at once: their bytes follow each other like one text."""
-        plain = [p.decode(errors="replace") for p in pieces]
-        ids_a = [e.ids for e in self._a.encode_batch_fast([" " + p for p in plain], add_special_tokens=False)]
-        ids_b = self._b.encode(plain, num_threads=1)
-        sizes = np.array([len(p) + 1 for p in pieces], np.int64)
-        bad = np.zeros(len(pieces), bool)
-        expected = b" " + b" ".join(pieces)
-        if not all(b"".join(map(t.__getitem__, chain.from_iterable(ids))) == expected
-                   for t, ids in ((self._bytes_a, ids_a), (self._bytes_b, ids_b))):
-            for i, piece in enumerate(pieces):
-                if any(b"".join(map(t.__getitem__, ids[i])) != b" " + piece
-                       for t, ids in ((self._bytes_a, ids_a), (self._bytes_b, ids_b))):
-                    bad[i], sizes[i], ids_a[i], ids_b[i] = True, 0, [], []
-        (a, a_sizes), (b, b_sizes) = ((np.fromiter(chain.from_iterable(ids), np.int64), np.array(list(map(len, ids)), np.int64))
-                                      for ids in (ids_a, ids_b))
-        a_ends, b_ends = np.cumsum(self._lengths_a[a]), np.cumsum(self._lengths_b[b])
-        ends = np.zeros((2, int(sizes.sum()) + 1), bool)
+        texts = [p.removesuffix(_LAST) for p in pieces]
+        a, b, bad = self._encoded(texts)
+        last = np.cumsum(np.where(bad, 0, [len(t) + 1 for t in texts]))
+        a_ends, b_ends = np.cumsum(self._with.lengths_a[a]), np.cumsum(self._with.lengths_b[b])
+        ends = np.zeros((2, int(last[-1]) + 1), bool)
         ends[0, a_ends] = ends[1, b_ends] = True
         both = ends.all(0)
         closed = np.cumsum(both)
         groups = int(closed[-1])
         a_group, b_group = closed[a_ends] - both[a_ends], closed[b_ends] - both[b_ends]
         n_a, n_b = np.bincount(a_group, minlength=groups), np.bincount(b_group, minlength=groups)
-        last = np.cumsum(sizes)
         group_edges = np.append(0, closed[last])
 
         # A token may occur often in one group; distinct ones with their numbers keep the links few.
-        (a_keys, a_times), (b_keys, b_times) = (np.unique(g << _ID_BITS | t, return_counts=True) for g, t in ((a_group, a), (b_group, b)))
+        (a_keys, a_times), (b_keys, b_times) = (_times(g << _ID_BITS | t) for g, t in ((a_group, a), (b_group, b)))
         of_a = a_keys >> _ID_BITS
         b_first = np.searchsorted(b_keys >> _ID_BITS, np.arange(groups + 1))
         partners = np.diff(b_first)[of_a]
@@ -262,32 +355,39 @@ class Aligner:
             return np.diff(np.append(0, np.cumsum(values))[edges])
 
         numbers = np.zeros((len(pieces), 7), np.int64)
-        numbers[:, :5] = np.stack([bad, a_sizes, b_sizes, np.diff(group_edges), per_piece(n_a * n_b, group_edges)], 1)
+        numbers[:, :5] = np.stack([bad, per_piece(n_a, group_edges), per_piece(n_b, group_edges), np.diff(group_edges),
+                                   per_piece(n_a * n_b, group_edges)], 1)
         if self._counts:
             counts = self._counts.find(pairs)
             best = counts == self._counts.highest[(pairs >> np.uint64(_ID_BITS)).astype(np.int64)]
             numbers[:, 5:] = np.stack([per_piece(times * best, pair_ends), per_piece(times * counts, pair_ends)], 1)
-            text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-            a_at, b_at = (np.append(0, np.cumsum(n)).tolist() for n in (n_a, n_b))
-            text = [f"{','.join(text_a[a_at[g]:a_at[g + 1]])}|{','.join(text_b[b_at[g]:b_at[g + 1]])}" for g in range(groups)]
-            edges = group_edges.tolist()
-            self._texts += [";".join(text[x:y]) for x, y in zip(edges, edges[1:])]
+            # The A ids of each group stand before its B ids; the last of either has a mark of its own.
+            a_end, b_end = np.append(0, np.cumsum(n_a)), np.append(0, np.cumsum(n_b))
+            a_at, b_at = np.arange(len(a)), np.arange(len(b))
+            forms = np.empty(len(a) + len(b), np.int64)
+            forms[a_at + b_end[a_group]] = 2 * a + (a_at + 1 == a_end[a_group + 1])
+            forms[b_at + a_end[b_group + 1]] = 2 * (len(self._with.bytes_a) + b) + (b_at + 1 == b_end[b_group + 1])
+            text = list(map(self._with.texts.__getitem__, forms.tolist()))
+            edges = (a_end + b_end)[group_edges].tolist()
+            self._texts += ["".join(text[x:y]) for x, y in zip(edges, edges[1:])]
         else:
             self._ends = np.append(self._ends, self._ends[-1] + pair_ends[1:])
             self._pairs = np.append(self._pairs, pairs)
         self._index.update(zip(pieces, range(len(self._numbers), len(self._numbers) + len(pieces))))
         self._numbers = np.append(self._numbers, numbers, 0)
+        self._uses = np.append(self._uses, np.zeros(len(pieces), np.int64))
 
     def linked(self, texts: list[bytes]) -> np.ndarray:
         """The distinct linked pairs of every text, one text after another."""
         found, sizes = self.pieces(texts)
         row = np.repeat(np.arange(len(texts)), sizes)
         bad = np.bincount(row, self._numbers[found, 0], len(texts)) > 0
-        distinct = np.unique((row << 32 | found)[~bad[row]])
+        distinct, _ = _distinct((row << 32 | found)[~bad[row]])
         row, found = distinct >> 32, distinct & 0xFFFFFFFF
         sizes = self._ends[found + 1] - self._ends[found]
         pairs = self._pairs[_ranges(self._ends[found], sizes)]
-        return np.unique(np.repeat(row, sizes).astype(np.uint64) << np.uint64(2 * _ID_BITS) | pairs) & np.uint64((1 << 2 * _ID_BITS) - 1)
+        keyed, _ = _distinct(np.repeat(row, sizes).astype(np.uint64) << np.uint64(2 * _ID_BITS) | pairs)
+        return keyed & np.uint64((1 << 2 * _ID_BITS) - 1)
 
     def described(self, texts: list[bytes]) -> tuple[np.ndarray, list[str | None]]:
         """Tokens A and B, groups, links, best links and summed counts of every text, and its groups as text."""
@@ -297,7 +397,7 @@ class Aligner:
         fine = (sizes > 0) & (sums[:, 0] == 0)
         found = found.tolist()
         return np.where(fine[:, None], sums[:, 1:], 0), [
-            ";".join(map(self._texts.__getitem__, found[x:y])) if ok else None for ok, x, y in zip(fine, edges, edges[1:])]
+            "".join(map(self._texts.__getitem__, found[x:y]))[:-1] if ok else None for ok, x, y in zip(fine, edges, edges[1:])]
 
 
 def _byte_level(token: str) -> bytes:
@@ -312,10 +412,14 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+_tokenizer_pair = lru_cache(maxsize=1)(TokenizerPair)
+
+
 @lru_cache(maxsize=1)
-def _aligner(tokenizer_a: str, tokenizer_b: str, folder: str | None) -> Aligner:
+def _aligner(tokenizer_a: str, tokenizer_b: str, folder: str | None = None, buckets: int = 0, highest: bytes = b"") -> Aligner:
     """The aligner of a Python worker, which keeps what it knows from one task to the next."""
-    return Aligner(tokenizer_a, tokenizer_b)
+    counts = PairCounts(folder, buckets, np.frombuffer(highest, np.int64)) if folder else None
+    return Aligner(_tokenizer_pair(tokenizer_a, tokenizer_b), counts)
 
 
 def _texts(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
@@ -325,15 +429,17 @@ def _texts(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 def _find_pairs(batches: Iterable[pa.RecordBatch], tokenizers: tuple[str, str], buckets: int) -> Iterator[pa.RecordBatch]:
     """The distinct pairs of this task's documents and their numbers of documents, one row per bucket."""
-    aligner, part = _aligner(*tokenizers, None), TaskContext.get().partitionId()
+    aligner, part = _aligner(*tokenizers), TaskContext.get().partitionId()
     held, size = [], 0
 
     def summed() -> tuple[np.ndarray, np.ndarray]:
-        pairs, own = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-        return pairs, np.bincount(own, np.concatenate([n for _, n in held]), len(pairs)).astype(np.int64)
+        pairs, n = (np.concatenate(c) for c in zip(*held))
+        order = np.argsort(pairs)
+        pairs, first = _distinct(pairs)
+        return pairs, np.add.reduceat(n[order], first) if len(pairs) else n
 
-    for _, data, offsets in slices(batches, "body"):
-        held.append(np.unique(aligner.linked(_texts(data, offsets)), return_counts=True))
+    for _, data, offsets in slices(batches, "body", _AT_ONCE):
+        held.append(_times(aligner.linked(_texts(data, offsets))))
         size += len(held[-1][0])
         if size > _GATHER_PAIRS:
             held = [summed()]
@@ -359,7 +465,7 @@ def _row(table: pa.Table, **columns: bytes | None) -> pa.Table:
 
 
 def _merge_pairs(table: pa.Table) -> pa.Table:
-    return _row(table, pairs=np.unique(np.concatenate([np.frombuffer(p, np.uint64) for p in table["pairs"].to_pylist()])).tobytes())
+    return _row(table, pairs=_distinct(np.concatenate([np.frombuffer(p, np.uint64) for p in table["pairs"].to_pylist()]))[0].tobytes())
 
 
 def _merge_counts(table: pa.Table, folder: str) -> pa.Table:
@@ -415,18 +521,16 @@ def _tokenizers(tokenizer_a: str | None, tokenizer_b: str | None) -> tuple[str,
 
 
 def count_pairs(documents: DataFrame, tokenizer_a: str | None = None, tokenizer_b: str | None = None,
-                text_col: str = "text", buckets: int | None = None) -> PairCounts:
+                text_col: str = "text", buckets: int = BUCKETS) -> PairCounts:
     """Count for every pair of ids how many documents link it, and store the counts in the shared folder.
 
     A is a byte-level file of the tokenizers library and B a sentencepiece model that puts a space
-    before a text; by default those in ``$TOKENIZER_DIR``.  ``buckets`` splits the stored arrays; by
-    default there is one for each shuffle partition.
+    before a text; by default those in ``$TOKENIZER_DIR``.  ``buckets`` splits the stored arrays.
     """
     spark = documents.sparkSession
     folder = workspace_path(spark, "alignment")
     files = f"{mounted(folder)}/arrays"
     os.makedirs(files)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (documents.select(F.col(text_col).alias("body"))
      .mapInArrow(partial(_find_pairs, tokenizers=_tokenizers(tokenizer_a, tokenizer_b), buckets=buckets),
                  "bucket int, part int, pairs binary, n binary").write.parquet(f"{folder}/found"))
@@ -458,15 +562,9 @@ def pair_table(spark: SparkSession, counts: PairCounts) -> DataFrame:
                                                    "a bigint, b bigint, documents bigint"))
 
 
-@lru_cache(maxsize=1)
-def _counting_aligner(tokenizer_a: str, tokenizer_b: str, folder: str, buckets: int, highest: bytes) -> Aligner:
-    return Aligner(tokenizer_a, tokenizer_b, PairCounts(folder, buckets, np.frombuffer(highest, np.int64)))
-
-
 def _describe(batches: Iterable[pa.RecordBatch], tokenizers: tuple[str, str], counts: PairCounts) -> Iterator[pa.RecordBatch]:
-    _aligner.cache_clear()
-    aligner = _counting_aligner(*tokenizers, counts.folder, counts.buckets, counts.highest.tobytes())
-    for rows, data, offsets in slices(batches, "body"):
+    aligner = _aligner(*tokenizers, counts.folder, counts.buckets, counts.highest.tobytes())
+    for rows, data, offsets in slices(batches, "body", _AT_ONCE):
         numbers, groups = aligner.described(_texts(data, offsets))
         yield pa.RecordBatch.from_arrays(
             [rows.column("id"), *(pa.array(c) for c in np.ascontiguousarray(numbers.T)), pa.array(groups, pa.string())],

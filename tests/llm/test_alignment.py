@@ -97,7 +97,7 @@ def test_odd_tables(spark):
 
 def test_forgetting_pieces_changes_nothing(monkeypatch):
     folder = os.environ["TOKENIZER_DIR"]
-    aligner = alignment.Aligner(f"{folder}/{alignment.TOKENIZER_A}", f"{folder}/{alignment.TOKENIZER_B}")
+    aligner = alignment.Aligner(alignment.TokenizerPair(f"{folder}/{alignment.TOKENIZER_A}", f"{folder}/{alignment.TOKENIZER_B}"))
     texts = [f"one two {i} three{i}  x ".encode() for i in range(50)]
     first = aligner.linked(texts)
     monkeypatch.setattr(alignment, "_REMEMBERED", 20)
