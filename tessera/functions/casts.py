@@ -61,6 +61,18 @@ def convert_or_fail(text: Column, dtype: str, label: str) -> Column:
     return F.when(text.isNotNull() & found.isNull(), F.raise_error(error).cast(dtype)).otherwise(found)
 
 
+def fit_bytes(text: Column, limit: int) -> Column:
+    """The longest beginning of a text that takes at most ``limit`` bytes in UTF-8 and breaks no character.
+
+    A cut after byte k breaks a character if byte k + 1 continues one (80 to BF); as a character has at
+    most four bytes, one of the last four places to cut is whole.
+    """
+    stored = text.cast("binary")
+    cut = F.coalesce(*[F.when(~F.hex(F.substring(stored, k + 1, 1)).between("80", "BF"), F.lit(k))
+                       for k in range(limit, max(limit - 4, -1), -1)], F.lit(0))
+    return F.when(F.octet_length(text) <= limit, text).otherwise(F.substring(stored, F.lit(1), cut).cast("string"))
+
+
 def _declared(t: str):
     m = re.fullmatch(r"\s*(\w+)\s*\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\)\s*", t)
     if not m:

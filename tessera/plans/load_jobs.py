@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.casts import fit_bytes
 from tessera.functions.columns import is_live, ntz
 from tessera.loads import (
     align_by_name, key_range, load_append, load_delete_insert, load_overwrite, load_replace_partition, load_update_matched,
@@ -203,6 +204,29 @@ def contract_metrics_quarantine_ingest(spark: SparkSession, base: str) -> DataFr
             .select(*METRIC_COLUMNS, "status", "reasons"))
 
 
+# Target columns whose declared length counts bytes: the source table, its key, the text column and the limit.
+BYTE_LIMITS = [("members", "user_id", "user_name", 12), ("products", "product_id", "product_name", 50)]
+
+
+def byte_limited_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load names into columns limited in bytes, and list what was stored and what was cut.
+
+    How many values were cut is counted while they are written and kept in a log beside the targets.
+    """
+    target = target or workspace_path(spark, "names")
+    src, log, stored = Sources(spark, base), [], []
+    for table, key, column, limit in BYTE_LIMITS:
+        rows = getattr(src, table).select(F.col(key).alias("id"), fit_bytes(F.col(column), limit).alias("value"),
+                                          F.coalesce(F.octet_length(column) > limit, F.lit(False)).alias("cut"))
+        written = Observation()
+        load_overwrite(rows.observe(written, F.count(F.lit(1)).alias("rows"), F.count_if("cut").alias("cut")), f"{target}/{table}")
+        log.append((f"{table}.{column}", written.get["rows"], written.get["cut"]))
+        stored.append(spark.read.parquet(f"{target}/{table}").select(
+            F.lit(f"{table}.{column}").alias("column_name"), "id", "value", F.octet_length("value").alias("bytes"), "cut"))
+    spark.createDataFrame(log, "column_name string, rows bigint, cut bigint").write.mode("append").parquet(f"{target}__runs")
+    return stored[0].unionByName(stored[1])
+
+
 def publish_month(stage: DataFrame, target: str, period: int) -> dict:
     """Publish a staged month of metrics as one partition if it has rows, a unique metric_id and no NULL key."""
     return publish_checked_partition(stage, target, {"period_id": period},

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_live
-from tessera.operators.hierarchy import subtree_totals, walk_levels
+from tessera.operators.hierarchy import subtree_totals, unreached_nodes, walk_levels
 from tessera.plans.common import Sources
 
 # Dates on which each unit's valid version is reported.
@@ -49,6 +49,12 @@ def pu_hierarchy_expand(spark: SparkSession, base: str, max_depth: int = 10) ->
                          F.array_join(F.col("ancestors").cast("array<string>"), "/").alias("path"))
 
 
+def pu_hierarchy_gaps(spark: SparkSession, base: str, max_depth: int = 10) -> DataFrame:
+    """Units that the walk of ``pu_hierarchy_expand`` misses, with the reason and the unit to repair."""
+    parents = unit_parents(Sources(spark, base).pu_versions)
+    return unreached_nodes(parents, "pu_id", "parent_pu_id", max_depth).withColumnRenamed("repair", "repair_pu_id")
+
+
 def pu_tree_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Live contract amounts per unit and for its whole subtree, with the unit's depth.
 

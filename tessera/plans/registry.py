@@ -34,6 +34,7 @@ JOBS = {
     "outer_join_compare": contract_jobs.outer_join_compare,
     "pu_version_as_of": org_jobs.pu_version_as_of,
     "pu_hierarchy_expand": org_jobs.pu_hierarchy_expand,
+    "pu_hierarchy_gaps": org_jobs.pu_hierarchy_gaps,
     "pu_tree_rollup": org_jobs.pu_tree_rollup,
     "ordered_concat": action_jobs.ordered_concat,
     "member_sessions": action_jobs.member_sessions,
@@ -63,6 +64,7 @@ JOBS = {
     "upsert_order_payments": load_jobs.upsert_order_payments,
     "checked_scan": load_jobs.checked_scan_invoice_heads,
     "align_by_name": load_jobs.align_members_by_name,
+    "byte_limited_load": load_jobs.byte_limited_load,
     "distributed_layout": load_jobs.distributed_layout,
     "publish_view": load_jobs.publish_order_summary_view,
     "retention_purge_actions": load_jobs.retention_purge_actions,
