@@ -5,7 +5,9 @@ from __future__ import annotations
 from tessera.plans import (
     action_jobs, contract_analysis, contract_jobs, member_marts, order_jobs, org_jobs, quality_jobs, trade_marts,
 )
-from tessera.plans import evolve_jobs, incremental_jobs, load_jobs, load_rules, order_product_marts, runner, shop_marts
+from tessera.plans import (
+    evolve_jobs, incremental_jobs, load_jobs, load_rules, order_product_marts, runner, shop_marts, supply_marts,
+)
 
 JOBS = {
     "contract_pu_analysis": contract_analysis.contract_pu_analysis,
@@ -78,6 +80,7 @@ JOBS = {
     "frozen_column_diff": evolve_jobs.frozen_column_diff,
     "checked_load_run": load_rules.checked_load_run,
     "shop_center": shop_marts.shop_center,
+    "supply_chain_stock": supply_marts.supply_chain_stock,
     "order_product_wide": order_product_marts.order_product_wide,
     "trial_before_overwrite": load_rules.trial_before_overwrite,
     "load_run_log": runner.load_run_log,

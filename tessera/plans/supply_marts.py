@@ -71,7 +71,7 @@ def stock_with_sales(inventory: DataFrame, sales: DataFrame) -> DataFrame:
         stock_days(available, F.col("sales_qty_30d")).alias("stock_days"))
 
 
-def supply_chain_stock(spark: SparkSession, base: str, inventory: DataFrame,
-                       run: RunParams = RunParams()) -> DataFrame:
+def supply_chain_stock(spark: SparkSession, base: str, run: RunParams = RunParams()) -> DataFrame:
     """Latest stock per product and warehouse, with stock days against sales in the 30 days before as_of."""
-    return stock_with_sales(inventory, product_sales(Sources(spark, base), run.as_of, 30))
+    src = Sources(spark, base)
+    return stock_with_sales(src.inventory_snapshots, product_sales(src, run.as_of, 30))
