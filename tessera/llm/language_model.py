@@ -3,7 +3,8 @@
 Word sequences are counted in Spark and stored in the shared folder as sorted hash arrays: files of
 64-bit hashes in ascending order with their counts beside them, split into buckets by hash.  The
 workers that score texts map these files into memory, so a machine holds one copy at most, of the
-parts in use.
+parts in use.  The upper half of a sequence's hash stands for all words but the last, so what follows
+the same words lies side by side, and its sums are read from there.
 
 A text is its words and one end token, and the first word follows a start mark.  The probability of
 a word after others is its discounted count, plus the discounted mass times its probability after
@@ -25,11 +26,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.ngrams import fold
-from tessera.llm.text import BLANKS, LOWER, SpanHash, mix, signed, slices, words
+from tessera.llm.text import BLANKS, LOWER, SpanHash, mix, slices, words
 from tessera.llm.token_files import mounted
 from tessera.runtime import workspace_path
 from tessera.sources.tables import read_table
@@ -45,6 +47,12 @@ _BUCKETS = 4
 _NOTHING, _START, _END = np.uint64(0), np.uint64(1), np.uint64(2)
 _GATHER_TOKENS = 2_000_000
 
+#: Counts take one byte; those from here on are listed apart.
+_LARGE = 255
+#: Words that may follow others before their sums are stored and not read from the counts.
+_FEW = 16
+_LOWER_HALF = np.uint64(0xFFFFFFFF)
+
 
 def _sequences(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """For each token of all rows the sequence of ``order`` word hashes that it closes, and its row.
@@ -84,24 +92,41 @@ def _summed(sequences: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndar
     return keys, sequences[first], np.bincount(own, n, len(keys)).astype(np.int64)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values), 1)
+
+
+def _unpacked(values: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(values), kind)
+
+
+def _index_kind(words: int) -> type:
+    return np.uint16 if words <= 1 << 16 else np.uint32
+
+
 def _sequence_counts(batches: Iterable[pa.RecordBatch], buckets: int, order: int) -> Iterator[pa.RecordBatch]:
     """Sequences of tokens, summed over a few million tokens at a time.
 
-    One row per bucket holds all of its sequences as arrays, which is a third smaller than a row for each.
+    One row per bucket holds all of its sequences: the hashes of its distinct words once, and the
+    sequences as numbers of these words.  That is a quarter of the size of the hashes themselves.
     """
     held, size = [], 0
 
     def summed() -> pa.RecordBatch:
         _, found, count = _summed(np.concatenate(held))
         bucket = found[:, -2].view(np.int64) % buckets
-        by_bucket = np.argsort(bucket, kind="stable")
+        by_bucket = np.lexsort((found[:, -1], found[:, -2], bucket))
         edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-        columns = [c[by_bucket] for c in (found, count.astype(np.uint32))]
         used = np.flatnonzero(np.diff(edges))
+        columns = [[], [], []]
+        for number in used:
+            own = by_bucket[edges[number]:edges[number + 1]]
+            known, index = np.unique(found[own], return_inverse=True)
+            index = index.reshape(-1, order).T.astype(_index_kind(len(known)))
+            for column, value in zip(columns, (known.tobytes(), _packed(index), _packed(count[own]))):
+                column.append(value)
         return pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)),
-             *(pa.array([c[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary()) for c in columns)],
-            ["bucket", "words", "n"])
+            [pa.array(used.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "words", "parts", "n"])
 
     for _, data, offsets in slices(batches, "body"):
         found, _ = _sequences(data, offsets, order)
@@ -114,48 +139,95 @@ def _sequence_counts(batches: Iterable[pa.RecordBatch], buckets: int, order: int
         yield summed()
 
 
-def write_sorted(folder: str, name: str, bucket: int, keys: np.ndarray, values: np.ndarray) -> None:
-    """Store keys in ascending order with their rows of values; files appear only when complete.
+def _store(path: str, **arrays: np.ndarray) -> None:
+    """Write each array to a file of its own, which appears only when complete."""
+    for name, array in arrays.items():
+        draft = f"{os.path.dirname(path)}/{uuid.uuid4().hex}"
+        array.tofile(draft)
+        os.replace(draft, f"{path}.{name}")
 
-    Without keys there is no file, as an empty one cannot be mapped.
-    """
-    if not len(keys):
+
+def _split_large(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts as single bytes, and the places and values of those that do not fit."""
+    at = np.flatnonzero(counts >= _LARGE)
+    return np.minimum(counts, _LARGE).astype(np.uint8), np.stack([at, counts[at]], 1).astype(np.int64)
+
+
+class _Counts:
+    """Stored counts, read by place."""
+
+    def __init__(self, path: str, name: str):
+        self._small = np.memmap(f"{path}.{name}", np.uint8, "r")
+        self._places, self._values = np.fromfile(f"{path}.{name}_large", np.int64).reshape(-1, 2).T
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        out = self._small[at].astype(np.int64)
+        large = np.flatnonzero(out == _LARGE)
+        out[large] = self._values[np.searchsorted(self._places, at[large])]
+        return out
+
+
+def _sequence_keys(sequences: np.ndarray) -> np.ndarray:
+    """Hashes that sort sequences by all words but the last, then by the last."""
+    return (_hash(sequences[:, :-1]) & ~_LOWER_HALF) | (sequences[:, -1] >> np.uint64(32))
+
+
+def store_sequences(path: str, sequences: np.ndarray, counts: np.ndarray) -> None:
+    """Store distinct sequences of one length with their counts, and sums for words that many others follow."""
+    if not len(sequences):
         return
+    keys = _sequence_keys(sequences)
     order = np.argsort(keys)
-    for part, array in (("keys", keys[order]), ("values", values[order])):
-        draft = f"{folder}/{uuid.uuid4().hex}"
-        array.tofile(draft)
-        os.replace(draft, f"{folder}/{name}-{bucket:06d}.{part}")
-
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] >> np.uint64(32) != keys[:-1] >> np.uint64(32)))
+    sums = np.stack([first, *(np.add.reduceat(c.astype(np.int64), first) for c in (counts, counts == 1, counts == 2))], 1)
+    small, large = _split_large(counts)
+    _store(path, n=small, n_large=large, sums=sums[np.diff(np.append(first, len(keys))) > _FEW], keys=keys)
+
+
+class StoredSequences:
+    """One bucket of the sequences of one length."""
+
+    def __init__(self, path: str):
+        self._keys, self._n = np.memmap(f"{path}.keys", np.uint64, "r"), _Counts(path, "n")
+        self._sums = np.fromfile(f"{path}.sums", np.int64).reshape(-1, 4)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """For ascending keys: the sequence's count, and of all that follow the same words the summed
+        counts and how many have a count of 1, of 2, and of more."""
+        out = np.zeros((len(keys), 5))
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        hit = np.flatnonzero(self._keys[at] == keys)
+        out[hit, 0] = self._n[at[hit]]
+        contexts, own = np.unique(keys | _LOWER_HALF, return_inverse=True)
+        begin, end = np.searchsorted(self._keys, contexts & ~_LOWER_HALF), np.searchsorted(self._keys, contexts, "right")
+        size = end - begin
+        sums = np.zeros((len(contexts), 3))
+        many = size > _FEW
+        sums[many] = self._sums[np.searchsorted(self._sums[:, 0], begin[many]), 1:]
+        few = np.where(many, 0, size)
+        group = np.repeat(np.arange(len(few)), few)
+        n = self._n[np.arange(len(group)) + np.repeat(begin - np.cumsum(few) + few, few)]
+        sums[~many] = np.stack([np.bincount(group, w, len(few)) for w in (n, n == 1, n == 2)], 1)[~many]
+        out[:, 1:4] = sums[own]
+        out[:, 4] = (size - sums[:, 1] - sums[:, 2])[own]
+        return out
 
-class SortedHashes:
-    """A stored table of hashes, mapped into memory bucket by bucket as it is asked for."""
 
-    def __init__(self, folder: str, name: str, buckets: int, width: int):
-        self._path, self._buckets, self._width = f"{folder}/{name}", buckets, width
-        self._open: dict[int, tuple[np.ndarray, np.ndarray] | None] = {}
+class StoredWords:
+    """One bucket of the single words."""
 
-    def _bucket(self, number: int) -> tuple[np.ndarray, np.ndarray] | None:
-        if number not in self._open:
-            path = f"{self._path}-{number:06d}"
-            self._open[number] = (np.memmap(f"{path}.keys", np.uint64, "r"), np.memmap(
-                f"{path}.values", np.float32, "r").reshape(-1, self._width)) if os.path.exists(f"{path}.values") else None
-        return self._open[number]
+    def __init__(self, path: str):
+        self._keys = np.memmap(f"{path}.keys", np.uint64, "r")
+        self._counts = [_Counts(path, name) for name in ("follows", "n")]
 
-    def find(self, keys: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
-        """The values of each key, zeros where it is unknown; ``owners`` decide the buckets."""
-        out = np.zeros((len(keys), self._width), np.float32)
-        bucket = (keys if owners is None else owners).view(np.int64) % self._buckets
-        # In order of the keys, neighbouring searches touch neighbouring memory.
-        order = np.lexsort((keys, bucket))
-        edges = np.searchsorted(bucket[order], np.arange(self._buckets + 1))
-        for number in np.flatnonzero(np.diff(edges)):
-            stored = self._bucket(int(number))
-            if stored is not None:
-                own = order[edges[number]:edges[number + 1]]
-                at = np.minimum(np.searchsorted(stored[0], keys[own]), len(stored[0]) - 1)
-                hit = stored[0][at] == keys[own]
-                out[own[hit]] = stored[1][at[hit]]
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """How many different words each word follows, and how often it occurs."""
+        out = np.zeros((len(keys), 2))
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        hit = np.flatnonzero(self._keys[at] == keys)
+        for i, counts in enumerate(self._counts):
+            out[hit, i] = counts[at[hit]]
         return out
 
 
@@ -181,46 +253,74 @@ def _tallies(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in range(1, 5)]
 
 
-def _store_sequences(batches: Iterable[pa.RecordBatch], folder: str, order: int) -> Iterator[pa.RecordBatch]:
-    """Store the sequences of every length and what they follow; pass on what each last word needs, and the tallies."""
-    names = ["token", "follows", "n", "length", "tallies"]
+def _store_sequences(batches: Iterable[pa.RecordBatch], folder: str, buckets: int, order: int) -> Iterator[pa.RecordBatch]:
+    """Store the sequences of every length; pass on the words' own counts by bucket, and the tallies of each length."""
+    held, size = [], 0
+    tallies = np.zeros((order + 1, 4), np.int64)
 
-    def of_words(token: np.ndarray, follows: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    def of_words() -> pa.RecordBatch:
+        token, follows, n = (np.concatenate(c) for c in zip(*held))
         seen, own = np.unique(token, return_inverse=True)
-        sums = [pa.array(np.bincount(own, w, len(seen)).astype(np.int64)) for w in (follows, n)]
+        sums = np.stack([np.bincount(own, w, len(seen)) for w in (follows, n)], 1).astype(np.int64)
+        bucket = seen.view(np.int64) % buckets
+        by_bucket = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
+        used = np.flatnonzero(np.diff(edges))
+        parts = [by_bucket[edges[i]:edges[i + 1]] for i in used]
         return pa.RecordBatch.from_arrays(
-            [signed(seen), *sums, pa.nulls(len(seen), pa.int32()), pa.nulls(len(seen), pa.list_(pa.int64()))], names)
+            [pa.array(used.astype(np.int32)), pa.array([seen[p].tobytes() for p in parts], pa.binary()),
+             pa.array([_packed(sums[p].T) for p in parts], pa.binary()), pa.nulls(len(used), pa.list_(pa.int64()))], names)
 
+    names = ["bucket", "words", "n", "tallies"]
     for bucket, table in _by_bucket(batches):
-        found, n = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("words", np.uint64), ("n", np.uint32)))
+        found, count = [], []
+        for known, parts, n in zip(*(table[c].to_pylist() for c in ("words", "parts", "n"))):
+            known = np.frombuffer(known, np.uint64)
+            found.append(known[_unpacked(parts, _index_kind(len(known))).reshape(order, -1).T])
+            count.append(_unpacked(n, np.int64))
         del table
-        keys, found, count = _summed(found.reshape(-1, order), n)
-        yield of_words(found[:, -1], np.zeros(len(found)), count)
+        _, found, count = _summed(np.concatenate(found), np.concatenate(count))
+        held.append((found[:, -1], np.zeros(len(found)), count))
         for length in range(order, 1, -1):
             # What begins a text has nothing before it; it waits for its own length with its count.
             full = found[:, 0] != _NOTHING
-            write_sorted(folder, f"sequences{length}", bucket, keys[full], count[full].astype(np.float32)[:, None])
-            contexts, own = np.unique(_hash(found[full, :-1]), return_inverse=True)
-            c = count[full]
-            sums = [np.bincount(own, w, len(contexts)) for w in (c, c == 1, c == 2, c > 2)]
-            write_sorted(folder, f"contexts{length}", bucket, contexts, np.stack(sums, 1).astype(np.float32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([None], pa.int64()), pa.array([0]), pa.array([0]), pa.array([length], pa.int32()),
-                 pa.array([_tallies(c)], pa.list_(pa.int64()))], names)
+            store_sequences(f"{folder}/sequences{length}-{bucket:06d}", found[full], count[full])
+            tallies[length] += _tallies(count[full])
             count = np.where(full, 1, count)
             if length > 2:
-                keys, found, count = _summed(found[:, 1:], count)
-        yield of_words(found[:, -1], count, np.zeros(len(found)))
+                _, found, count = _summed(found[:, 1:], count)
+        held.append((found[:, -1], count, np.zeros(len(found))))
+        size += len(held[-2][0]) + len(found)
+        if size >= 4 * _GATHER_TOKENS:
+            yield of_words()
+            held, size = [], 0
+    if held:
+        yield of_words()
+    if tallies.any():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([0], pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()),
+             pa.array([tallies.ravel().tolist()], pa.list_(pa.int64()))], names)
 
 
 def _store_words(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Store single words; pass on their totals, and the tallies of longer sequences as they come."""
+    names = ["words", "tokens", "pairs", "often", "tallies"]
     for bucket, table in _by_bucket(batches):
-        follows, n = table["follows"].to_numpy(), table["n"].to_numpy()
-        write_sorted(folder, "words", bucket, table["token"].to_numpy().view(np.uint64), np.stack([follows, n], 1).astype(np.float32))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([len(n)]), pa.array([int(n.sum())]), pa.array([int(follows.sum())]),
-             pa.array([_tallies(follows)], pa.list_(pa.int64())), pa.array([int((follows > 2).sum())])],
-            ["words", "tokens", "pairs", "tallies", "often"])
+        longer = table.filter(table["tallies"].is_valid())["tallies"].to_pylist()
+        table = table.filter(table["tallies"].is_null())
+        token = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
+        counts = [_unpacked(n, np.int64).reshape(2, -1) for n in table["n"].to_pylist()]
+        seen, own = np.unique(token, return_inverse=True)
+        follows, n = (np.bincount(own, c, len(seen)).astype(np.int64)
+                      for c in np.concatenate([np.zeros((2, 0)), *counts], 1))
+        if len(seen):
+            (follows_small, follows_large), (n_small, n_large) = _split_large(follows), _split_large(n)
+            _store(f"{folder}/words-{bucket:06d}", follows=follows_small, follows_large=follows_large, n=n_small,
+                   n_large=n_large, keys=seen)
+        own_tallies = [0] * 4 + _tallies(follows)
+        rows = [[len(n), int(n.sum()), int(follows.sum()), int((follows > 2).sum()), own_tallies],
+                *([0, 0, 0, 0, t] for t in longer)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
 
 def discounts(tallies: list[int]) -> np.ndarray:
@@ -257,21 +357,32 @@ class LanguageModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_tables": {}}
 
-    def _find(self, name: str, width: int, keys: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
-        if name not in self._tables:
-            self._tables[name] = SortedHashes(self.folder, name, self.buckets, width)
-        return self._tables[name].find(keys, owners).astype(np.float64)
+    def _find(self, name: str, kind: type, width: int, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """What the stored tables of a name say about each key, zeros where they are silent; ``owners`` decide the buckets."""
+        out = np.zeros((width, len(keys)))
+        bucket = owners.view(np.int64) % self.buckets
+        # In order of the keys, neighbouring searches touch neighbouring memory.
+        order = np.lexsort((keys, bucket))
+        edges = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
+        for number in np.flatnonzero(np.diff(edges)):
+            path = f"{self.folder}/{name}-{number:06d}"
+            if path not in self._tables:
+                # The keys are written last.
+                self._tables[path] = kind(path) if os.path.exists(f"{path}.keys") else None
+            if self._tables[path] is not None:
+                own = order[edges[number]:edges[number + 1]]
+                out[:, own] = self._tables[path].find(keys[own]).T
+        return out
 
     def probabilities(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each sequence's last token after the others, and its training count."""
         token, before = sequences[:, -1].copy(), sequences[:, -2].copy()
-        follows, n = self._find("words", 2, token).T
+        follows, n = self._find("words", StoredWords, 2, token, token)
         own = follows - self.word_discounts[np.minimum(follows, 3).astype(int)]
         out = own / max(self.pairs, 1) + self.spared / (self.words + 1)
         for length, off in enumerate(self.sequence_discounts, 2):
-            part = sequences[:, -length:]
-            total, one, two, more = self._find(f"contexts{length}", 4, _hash(part[:, :-1]), before).T
-            count = self._find(f"sequences{length}", 1, _hash(part), before)[:, 0]
+            keys = _sequence_keys(sequences[:, -length:])
+            count, total, one, two, more = self._find(f"sequences{length}", StoredSequences, 5, keys, before)
             longer = (count - off[np.minimum(count, 3).astype(int)]
                       + (off[1] * one + off[2] * two + off[3] * more) * out) / np.maximum(total, 1)
             out = np.where(total > 0, longer, out)
@@ -298,28 +409,22 @@ def fit_language_model(documents: DataFrame, text_col: str = "text", buckets: in
         return table.repartition("bucket").sortWithinPartitions("bucket")
 
     sequences = documents.select(F.coalesce(text_col, F.lit("")).alias("body")).mapInArrow(
-        partial(_sequence_counts, buckets=buckets, order=order), "bucket int, words binary, n binary")
-    (dealt(sequences).mapInArrow(partial(_store_sequences, folder=f"{files}/arrays", order=order),
-                                 "token bigint, follows bigint, n bigint, length int, tallies array<bigint>")
-     .write.parquet(f"{folder}/seconds"))
-    seconds = spark.read.parquet(f"{folder}/seconds")
-    single = (seconds.where("token is not null").groupBy("token")
-              .agg(F.sum("follows").alias("follows"), F.sum("n").alias("n")))
-    (dealt(single.withColumn("bucket", F.pmod("token", F.lit(buckets)).cast("int")))
-     .mapInArrow(partial(_store_words, folder=f"{files}/arrays"),
-                 "words bigint, tokens bigint, pairs bigint, tallies array<bigint>, often bigint")
+        partial(_sequence_counts, buckets=buckets, order=order), "bucket int, words binary, parts binary, n binary")
+    single = dealt(sequences).mapInArrow(
+        partial(_store_sequences, folder=f"{files}/arrays", buckets=buckets, order=order),
+        "bucket int, words binary, n binary, tallies array<bigint>")
+    (dealt(single).mapInArrow(partial(_store_words, folder=f"{files}/arrays"),
+                              "words bigint, tokens bigint, pairs bigint, often bigint, tallies array<bigint>")
      .write.parquet(f"{folder}/totals"))
-
-    def tallied(table: DataFrame) -> list[int]:
-        return [n or 0 for n in table.agg(*[F.sum(F.col("tallies")[i]) for i in range(4)]).first()]
-
     totals = spark.read.parquet(f"{folder}/totals")
-    sums = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("words", "tokens", "pairs", "often")]).first()
-    by_follows = tallied(totals)
-    off = discounts(by_follows)
-    spared = (off[1:] @ [by_follows[0], by_follows[1], sums.often]) / sums.pairs if sums.pairs else 1.0
-    by_length = [discounts(tallied(seconds.where(F.col("length") == length))) for length in range(2, order + 1)]
-    return LanguageModel(f"{files}/arrays", buckets, order, sums.words, sums.tokens, sums.pairs, by_length, off, float(spared))
+    # Four tallies for each length from 0 on.
+    sums = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("words", "tokens", "pairs", "often")],
+                      *[F.coalesce(F.sum(F.get("tallies", F.lit(i))), F.lit(0)) for i in range(4 * order + 4)]).first()
+    tallies = [list(sums[4 + 4 * length:8 + 4 * length]) for length in range(order + 1)]
+    off = discounts(tallies[1])
+    spared = (off[1:] @ [*tallies[1][:2], sums.often]) / sums.pairs if sums.pairs else 1.0
+    return LanguageModel(f"{files}/arrays", buckets, order, sums.words, sums.tokens, sums.pairs,
+                         [discounts(t) for t in tallies[2:]], off, float(spared))
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:

@@ -132,3 +132,13 @@ def test_few_texts_leave_most_buckets_empty(spark):
     got = score_documents(rows, fit_language_model(rows, buckets=160)).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in got) == [(1, 3, 3), (2, 2, 2), (3, 1, 1)]
     assert all(r.score < 0 for r in got)
+
+
+def test_counts_beyond_one_byte(spark):
+    texts = ["a b a b"] * 200 + ["a b"] * 54 + [f"a w{i}" for i in range(40)]
+    model = PlainSequences(texts, 3)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for r in score_documents(table.where("doc_id in (0, 200, 254)"), fit_language_model(table, buckets=2)).collect():
+        found = model.marked(texts[r.doc_id])
+        expected = sum(math.log10(model.probability(tuple(found[max(0, i - 2):i]), found[i])) for i in range(1, len(found)))
+        assert r.score == pytest.approx(expected, rel=1e-5)
