@@ -85,14 +85,14 @@ def _same_partition(columns: Sequence[str], left: str = "l", right: str = "r") -
     return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
 
 
-def _folders(rows: DataFrame) -> list[str]:
+def folders_of(rows: DataFrame) -> list[str]:
     """The folders that hold ``rows``, which were read from files: one per partition."""
     jvm = rows.sparkSession._jvm
     found = rows.select(F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("folder")).distinct().collect()
     return [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r.folder)).toString() for r in found]
 
 
-def _clear(spark: SparkSession, folders: Sequence[str], schema: T.StructType, partition_by: Sequence[str]) -> None:
+def clear_folders(spark: SparkSession, folders: Sequence[str], schema: T.StructType, partition_by: Sequence[str]) -> None:
     """Write an empty table over each folder: dynamic overwrite leaves a partition alone that gets no rows."""
     empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_by]))
     with ThreadPoolExecutor(8) as pool:
@@ -119,7 +119,7 @@ def load_replace_partition(df: DataFrame, path: str, spec: Mapping[str, object])
         old = spark.read.parquet(path)
         for c in keys:
             old = old.where(F.col(c).eqNullSafe(F.lit(spec[c])))
-        _clear(spark, _folders(old), old.schema, keys)
+        clear_folders(spark, folders_of(old), old.schema, keys)
     else:
         values = {c: F.lit(v).cast("string") if v is None else F.lit(v) for c, v in spec.items()}
         (staged.withColumns(values).write.mode("overwrite").partitionBy(*keys)
@@ -238,11 +238,11 @@ class PreparedLoad:
         else:
             filled = self._rows.select(*self._parts).distinct()
             emptied = self._touched.alias("l").join(filled.alias("r"), _same_partition(self._parts), "left_anti")
-            folders = _folders(self._old.select("*", "_metadata").alias("l").join(
+            folders = folders_of(self._old.select("*", "_metadata").alias("l").join(
                 emptied.alias("r"), _same_partition(self._parts), "left_semi"))
             (_clustered(self._rows, self._parts).write.mode("overwrite").partitionBy(*self._parts)
              .option("partitionOverwriteMode", "dynamic").parquet(self._path))
-            _clear(self._spark, folders, self._old.schema, self._parts)
+            clear_folders(self._spark, folders, self._old.schema, self._parts)
         self.discard()
 
     def discard(self) -> None:

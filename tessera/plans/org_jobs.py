@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_live
@@ -77,3 +77,32 @@ def pu_tree_rollup(spark: SparkSession, base: str) -> DataFrame:
             .select("pu_id", F.coalesce("own_usd", F.lit(0)).cast("decimal(38,10)").alias("own_usd"),
                     F.coalesce("subtree_usd", F.lit(0)).cast("decimal(38,10)").alias("subtree_usd"),
                     F.col("level").cast("int").alias("depth")))
+
+
+def region_revenue_restated(spark: SparkSession, base: str, today: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Monthly confirmed revenue per region, by the organisation at the month's end and by that of ``today``.
+
+    Revenue is summed per unit and month before it meets the versions, so the join is as small as the organisation.
+    """
+    src = Sources(spark, base)
+    year, month = F.floor(F.col("period_id") / 100).cast("int"), F.col("period_id") % 100
+    month_end = F.when(year.between(1, 9999) & month.between(1, 12), F.last_day(F.make_date(year, month, F.lit(1))))
+    revenue = (src.contract_metrics.where(is_live() & F.col("rpt_code").eqNullSafe("fbt_0002"))
+               .groupBy("period_id", "pu_id").agg(F.sum(F.coalesce("rpt_value_usd", F.lit(0))).alias("amount"))
+               .withColumn("month_end", month_end))
+    versions = src.pu_versions.where(is_live()).select(
+        "pu_id", "region_code", "pu_key", F.col("scd_active_begin_date").alias("begins"),
+        F.col("scd_active_end_date").alias("ends"))
+
+    def region_on(day: Column) -> Column:
+        valid = (F.col("begins") <= day) & (F.col("ends") >= day)
+        return F.max_by("region_code", F.when(valid, F.struct("begins", "pu_key")))
+
+    regions = revenue.join(versions, "pu_id", "left").groupBy("period_id", "pu_id").agg(
+        F.first("amount").alias("amount"), region_on(F.col("month_end")).alias("then"), region_on(F.lit(today)).alias("now"))
+    amount, none = F.col("amount"), F.lit(0).cast("decimal(38,10)")
+    sides = F.array(F.struct(F.col("then").alias("region_code"), amount.alias("amount_then"), none.alias("amount_now")),
+                    F.struct(F.col("now").alias("region_code"), none.alias("amount_then"), amount.alias("amount_now")))
+    return (regions.select("period_id", F.explode(sides).alias("side")).select("period_id", "side.*")
+            .groupBy("period_id", "region_code")
+            .agg(*[F.sum(c).cast("decimal(38,10)").alias(c) for c in ("amount_then", "amount_now")]))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tessera.plans import (
-    action_jobs, contract_analysis, contract_jobs, member_marts, order_jobs, org_jobs, quality_jobs, trade_marts,
+    action_jobs, contract_analysis, contract_dimension, contract_jobs, member_marts, order_jobs, org_jobs, quality_jobs,
+    schedule, stock_history, touch_jobs, trade_marts,
 )
 from tessera.plans import (
     evolve_jobs, incremental_jobs, load_jobs, load_rules, order_product_marts, runner, shop_marts, supply_marts,
@@ -88,4 +89,9 @@ JOBS = {
     "member_activity_incremental": incremental_jobs.member_activity_incremental,
     "favourite_action_type": action_jobs.favourite_action_type,
     "actions_in_window_by_partition": action_jobs.actions_in_window_by_partition,
+    "scheduled_catch_up": schedule.scheduled_catch_up,
+    "order_last_touch": touch_jobs.order_last_touch,
+    "region_revenue_restated": org_jobs.region_revenue_restated,
+    "contract_dimension": contract_dimension.contract_dimension,
+    "stock_status_history": stock_history.stock_status_history,
 }

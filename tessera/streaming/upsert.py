@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.loads.writers import delete_own_folder
+from tessera.loads.writers import clear_folders, folders_of
 
 PART = "_part"
 
@@ -34,17 +34,14 @@ def read_state(spark: SparkSession, target: str, keys: Sequence[str], order: Seq
 
 
 def compact(spark: SparkSession, target: str, keys: Sequence[str], order: Sequence[str], label: str) -> None:
-    """Fold every folder of the table into one snapshot folder, through a stage.
+    """Add one snapshot folder with the current state, then empty the folders it was made from.
 
-    The stage is written from the current state and then replaces the whole
-    table, so readers afterwards scan one folder with one row per key.
+    A stop at any point between leaves rows that readers merge to the same state.
     """
-    current = read_state(spark, target, keys, order)
-    stage = f"{target}__stage_{uuid.uuid4().hex[:12]}"
-    current.write.mode("overwrite").parquet(stage)
-    (spark.read.parquet(stage).withColumn(PART, F.lit(label)).write.mode("overwrite")
-     .partitionBy(PART).parquet(target))
-    delete_own_folder(spark, stage)
+    stored = spark.read.parquet(target)
+    merged = folders_of(stored)
+    read_state(spark, target, keys, order).write.parquet(f"{target}/{PART}={label}")
+    clear_folders(spark, merged, stored.schema, [PART])
 
 
 def merge_newest(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, keys: Sequence[str],
