@@ -6,6 +6,9 @@ workers that score texts map these files into memory, so a machine holds one cop
 parts in use.  The upper half of a sequence's hash stands for all words but the last, so what follows
 the same words lies side by side, and its sums are read from there.
 
+Single words are counted first.  A word's place in its array is its number, and sequences are
+shuffled as such numbers, which take a third of the size of hashes.
+
 A text is its words and one end token, and the first word follows a start mark.  The probability of
 a word after others is its discounted count, plus the discounted mass times its probability after
 one word less.  Only the longest sequences count how often they occur; a shorter one counts the
@@ -43,8 +46,11 @@ ORDER = 3
 #: Buckets for each shuffle partition; more of them take less memory at a time.
 _BUCKETS = 4
 
-#: Stand for what lies before a text, its beginning and its end among the word hashes.
-_NOTHING, _START, _END = np.uint64(0), np.uint64(1), np.uint64(2)
+#: Numbers for what lies before a text and for its beginning; those of words follow.
+_NOTHING, _START, _FIRST_WORD = np.uint64(0), np.uint64(1), 2
+_UNKNOWN = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: The end of a text among the word hashes.
+_END = np.uint64(2)
 _GATHER_TOKENS = 2_000_000
 
 #: Counts take one byte; those from here on are listed apart.
@@ -54,11 +60,8 @@ _FEW = 16
 _LOWER_HALF = np.uint64(0xFFFFFFFF)
 
 
-def _sequences(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of all rows the sequence of ``order`` word hashes that it closes, and its row.
-
-    The end token closes each row.
-    """
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all rows' words, each row closed by the end token, with their rows and places in them."""
     data = LOWER[data]
     starts, ends, first = words(data, offsets, BLANKS)
     counts = np.diff(first) + 1
@@ -68,21 +71,25 @@ def _sequences(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.nd
     inside[last] = False
     token[inside] = SpanHash(data).spans(starts, ends)
     row = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(token)) - (last - counts + 1)[row]
-    out = np.full((len(token), order), _NOTHING)
-    out[:, -1] = token
+    return token, row, np.arange(len(token)) - (last - counts + 1)[row]
+
+
+def _sequences(number: np.ndarray, place: np.ndarray, order: int) -> np.ndarray:
+    """For each token the ``order`` numbers that it closes; ``place`` counts from its text's beginning."""
+    out = np.full((len(number), order), _NOTHING)
+    out[:, -1] = number
     for back in range(1, order):
-        out[back:, -1 - back] = token[:-back]
+        out[back:, -1 - back] = number[:-back]
         out[place < back, -1 - back] = _NOTHING
         out[place == back - 1, -1 - back] = _START
-    return out, row
+    return out
 
 
 def _hash(sequences: np.ndarray) -> np.ndarray:
-    """One hash for each row of word hashes; a single word is its own."""
-    out = sequences[:, 0]
-    for word in sequences.T[1:]:
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + word)
+    """One hash for each row of numbers."""
+    out = np.zeros(len(sequences), np.uint64)
+    for number in sequences.T:
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + number + np.uint64(1))
     return out
 
 
@@ -93,45 +100,69 @@ def _summed(sequences: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndar
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values), 1)
+    """Compressed whole numbers; bytes of equal weight lie together, as the upper ones hardly vary."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(values: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(values), kind)
+    planes = np.frombuffer(zstandard.decompress(values), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _index_kind(words: int) -> type:
-    return np.uint16 if words <= 1 << 16 else np.uint32
+def _number_kind(first: np.ndarray) -> type:
+    return np.uint32 if first[-1] < 1 << 32 else np.uint64
 
 
-def _sequence_counts(batches: Iterable[pa.RecordBatch], buckets: int, order: int) -> Iterator[pa.RecordBatch]:
-    """Sequences of tokens, summed over a few million tokens at a time.
+def _dealt_rows(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with its part of each column, packed."""
+    by_bucket = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[by_bucket], np.arange(bucket.max(initial=-1) + 2))
+    used = np.flatnonzero(np.diff(edges))
+    parts = [by_bucket[edges[i]:edges[i + 1]] for i in used]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used.astype(np.int32)), *(pa.array([_packed(c[p].ravel("F")) for p in parts], pa.binary()) for c in columns)],
+        ["bucket", "keys", "n"])
 
-    One row per bucket holds all of its sequences: the hashes of its distinct words once, and the
-    sequences as numbers of these words.  That is a quarter of the size of the hashes themselves.
-    """
+
+def _word_counts(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The words of all texts, summed as long as the distinct ones fit into memory."""
+    seen, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    held, size = [], 0
+
+    def summed() -> tuple[np.ndarray, np.ndarray]:
+        keys, own = np.unique(np.concatenate([seen, *held]), return_inverse=True)
+        return keys, np.bincount(own, np.concatenate([n, np.ones(size)]), len(keys)).astype(np.int64)
+
+    for _, data, offsets in slices(batches, "body"):
+        held.append(_tokens(data, offsets)[0])
+        size += len(held[-1])
+        if size >= _GATHER_TOKENS:
+            seen, n = summed()
+            held, size = [], 0
+            if len(seen) >= _GATHER_TOKENS:
+                yield _dealt_rows(seen.view(np.int64) % buckets, seen, n)
+                seen, n = seen[:0], n[:0]
+    seen, n = summed()
+    if len(seen):
+        yield _dealt_rows(seen.view(np.int64) % buckets, seen, n)
+
+
+def _sequence_counts(batches: Iterable[pa.RecordBatch], folder: str, first: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
+    """Sequences of word numbers, summed over a few million tokens at a time; one row per bucket holds all of its own."""
+    table, kind = WordTable(folder, first), _number_kind(first)
     held, size = [], 0
 
     def summed() -> pa.RecordBatch:
-        _, found, count = _summed(np.concatenate(held))
-        bucket = found[:, -2].view(np.int64) % buckets
-        by_bucket = np.lexsort((found[:, -1], found[:, -2], bucket))
-        edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-        used = np.flatnonzero(np.diff(edges))
-        columns = [[], [], []]
-        for number in used:
-            own = by_bucket[edges[number]:edges[number + 1]]
-            known, index = np.unique(found[own], return_inverse=True)
-            index = index.reshape(-1, order).T.astype(_index_kind(len(known)))
-            for column, value in zip(columns, (known.tobytes(), _packed(index), _packed(count[own]))):
-                column.append(value)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "words", "parts", "n"])
+        token, place = (np.concatenate(c) for c in zip(*held))
+        _, found, count = _summed(_sequences(table.find(token)[0], place, order))
+        alike = np.lexsort((found[:, -1], found[:, -2]))
+        found, count = found[alike], count[alike]
+        return _dealt_rows((found[:, -2] % np.uint64(len(first) - 1)).astype(np.int64), found.astype(kind), count)
 
     for _, data, offsets in slices(batches, "body"):
-        found, _ = _sequences(data, offsets, order)
-        held.append(found)
-        size += len(found)
+        token, _, place = _tokens(data, offsets)
+        held.append((token, place))
+        size += len(token)
         if size >= _GATHER_TOKENS:
             yield summed()
             held, size = [], 0
@@ -169,7 +200,7 @@ class _Counts:
 
 def _sequence_keys(sequences: np.ndarray) -> np.ndarray:
     """Hashes that sort sequences by all words but the last, then by the last."""
-    return (_hash(sequences[:, :-1]) & ~_LOWER_HALF) | (sequences[:, -1] >> np.uint64(32))
+    return (_hash(sequences[:, :-1]) & ~_LOWER_HALF) | (sequences[:, -1] & _LOWER_HALF)
 
 
 def store_sequences(path: str, sequences: np.ndarray, counts: np.ndarray) -> None:
@@ -214,21 +245,39 @@ class StoredSequences:
         return out
 
 
-class StoredWords:
-    """One bucket of the single words."""
+class WordTable:
+    """The stored words: their numbers, and counts by name.
 
-    def __init__(self, path: str):
-        self._keys = np.memmap(f"{path}.keys", np.uint64, "r")
-        self._counts = [_Counts(path, name) for name in ("follows", "n")]
+    ``first`` holds the number of the first word of each bucket, and one past the last word.
+    """
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """How many different words each word follows, and how often it occurs."""
-        out = np.zeros((len(keys), 2))
-        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        hit = np.flatnonzero(self._keys[at] == keys)
-        for i, counts in enumerate(self._counts):
-            out[hit, i] = counts[at[hit]]
-        return out
+    def __init__(self, folder: str, first: np.ndarray):
+        self._folder, self._first, self._open = folder, first, {}
+
+    def _opened(self, path: str, read) -> object:
+        if path not in self._open:
+            self._open[path] = read()
+        return self._open[path]
+
+    def find(self, token: np.ndarray, *names: str) -> list[np.ndarray]:
+        """For each word hash its number and the named counts, zeros where it is unknown."""
+        seen, own = np.unique(token, return_inverse=True)
+        number, counts = np.full(len(seen), _UNKNOWN), [np.zeros(len(seen), np.int64) for _ in names]
+        bucket = seen.view(np.int64) % (len(self._first) - 1)
+        order = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[order], np.arange(len(self._first)))
+        for b in np.flatnonzero(np.diff(edges)):
+            if self._first[b] == self._first[b + 1]:
+                continue
+            path, mine = f"{self._folder}/words-{b:06d}", order[edges[b]:edges[b + 1]]
+            keys = self._opened(path, lambda: np.memmap(f"{path}.keys", np.uint64, "r"))
+            at = np.minimum(np.searchsorted(keys, seen[mine]), len(keys) - 1)
+            hit = keys[at] == seen[mine]
+            mine, at = mine[hit], at[hit]
+            number[mine] = at + self._first[b]
+            for name, count in zip(names, counts):
+                count[mine] = self._opened(f"{path}.{name}", lambda: _Counts(path, name))[at]
+        return [number[own], *(c[own] for c in counts)]
 
 
 def _by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
@@ -253,34 +302,35 @@ def _tallies(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in range(1, 5)]
 
 
-def _store_sequences(batches: Iterable[pa.RecordBatch], folder: str, buckets: int, order: int) -> Iterator[pa.RecordBatch]:
-    """Store the sequences of every length; pass on the words' own counts by bucket, and the tallies of each length."""
+def _store_words(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Store the words of each bucket with how often they occur."""
+    for bucket, table in _by_bucket(batches):
+        seen, own = np.unique(np.concatenate([_unpacked(k, np.uint64) for k in table["keys"].to_pylist()]), return_inverse=True)
+        n = np.bincount(own, np.concatenate([_unpacked(n, np.int64) for n in table["n"].to_pylist()])).astype(np.int64)
+        small, large = _split_large(n)
+        _store(f"{folder}/words-{bucket:06d}", n=small, n_large=large, keys=seen)
+        yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([len(n)]), pa.array([int(n.sum())])],
+                                         ["bucket", "words", "tokens"])
+
+
+def _store_sequences(batches: Iterable[pa.RecordBatch], folder: str, first: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
+    """Store the sequences of every length; pass on how many words each word follows, and the tallies of each length."""
+    kind = _number_kind(first)
     held, size = [], 0
     tallies = np.zeros((order + 1, 4), np.int64)
 
     def of_words() -> pa.RecordBatch:
-        token, follows, n = (np.concatenate(c) for c in zip(*held))
-        seen, own = np.unique(token, return_inverse=True)
-        sums = np.stack([np.bincount(own, w, len(seen)) for w in (follows, n)], 1).astype(np.int64)
-        bucket = seen.view(np.int64) % buckets
-        by_bucket = np.argsort(bucket, kind="stable")
-        edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-        used = np.flatnonzero(np.diff(edges))
-        parts = [by_bucket[edges[i]:edges[i + 1]] for i in used]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array([seen[p].tobytes() for p in parts], pa.binary()),
-             pa.array([_packed(sums[p].T) for p in parts], pa.binary()), pa.nulls(len(used), pa.list_(pa.int64()))], names)
-
-    names = ["bucket", "words", "n", "tallies"]
+        number, follows = (np.concatenate(c) for c in zip(*held))
+        seen, own = np.unique(number, return_inverse=True)
+        sums = np.bincount(own, follows, len(seen)).astype(np.int64)
+        rows = _dealt_rows(np.searchsorted(first, seen.astype(np.int64), "right") - 1, seen.astype(kind), sums)
+        return rows.append_column("tallies", pa.nulls(rows.num_rows, pa.list_(pa.int64())))
+
     for bucket, table in _by_bucket(batches):
-        found, count = [], []
-        for known, parts, n in zip(*(table[c].to_pylist() for c in ("words", "parts", "n"))):
-            known = np.frombuffer(known, np.uint64)
-            found.append(known[_unpacked(parts, _index_kind(len(known))).reshape(order, -1).T])
-            count.append(_unpacked(n, np.int64))
+        found = np.concatenate([_unpacked(k, kind).reshape(order, -1).T for k in table["keys"].to_pylist()]).astype(np.uint64)
+        count = np.concatenate([_unpacked(n, np.int64) for n in table["n"].to_pylist()])
         del table
-        _, found, count = _summed(np.concatenate(found), np.concatenate(count))
-        held.append((found[:, -1], np.zeros(len(found)), count))
+        _, found, count = _summed(found, count)
         for length in range(order, 1, -1):
             # What begins a text has nothing before it; it waits for its own length with its count.
             full = found[:, 0] != _NOTHING
@@ -289,8 +339,8 @@ def _store_sequences(batches: Iterable[pa.RecordBatch], folder: str, buckets: in
             count = np.where(full, 1, count)
             if length > 2:
                 _, found, count = _summed(found[:, 1:], count)
-        held.append((found[:, -1], count, np.zeros(len(found))))
-        size += len(held[-2][0]) + len(found)
+        held.append((found[:, -1], count))
+        size += len(found)
         if size >= 4 * _GATHER_TOKENS:
             yield of_words()
             held, size = [], 0
@@ -299,28 +349,22 @@ def _store_sequences(batches: Iterable[pa.RecordBatch], folder: str, buckets: in
     if tallies.any():
         yield pa.RecordBatch.from_arrays(
             [pa.array([0], pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()),
-             pa.array([tallies.ravel().tolist()], pa.list_(pa.int64()))], names)
+             pa.array([tallies.ravel().tolist()], pa.list_(pa.int64()))], ["bucket", "keys", "n", "tallies"])
 
 
-def _store_words(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Store single words; pass on their totals, and the tallies of longer sequences as they come."""
-    names = ["words", "tokens", "pairs", "often", "tallies"]
+def _store_follows(batches: Iterable[pa.RecordBatch], folder: str, first: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Store beside each word how many it follows; pass on the totals, and the tallies of longer sequences as they come."""
     for bucket, table in _by_bucket(batches):
-        longer = table.filter(table["tallies"].is_valid())["tallies"].to_pylist()
+        rows = [[0, 0, t] for t in table.filter(table["tallies"].is_valid())["tallies"].to_pylist()]
         table = table.filter(table["tallies"].is_null())
-        token = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
-        counts = [_unpacked(n, np.int64).reshape(2, -1) for n in table["n"].to_pylist()]
-        seen, own = np.unique(token, return_inverse=True)
-        follows, n = (np.bincount(own, c, len(seen)).astype(np.int64)
-                      for c in np.concatenate([np.zeros((2, 0)), *counts], 1))
-        if len(seen):
-            (follows_small, follows_large), (n_small, n_large) = _split_large(follows), _split_large(n)
-            _store(f"{folder}/words-{bucket:06d}", follows=follows_small, follows_large=follows_large, n=n_small,
-                   n_large=n_large, keys=seen)
-        own_tallies = [0] * 4 + _tallies(follows)
-        rows = [[len(n), int(n.sum()), int(follows.sum()), int((follows > 2).sum()), own_tallies],
-                *([0, 0, 0, 0, t] for t in longer)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+        if table.num_rows:
+            number = np.concatenate([_unpacked(k, _number_kind(first)) for k in table["keys"].to_pylist()]).astype(np.int64)
+            n = np.concatenate([_unpacked(n, np.int64) for n in table["n"].to_pylist()])
+            follows = np.bincount(number - first[bucket], n, first[bucket + 1] - first[bucket]).astype(np.int64)
+            small, large = _split_large(follows)
+            _store(f"{folder}/words-{bucket:06d}", follows=small, follows_large=large)
+            rows.append([int(follows.sum()), int((follows > 2).sum()), [0] * 4 + _tallies(follows)])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["pairs", "often", "tallies"])
 
 
 def discounts(tallies: list[int]) -> np.ndarray:
@@ -342,7 +386,8 @@ class LanguageModel:
     """Where the arrays lie, and the totals that probabilities need."""
 
     folder: str
-    buckets: int
+    #: The number of the first word of each bucket, and one past the last.
+    first: np.ndarray
     order: int
     words: int
     tokens: int
@@ -357,32 +402,34 @@ class LanguageModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_tables": {}}
 
-    def _find(self, name: str, kind: type, width: int, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """What the stored tables of a name say about each key, zeros where they are silent; ``owners`` decide the buckets."""
-        out = np.zeros((width, len(keys)))
-        bucket = owners.view(np.int64) % self.buckets
+    def _find(self, length: int, sequences: np.ndarray) -> np.ndarray:
+        """What ``StoredSequences.find`` says about each sequence, zeros where nothing is stored."""
+        keys, buckets = _sequence_keys(sequences), len(self.first) - 1
+        out = np.zeros((5, len(keys)))
+        bucket = (sequences[:, -2] % np.uint64(buckets)).astype(np.int64)
         # In order of the keys, neighbouring searches touch neighbouring memory.
         order = np.lexsort((keys, bucket))
-        edges = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
+        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for number in np.flatnonzero(np.diff(edges)):
-            path = f"{self.folder}/{name}-{number:06d}"
+            path = f"{self.folder}/sequences{length}-{number:06d}"
             if path not in self._tables:
                 # The keys are written last.
-                self._tables[path] = kind(path) if os.path.exists(f"{path}.keys") else None
+                self._tables[path] = StoredSequences(path) if os.path.exists(f"{path}.keys") else None
             if self._tables[path] is not None:
                 own = order[edges[number]:edges[number + 1]]
                 out[:, own] = self._tables[path].find(keys[own]).T
         return out
 
-    def probabilities(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each sequence's last token after the others, and its training count."""
-        token, before = sequences[:, -1].copy(), sequences[:, -2].copy()
-        follows, n = self._find("words", StoredWords, 2, token, token)
-        own = follows - self.word_discounts[np.minimum(follows, 3).astype(int)]
+    def probabilities(self, token: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each token after those before it in its text, and its training count."""
+        if "words" not in self._tables:
+            self._tables["words"] = WordTable(self.folder, self.first)
+        number, follows, n = self._tables["words"].find(token, "follows", "n")
+        sequences = _sequences(number, place, self.order)
+        own = follows - self.word_discounts[np.minimum(follows, 3)]
         out = own / max(self.pairs, 1) + self.spared / (self.words + 1)
         for length, off in enumerate(self.sequence_discounts, 2):
-            keys = _sequence_keys(sequences[:, -length:])
-            count, total, one, two, more = self._find(f"sequences{length}", StoredSequences, 5, keys, before)
+            count, total, one, two, more = self._find(length, sequences[:, -length:])
             longer = (count - off[np.minimum(count, 3).astype(int)]
                       + (off[1] * one + off[2] * two + off[3] * more) * out) / np.maximum(total, 1)
             out = np.where(total > 0, longer, out)
@@ -408,29 +455,38 @@ def fit_language_model(documents: DataFrame, text_col: str = "text", buckets: in
     def dealt(table: DataFrame) -> DataFrame:
         return table.repartition("bucket").sortWithinPartitions("bucket")
 
-    sequences = documents.select(F.coalesce(text_col, F.lit("")).alias("body")).mapInArrow(
-        partial(_sequence_counts, buckets=buckets, order=order), "bucket int, words binary, parts binary, n binary")
-    single = dealt(sequences).mapInArrow(
-        partial(_store_sequences, folder=f"{files}/arrays", buckets=buckets, order=order),
-        "bucket int, words binary, n binary, tallies array<bigint>")
-    (dealt(single).mapInArrow(partial(_store_words, folder=f"{files}/arrays"),
-                              "words bigint, tokens bigint, pairs bigint, often bigint, tallies array<bigint>")
+    texts = documents.select(F.coalesce(text_col, F.lit("")).alias("body"))
+    (dealt(texts.mapInArrow(partial(_word_counts, buckets=buckets), "bucket int, keys binary, n binary"))
+     .mapInArrow(partial(_store_words, folder=f"{files}/arrays"), "bucket int, words bigint, tokens bigint")
+     .write.parquet(f"{folder}/words"))
+    # One row for each bucket.
+    sizes, tokens = np.zeros(buckets, np.int64), 0
+    for r in spark.read.parquet(f"{folder}/words").collect():
+        sizes[r.bucket] = r.words
+        tokens += r.tokens
+    first = _FIRST_WORD + np.append(0, np.cumsum(sizes))
+
+    place = {"folder": f"{files}/arrays", "first": first}
+    sequences = texts.mapInArrow(partial(_sequence_counts, order=order, **place), "bucket int, keys binary, n binary")
+    follows = dealt(sequences).mapInArrow(partial(_store_sequences, order=order, **place),
+                                          "bucket int, keys binary, n binary, tallies array<bigint>")
+    (dealt(follows).mapInArrow(partial(_store_follows, **place), "pairs bigint, often bigint, tallies array<bigint>")
      .write.parquet(f"{folder}/totals"))
-    totals = spark.read.parquet(f"{folder}/totals")
     # Four tallies for each length from 0 on.
-    sums = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("words", "tokens", "pairs", "often")],
-                      *[F.coalesce(F.sum(F.get("tallies", F.lit(i))), F.lit(0)) for i in range(4 * order + 4)]).first()
-    tallies = [list(sums[4 + 4 * length:8 + 4 * length]) for length in range(order + 1)]
+    pairs, often, *tallies = spark.read.parquet(f"{folder}/totals").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("pairs", "often", *(F.get("tallies", F.lit(i)) for i in range(4 * order + 4)))]
+    ).first()
+    tallies = [tallies[4 * length:4 * length + 4] for length in range(order + 1)]
     off = discounts(tallies[1])
-    spared = (off[1:] @ [*tallies[1][:2], sums.often]) / sums.pairs if sums.pairs else 1.0
-    return LanguageModel(f"{files}/arrays", buckets, order, sums.words, sums.tokens, sums.pairs,
+    spared = (off[1:] @ [*tallies[1][:2], often]) / pairs if pairs else 1.0
+    return LanguageModel(f"{files}/arrays", first, order, int(sizes.sum()), tokens, pairs,
                          [discounts(t) for t in tallies[2:]], off, float(spared))
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in slices(batches, "body"):
-        sequences, row = _sequences(data, offsets, model.order)
-        probability, n = model.probabilities(sequences)
+        token, row, place = _tokens(data, offsets)
+        probability, n = model.probabilities(token, place)
         base = np.log10((n + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
         size = rows.num_rows
         yield pa.RecordBatch.from_arrays(
