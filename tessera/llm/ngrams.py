@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -54,27 +55,29 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         yield own[last[own] == steps[:len(own)]]
 
 
-def _listed_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in slices(batches, "body"):
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("label"), rows.column("place"),
-             pa.array(list(_features(data, offsets)), pa.list_(pa.int32()))], ["label", "place", "features"])
-
-
 def _fit(batches: Iterable[pa.RecordBatch], rounds: int, rate: float, penalty: float) -> Iterator[pa.RecordBatch]:
-    """Fit the weights on all rows of this one task; the sample bounds them."""
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
-        return
-    labels = table["label"].to_numpy().astype(np.float64)
-    features = table["features"].combine_chunks()
-    ends = np.append(0, np.cumsum(features.value_lengths().to_numpy()))
-    ids, row = features.flatten().to_numpy(), np.repeat(np.arange(len(labels)), np.diff(ends))
+    """Fit the weights on all rows of this one task; the sample bounds them.
+
+    Their n-grams take several times the room of the texts and are read in every round, so they lie
+    in a temporary file and memory does not grow with them.
+    """
     width = 1 << BITS
+    with TemporaryFile() as listed:
+        found, labels, ends = np.zeros((2, width)), [], [0]
+        for rows, data, offsets in slices(batches, "body"):
+            for label, own in zip(rows.column("label").to_pylist(), _features(data, offsets)):
+                found[label, own] += 1
+                listed.write(own)
+                labels.append(label)
+                ends.append(ends[-1] + len(own))
+        if not labels:
+            return
+        listed.flush()
+        ids = np.asarray(np.memmap(listed, np.int32, "r")) if ends[-1] else np.zeros(0, np.int32)
+    labels, ends = np.array(labels, np.float64), np.array(ends)
     # The same constant on both sides keeps the ratio of n-grams near 0 that are too rare to tell.
     sizes = labels.sum(), (1 - labels).sum()
-    ones, zeros = (np.bincount(ids, w[row], width) / max(n, 1) + _RARE / max(min(sizes), 1)
-                   for w, n in zip((labels, 1 - labels), sizes))
+    ones, zeros = (found[label] / max(n, 1) + _RARE / max(min(sizes), 1) for label, n in zip((1, 0), sizes))
     ratio = np.log(ones / zeros)
     # A text that tells nothing scores the share of label 1 from the start.
     bias = float(np.log(max(sizes[0], 0.5) / max(sizes[1], 0.5)))
@@ -115,7 +118,6 @@ def fit_ngram_model(documents: DataFrame, labels: DataFrame, label_col: str, id_
     texts = documents.select(id_col, F.coalesce(text_col, F.lit("")).alias("body"))
     # The sample's documented size bounds the broadcast side.
     fitted = (texts.join(F.broadcast(chosen), id_col).select("label", "place", "body")
-              .mapInArrow(_listed_features, "label int, place bigint, features array<int>")
               .repartition(1).sortWithinPartitions("place")
               .mapInArrow(partial(_fit, rounds=rounds, rate=rate, penalty=penalty), "weights binary, bias double, rate double").first())
     if fitted is None:

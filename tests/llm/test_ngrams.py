@@ -1,10 +1,13 @@
 """The n-gram classifier, toxicity and quality on held-out documents, and the site posteriors by hand."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.ngrams import SIZES, _features, fit_ngram_model, score_texts
+from tessera.llm.ngrams import SIZES, _features, _fit, fit_ngram_model, score_texts
 from tessera.llm.quality import quality_scores, site_quality
 from tessera.llm.toxicity import drop_toxic, toxicity_scores
 
@@ -47,6 +50,30 @@ def test_scores_do_not_depend_on_the_share_sampled(spark):
         assert drop_toxic(unclear, model).count() == 1
 
 
+def test_memory_of_a_fit_does_not_grow_with_the_sample():
+    def texts(batches):
+        letters = np.random.default_rng(0)
+        for _ in range(batches):
+            bodies = [letters.integers(97, 123, 20_000, np.uint8).tobytes().decode() for _ in range(100)]
+            yield pa.RecordBatch.from_pydict({"label": [0, 1] * 50, "place": range(100), "body": bodies})
+
+    def peak(batches):
+        tracemalloc.start()
+        assert len(list(_fit(texts(batches), rounds=1, rate=0.05, penalty=1e-4))) == 1
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    # The n-grams of the other 500 texts alone take 80 MB.
+    assert peak(6) - peak(1) < 20e6
+
+
+def test_fits_on_texts_without_ngrams(spark):
+    table = spark.createDataFrame([(1, "", 1), (2, None, 0), (3, "abc", 0)], "doc_id bigint, text string, toxic int")
+    model = fit_ngram_model(table, table, "toxic")
+    assert not model.weights.any() and model.rate == pytest.approx(1 / 3)
+
+
 @pytest.mark.parametrize("query, label, column, least", [
     (toxicity_scores, "toxic", "score", 0.94), (quality_scores, "quality", "quality", 0.93)])
 def test_held_out_accuracy(spark, sf001, query, label, column, least):
